@@ -18,4 +18,5 @@ from meterline.functions.expressions import (
     week_start,
     mean_of,
     exact_sum,
+    whole_seconds_between,
 )

@@ -136,3 +136,16 @@ def mean_of(c: ColumnOrName) -> Column:
 def exact_sum(c: ColumnOrName) -> Column:
     """Aggregate exact sum of a money column as decimal(38,3)."""
     return F.sum(_col(c)).cast(DecimalType(38, 3))
+
+
+def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Second boundaries crossed from ``start`` to ``end`` (zoneless), as a bigint.
+
+    Fractions of a second are ignored on both sides; negative when ``end``
+    precedes ``start``.
+    """
+    s, e = _col(start), _col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    def clock(t):
+        return (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long")
+    return days * 86400 + clock(e) - clock(s)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "meterline",
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.driver.memory", "8g")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
@@ -47,14 +49,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that must write tables (the fact, dimensions, versioned totals,
     streaming checkpoints) write below this folder, and lineage is cut with
     ``DataFrame.checkpoint()`` into it. The cluster names the folder; it must
-    be visible to every executor.
+    be visible to every executor. Only a local-mode session without the
+    setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # A single-machine session shares its disk with every task, so a
+        # fresh local folder serves as the shared folder there.
+        root = tempfile.mkdtemp(prefix="meterline-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    spark.sparkContext.setCheckpointDir(root + "/rdd")
+    return root
 
 
 def new_workspace(spark: SparkSession, job_name: str) -> str:
