@@ -2,11 +2,11 @@
 
 Both iterate joins between an edge table and a per-node table. The edge
 table is aggregated once (one row per node pair, however many trips), then
-every iteration joins it with the node table, broadcasting the node table
-when its size, known exactly, is below a bound, and shuffling otherwise. The
-lineage is cut with reliable checkpoints into the session's checkpoint
-folder, so neither the plan nor a lost executor's recomputation grows with
-the number of iterations.
+every iteration joins it with the node table. Joins are left to adaptive
+execution, which broadcasts the node table when its materialised size is
+small and shuffles both sides otherwise. The lineage is cut with reliable
+checkpoints into the session's checkpoint folder, so neither the plan nor a
+lost executor's recomputation grows with the number of iterations.
 """
 
 from __future__ import annotations
@@ -14,13 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NODE_BROADCAST_LIMIT = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= NODE_BROADCAST_LIMIT else df
-
-
 def weighted_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     """``(src, dst, weight)`` with one row per pair of non-null ends."""
     return (pairs.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
@@ -33,14 +26,21 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
                  .union(edges.select(F.col("dst").alias("node"))).distinct())
 
 
-def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_iter: int = 300, check_every: int = 5) -> DataFrame:
+def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+                    max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Rank of each node: the stationary distribution of a damped random walk.
 
     ``edges`` holds ``(src, dst, weight)``. Ranks sum to 1 and satisfy
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + sum_{u dangling} r(u)/N)``:
-    a node without outgoing weight spreads its rank evenly. Power iteration
-    runs until the L1 change of one step falls below ``tol``.
+    a node without outgoing weight spreads its rank evenly.
+
+    Because dangling rank is spread exactly like the teleport term, the
+    solution is proportional to the fixed point of
+    ``x(v) = (1-d)/N + d * sum_u x(u) w(u,v)/out(u)``, in which dangling
+    mass is simply dropped; ``r = x / sum(x)``. Each step of that iteration
+    reads the previous vector once and needs no global sum, so steps chain
+    lazily; every ``check_every`` steps the vector is checkpointed and the
+    L1 change of the last step is compared with ``tol``.
     """
     edges = edges.checkpoint()
     nodes = graph_nodes(edges).checkpoint()
@@ -51,34 +51,30 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     transitions = (edges.join(out_weight, "src")
                         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
                         .checkpoint())
-    dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti") \
-                    .checkpoint()
     teleport = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
 
-    def step(r: DataFrame) -> DataFrame:
-        small = _maybe_broadcast(r, n)
-        flow = (transitions.join(small.select(F.col("node").alias("src"), "rank"), "src")
-                           .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
-        lost = dangling.join(small, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-        return (nodes.join(_maybe_broadcast(flow, n), nodes["node"] == flow["dst"], "left")
-                     .crossJoin(lost)
-                     .select("node", (F.lit(teleport) + F.lit(damping) * (
-                         F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_d") / F.lit(float(n))))
-                         .alias("rank")))
+    def step(prev: DataFrame) -> DataFrame:
+        flow = (transitions.join(prev.withColumnRenamed("node", "src"), "src")
+                           .groupBy("dst").agg(F.sum(F.col("p") * F.col("x")).alias("_in")))
+        return (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+                     .select("node", (F.lit(teleport)
+                                      + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
+                             .alias("x")))
 
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
-            ranks = step(ranks)
-        previous = ranks.checkpoint()
-        ranks = step(previous).checkpoint()
+            x = step(x)
+        previous = x.checkpoint()
+        x = step(previous).checkpoint()
         done += check_every
-        change = (ranks.join(previous.withColumnRenamed("rank", "_prev"), "node")
-                       .agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
+        change = (x.join(previous.withColumnRenamed("x", "_prev"), "node")
+                   .agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0])
         if change is not None and change < tol:
             break
-    return ranks
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
@@ -92,11 +88,9 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     undirected = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
                       .distinct().checkpoint()
     nodes = graph_nodes(edges.select("src", "dst")).checkpoint()
-    n = nodes.count()
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
     for _ in range(max_iter):
-        small = _maybe_broadcast(labels, n)
-        offered = (undirected.join(small.select(F.col("node").alias("src"), "component"), "src")
+        offered = (undirected.join(labels.select(F.col("node").alias("src"), "component"), "src")
                              .groupBy(F.col("dst").alias("node"))
                              .agg(F.min("component").alias("_offer")))
         updated = (labels.join(offered, "node", "left")

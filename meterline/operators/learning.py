@@ -43,12 +43,18 @@ def fit_predict(train: DataFrame, score: DataFrame, label: str, numeric: Sequenc
                 model: str = "gbt", max_iter: int = 40, max_depth: int = 6) -> DataFrame:
     """Fit a regression on ``train`` and predict ``label`` for every row of ``score``.
 
-    ``model`` is ``gbt`` (gradient-boosted trees, robust to outliers and
-    interactions) or ``linear``. Returns ``(id_col, prediction)``.
+    ``model`` is ``linear`` (least squares, solved in one pass over the
+    data), ``huber`` (linear with a loss that grows only linearly for large
+    errors, so heavy-tailed labels pull the fit less) or ``gbt``
+    (gradient-boosted trees). Returns ``(id_col, prediction)``.
     """
     if model == "linear":
         estimator = LinearRegression(featuresCol="features", labelCol=label,
                                      predictionCol="_prediction", solver="normal", regParam=1e-6)
+    elif model == "huber":
+        estimator = LinearRegression(featuresCol="features", labelCol=label,
+                                     predictionCol="_prediction", loss="huber", epsilon=1.1,
+                                     maxIter=100)
     else:
         estimator = GBTRegressor(featuresCol="features", labelCol=label,
                                  predictionCol="_prediction", maxIter=max_iter,

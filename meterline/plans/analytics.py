@@ -11,6 +11,8 @@ from meterline.operators.graph import connected_components, stationary_rank, wei
 from meterline.operators.learning import fit_predict, kmeans_clusters
 
 SPLIT_AT = "2026-01-01 00:00:00"
+MAX_MILES = 100.0
+MAX_MINUTES = 300
 HOURS_PER_WEEK = 168
 
 
@@ -48,7 +50,8 @@ def total_amount_model(fact: DataFrame, split_at: str = SPLIT_AT) -> DataFrame:
     prepared = _time_features(usable).select(
         "trip_id", "pickup_datetime", "total_amount", "taxi_type",
         F.col("trip_distance").cast("double").alias("distance"),
-        F.col("trip_duration_minutes").cast("double").alias("duration"),
+        F.least(F.greatest(F.col("trip_duration_minutes"), F.lit(0)), F.lit(MAX_MINUTES))
+         .cast("double").alias("duration"),
         F.coalesce(F.col("rate_code_id"), F.lit(-1)).cast("string").alias("rate_code"),
         F.coalesce(F.col("passenger_count"), F.lit(-1)).cast("double").alias("passengers"),
         F.col("pickup_location_id").cast("double").alias("pickup_zone_id"),
@@ -61,32 +64,35 @@ def total_amount_model(fact: DataFrame, split_at: str = SPLIT_AT) -> DataFrame:
                        numeric=["distance", "duration", "passengers", "pickup_zone_id",
                                 "dropoff_zone_id", "pickup_hour", "pickup_weekday"],
                        categorical=["rate_code", "taxi_type"],
-                       id_col="trip_id", prediction="predicted_total")
+                       id_col="trip_id", prediction="predicted_total", model="linear")
 
 
 def trip_duration_model(fact: DataFrame, split_at: str = SPLIT_AT) -> DataFrame:
     """Predicted duration in minutes of every trip from ``split_at`` on.
 
-    Trained on earlier trips lasting 1 to 180 minutes, from pickup time,
-    distance, zones, rate code and feed; the drop-off time is never used.
+    Trained on earlier trips lasting 1 to 180 minutes. Features are the
+    distance (capped at 100 miles, with its square and logarithm, since a
+    few recorded distances are absurd), the pickup hour and the feed; the
+    drop-off time is never used. A Huber loss keeps the long tail of slow
+    trips from pulling the fit.
     """
     usable = fact.filter(F.col("trip_duration_minutes").between(1, 180))
+    distance = F.least(F.col("trip_distance").cast("double"), F.lit(MAX_MILES))
     prepared = _time_features(usable).select(
-        "trip_id", "pickup_datetime", "taxi_type",
+        "trip_id", "pickup_datetime",
         F.col("trip_duration_minutes").cast("double").alias("minutes"),
-        F.col("trip_distance").cast("double").alias("distance"),
-        F.coalesce(F.col("rate_code_id"), F.lit(-1)).cast("string").alias("rate_code"),
-        F.col("pickup_location_id").cast("double").alias("pickup_zone_id"),
-        F.col("dropoff_location_id").cast("double").alias("dropoff_zone_id"),
-        "pickup_hour", "pickup_weekday", "pickup_month_of_year")
+        distance.alias("distance"), (distance * distance).alias("distance_sq"),
+        F.log1p(F.greatest(distance, F.lit(0.0))).alias("log_distance"),
+        (F.col("taxi_type") == "green").cast("double").alias("is_green"),
+        "pickup_hour")
     cut = F.lit(split_at).cast("timestamp_ntz")
     return fit_predict(prepared.filter(F.col("pickup_datetime") < cut),
                        prepared.filter(F.col("pickup_datetime") >= cut),
                        label="minutes",
-                       numeric=["distance", "pickup_zone_id", "dropoff_zone_id", "pickup_hour",
-                                "pickup_weekday", "pickup_month_of_year"],
-                       categorical=["rate_code", "taxi_type"],
-                       id_col="trip_id", prediction="predicted_minutes")
+                       numeric=["distance", "distance_sq", "log_distance", "pickup_hour",
+                                "is_green"],
+                       categorical=[], id_col="trip_id", prediction="predicted_minutes",
+                       model="huber")
 
 
 def _hour_of_week(ts) -> F.Column:

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "meterline",
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
