@@ -199,3 +199,30 @@ def audit_and_publish(spark: SparkSession, candidate: DataFrame, root: str, audi
         _record(spark, root, version, path)
     return {"version": version, "passed": passed, "violations": violations,
             "previous": None if current is None else current[0]}
+
+
+def merge_into_versioned(spark: SparkSession, updates: DataFrame, root: str,
+                         keys: Sequence[str], version: int) -> bool:
+    """Replace rows of a versioned table by key with ``updates`` as ``version``.
+
+    Keys compare NULL-safely, so a NULL key part is a key value of its own.
+    The merged rows are written as a new version and then published; a
+    version already published (a replayed streaming batch) is skipped, which
+    makes the merge idempotent. Returns whether a version was written.
+    """
+    current = published_version(spark, root)
+    if current is not None and current[0] >= version:
+        return False
+    path = f"{root}/v={version}"
+    if current is None:
+        merged = updates
+    else:
+        stored = spark.read.parquet(current[1])
+        cond = None
+        for k in keys:
+            term = stored[k].eqNullSafe(updates[k])
+            cond = term if cond is None else cond & term
+        merged = stored.join(updates, cond, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(path)
+    _record(spark, root, version, path)
+    return True

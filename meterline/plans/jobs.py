@@ -35,7 +35,12 @@ from meterline.sources.feeds import (
     ZONES,
     TripSources,
     read_table as read_source,
+    table_path,
 )
+from meterline.streaming import devices as stream_devices
+from meterline.streaming import landed as stream_landed
+from meterline.streaming import trips as stream_trips
+from meterline.streaming.sources import read_parquet_stream
 
 FACT_PARTITION = "pickup_month"
 
@@ -509,3 +514,51 @@ def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zone_demand_forecast(_fact(spark, folder))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_parquet_stream(spark, table_path(folder, name))
+
+
+def stream_raw_trips_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both raw feeds into the fact; returns the stored fact."""
+    root = new_workspace(spark, "stream_fact")
+    return stream_raw_trips_to_fact_at(spark, folder, f"{root}/fct_trips", f"{root}/_checkpoint")
+
+
+def stream_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the fact rows produced from the raw feeds into the revenue report."""
+    root = new_workspace(spark, "stream_zone_revenue")
+    stream_raw_trips_to_fact_at(spark, folder, f"{root}/fct_trips", f"{root}/_fact_checkpoint")
+    fact_rows = read_parquet_stream(spark, f"{root}/fct_trips")
+    return stream_trips.run_zone_revenue_stream(spark, fact_rows, f"{root}/report",
+                                                f"{root}/_report_checkpoint")
+
+
+def stream_raw_trips_to_fact_at(spark: SparkSession, folder: str, fact_path: str,
+                                checkpoint: str) -> DataFrame:
+    s = _sources(spark, folder)
+    return stream_trips.run_fact_stream(
+        spark, _stream(spark, folder, GREEN), _stream(spark, folder, YELLOW), s.zones,
+        s.payments, fact_path, checkpoint)
+
+
+def stream_device_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_workspace(spark, "stream_device_days")
+    return stream_devices.run_day_counts_stream(
+        spark, _stream(spark, folder, DEVICE_ACTIVITY), f"{root}/counts", f"{root}/_checkpoint")
+
+
+def stream_landed_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_workspace(spark, "stream_landed")
+    return stream_landed.run_landed_stream(
+        spark, _stream(spark, folder, LANDED_CSV), f"{root}/raw", f"{root}/_checkpoint")
+
+
+def stream_hourly_pickups_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_workspace(spark, "stream_hourly")
+    return stream_trips.run_hourly_pickups(
+        spark, _stream(spark, folder, GREEN), _stream(spark, folder, YELLOW),
+        f"{root}/hourly_pickups", f"{root}/_checkpoint")
