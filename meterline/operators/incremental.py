@@ -142,22 +142,33 @@ def read_evolved(spark: SparkSession, path: str, column_order: Sequence[str]) ->
 
 # --- versioned tables: write, audit, publish --------------------------------
 
-LOG_SCHEMA = "version long, path string, published_at timestamp_ntz"
+LOG_SCHEMA = "version long, path string, published boolean, recorded_at timestamp_ntz"
 
 
 def _log_path(root: str) -> str:
     return f"{root}/_publish_log"
 
 
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    log = _log_path(root)
+    return read_table(spark, log) if table_exists(spark, log) else None
+
+
 def published_version(spark: SparkSession, root: str):
     """``(version, path)`` of the published version of a versioned table, or None."""
-    log = _log_path(root)
-    if not table_exists(spark, log):
+    log = _log(spark, root)
+    if log is None:
         return None
-    row = read_table(spark, log).orderBy(F.col("version").desc()).first()
+    row = log.filter("published").orderBy(F.col("version").desc()).first()
     return None if row is None else (row["version"], row["path"])
 
 
+def _next_version(spark: SparkSession, root: str) -> int:
+    log = _log(spark, root)
+    last = None if log is None else log.agg(F.max("version")).first()[0]
+    return 1 if last is None else last + 1
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     version = published_version(spark, root)
     if version is None:
@@ -165,38 +176,38 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version[1])
 
 
-def _record(spark: SparkSession, root: str, version: int, path: str) -> None:
-    row = [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+def _record(spark: SparkSession, root: str, version: int, path: str, published: bool = True) -> None:
+    row = [(version, path, published, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
 
 
 def publish_initial(spark: SparkSession, df: DataFrame, root: str) -> int:
     """Store ``df`` as the first published version of a versioned table."""
-    path = f"{root}/v=1"
+    version = _next_version(spark, root)
+    path = f"{root}/v={version}"
     df.write.mode("errorifexists").parquet(path)
-    _record(spark, root, 1, path)
-    return 1
+    _record(spark, root, version, path)
+    return version
 
 
 def audit_and_publish(spark: SparkSession, candidate: DataFrame, root: str, audit) -> dict:
     """Write ``candidate`` as a new version, audit it, and publish it if it passes.
 
     ``audit`` maps the written candidate to a one-row DataFrame of violation
-    counts; every count must be zero. Publishing appends one row to the
-    table's publish log, a single-file commit, so readers of
-    :func:`read_published` see the old version or the new one, never a mix.
-    Earlier versions stay on disk. A failed audit leaves the published
+    counts; every count must be zero. Each attempt is one row of the table's
+    publish log, a single-file commit, so readers of :func:`read_published`
+    see the old version or the new one, never a mix. Earlier versions stay on
+    disk; a failed audit is logged unpublished and leaves the published
     version untouched.
     """
     current = published_version(spark, root)
-    version = 1 if current is None else current[0] + 1
+    version = _next_version(spark, root)
     path = f"{root}/v={version}"
     candidate.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     violations = audit(written).first().asDict()
     passed = all(v == 0 for v in violations.values())
-    if passed:
-        _record(spark, root, version, path)
+    _record(spark, root, version, path, published=passed)
     return {"version": version, "passed": passed, "violations": violations,
             "previous": None if current is None else current[0]}
 
