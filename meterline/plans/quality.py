@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import whole_seconds_between
 from meterline.operators.relational import bounded_broadcast, has_column, resolve_column
+from meterline.plans import models
 from meterline.plans.models import (
     TRIP_KEY,
     WINDOW_END,
@@ -364,3 +365,169 @@ def stage_reconciliation(sources: TripSources) -> DataFrame:
         ("int_trips_unioned", unioned), ("int_trips", enriched),
         ("fct_trips", build_fact(sources)),
     ])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the checks whose result is fully fixed.
+
+_M = models
+
+RAW_VENDOR_NOT_NULL_VIOLATIONS_SQL = "SELECT * FROM yellow_tripdata WHERE VendorID IS NULL"
+
+TRIP_DUPLICATE_GROUPS_SQL = """
+SELECT *, count(*) AS n FROM yellow_tripdata GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNPIVOT_TRIP_COLUMNS_SQL = """
+UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM green_tripdata)
+ON COLUMNS(*) INTO NAME column_name VALUE column_value
+"""
+
+LOOKUP_KEY_UNIQUENESS_SQL = """
+SELECT 'taxi_zone_lookup' AS lookup, CAST(LocationID AS BIGINT) AS key_value, count(*) AS n
+FROM taxi_zone_lookup WHERE LocationID IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'payment_type_lookup', CAST(payment_type AS BIGINT), count(*)
+FROM payment_type_lookup WHERE payment_type IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+RECONCILE_STAGE_COUNTS_SQL = f"""
+WITH g AS ({_M.STAGE_GREEN_SQL}), y AS ({_M.STAGE_YELLOW_SQL}), u AS ({_M.UNION_TRIPS_SQL}),
+e AS ({_M.ENRICH_TRIPS_SQL}), f AS ({_M.TRIP_FACTS_SQL})
+SELECT 'raw_green' AS stage, (SELECT count(*) FROM green_tripdata) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM green_tripdata)) AS distinct_rows
+UNION ALL SELECT 'raw_yellow', (SELECT count(*) FROM yellow_tripdata),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM yellow_tripdata))
+UNION ALL SELECT 'stg_green', (SELECT count(*) FROM g), (SELECT count(*) FROM (SELECT DISTINCT * FROM g))
+UNION ALL SELECT 'stg_yellow', (SELECT count(*) FROM y), (SELECT count(*) FROM (SELECT DISTINCT * FROM y))
+UNION ALL SELECT 'int_trips_unioned', (SELECT count(*) FROM u), (SELECT count(*) FROM (SELECT DISTINCT * FROM u))
+UNION ALL SELECT 'int_trips', (SELECT count(*) FROM e), (SELECT count(*) FROM (SELECT DISTINCT * FROM e))
+UNION ALL SELECT 'fct_trips', (SELECT count(*) FROM f), (SELECT count(*) FROM (SELECT DISTINCT * FROM f))
+"""
+
+
+def _dropped_sql(raw: str, prefix: str, staged: str, feed: str) -> str:
+    key_null = (f"VendorID IS NULL OR {prefix}_pickup_datetime IS NULL OR "
+                f"{prefix}_dropoff_datetime IS NULL OR PULocationID IS NULL OR DOLocationID IS NULL")
+    inside = (f"pickup_datetime BETWEEN TIMESTAMP '{WINDOW_START}' AND TIMESTAMP '{WINDOW_END}'")
+    return f"""
+SELECT '{feed}' AS taxi_type, reason, rows FROM (
+    SELECT (SELECT count(*) FILTER (WHERE {key_null}) FROM {raw}) AS null_key,
+           (SELECT count(*) FILTER (WHERE NOT ({key_null})) FROM {raw}) - (SELECT count(*) FROM s) AS duplicate_key,
+           (SELECT count(*) FILTER (WHERE NOT ({inside})) FROM s) AS outside_window,
+           (SELECT count(*) FILTER (WHERE {inside} AND payment_type IS NULL) FROM s) AS null_payment_type,
+           (SELECT count(*) FILTER (WHERE {inside} AND payment_type IS NOT NULL AND trip_distance IS NULL) FROM s)
+               AS null_trip_distance,
+           (SELECT count(*) FILTER (WHERE {inside} AND payment_type IS NOT NULL AND trip_distance IS NOT NULL) FROM s)
+               AS loaded
+) UNPIVOT (rows FOR reason IN (null_key, duplicate_key, outside_window, null_payment_type,
+                               null_trip_distance, loaded))
+""".replace("FROM s)", f"FROM ({staged}) s)")
+
+
+DROPPED_ROWS_BY_REASON_SQL = (
+    _dropped_sql("green_tripdata", "lpep", _M.STAGE_GREEN_SQL, "green")
+    + "UNION ALL" + _dropped_sql("yellow_tripdata", "tpep", _M.STAGE_YELLOW_SQL, "yellow"))
+
+
+def _conflicts_sql(raw: str, prefix: str, feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS taxi_type, CAST(VendorID AS INTEGER) AS vendor_id,
+       {prefix}_pickup_datetime AS pickup_datetime, {prefix}_dropoff_datetime AS dropoff_datetime,
+       CAST(PULocationID AS INTEGER) AS pickup_location_id,
+       CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+       sum(copies) AS n_rows, count(*) AS n_distinct
+FROM (SELECT *, count(*) AS copies FROM {raw}
+      WHERE VendorID IS NOT NULL AND {prefix}_pickup_datetime IS NOT NULL
+        AND {prefix}_dropoff_datetime IS NOT NULL AND PULocationID IS NOT NULL
+        AND DOLocationID IS NOT NULL
+      GROUP BY ALL)
+GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(*) > 1
+"""
+
+
+DUPLICATE_KEY_CONFLICTS_SQL = (_conflicts_sql("green_tripdata", "lpep", "green") + "UNION ALL"
+                               + _conflicts_sql("yellow_tripdata", "tpep", "yellow"))
+
+LOCATION_COVERAGE_GAPS_SQL = """
+WITH roles AS (
+    SELECT 'green' AS taxi_type, 'pickup' AS role, PULocationID AS location_id FROM green_tripdata
+    UNION ALL SELECT 'green', 'dropoff', DOLocationID FROM green_tripdata
+    UNION ALL SELECT 'yellow', 'pickup', PULocationID FROM yellow_tripdata
+    UNION ALL SELECT 'yellow', 'dropoff', DOLocationID FROM yellow_tripdata)
+SELECT taxi_type, role, CAST(location_id AS INTEGER) AS location_id, count(*) AS trips
+FROM roles WHERE location_id IS NOT NULL
+  AND location_id NOT IN (SELECT LocationID FROM taxi_zone_lookup WHERE LocationID IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+_FACT = f"WITH f AS ({_M.TRIP_FACTS_SQL}), v AS ({_M.VENDOR_DIMENSION_SQL})"
+
+TRIP_ID_UNIQUE_VIOLATIONS_SQL = f"""{_FACT}
+SELECT trip_id, count(*) AS n FROM f WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+FACT_VENDOR_RELATIONSHIP_VIOLATIONS_SQL = f"""{_FACT}
+SELECT trip_id, vendor_id FROM f
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (SELECT vendor_id FROM v WHERE vendor_id IS NOT NULL)
+"""
+
+FACT_VENDOR_ACCEPTED_VALUES_SQL = f"""{_FACT}
+SELECT vendor_id, count(*) AS n FROM f
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (1, 2, 6, 7) GROUP BY 1
+"""
+
+UNKNOWN_VALUE_WARNINGS_SQL = f"""{_FACT}
+SELECT trip_id, 'payment_type_description' AS column_name, payment_type_description AS value
+FROM f WHERE payment_type_description = 'unknown'
+UNION ALL SELECT trip_id, 'pickup_zone', pickup_zone FROM f WHERE pickup_zone = 'unknown'
+UNION ALL SELECT trip_id, 'dropoff_zone', dropoff_zone FROM f WHERE dropoff_zone = 'unknown'
+"""
+
+NEGATIVE_FARE_YELLOW_TRIPS_SQL = f"""
+SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+       fare_amount, extra, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge
+FROM ({_M.STAGE_YELLOW_SQL}) s WHERE fare_amount < 0
+"""
+
+VENDORS_WITH_PAYMENTS_SQL = f"""{_FACT}
+SELECT DISTINCT vendor_id FROM f WHERE payment_type IS NOT NULL
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source, max_loaded_at, age_seconds,
+       CASE WHEN age_seconds > 365 * 86400 THEN 'error'
+            WHEN age_seconds > 6 * 3600 THEN 'warn' ELSE 'pass' END AS status
+FROM (
+    SELECT 'yellow_tripdata' AS source, max(tpep_pickup_datetime) AS max_loaded_at,
+           date_diff('second', max(tpep_pickup_datetime), TIMESTAMP '2026-04-01 00:00:00') AS age_seconds
+    FROM yellow_tripdata
+    UNION ALL
+    SELECT 'green_tripdata', max(lpep_pickup_datetime),
+           date_diff('second', max(lpep_pickup_datetime), TIMESTAMP '2026-04-01 00:00:00')
+    FROM green_tripdata)
+"""
+
+RUN_QUALITY_TESTS_SQL = f"""{_FACT},
+h AS ({_M.HELIX_DAY_TYPE_AUDIT_SQL}),
+t AS (
+    SELECT 'yellow_tripdata.VendorID.not_null' AS test_name,
+           (SELECT count(*) FROM yellow_tripdata WHERE VendorID IS NULL) AS failures
+    UNION ALL SELECT 'dim_vendors.vendor_id.not_null', (SELECT count(*) FROM v WHERE vendor_id IS NULL)
+    UNION ALL SELECT 'dim_vendors.vendor_id.unique',
+        (SELECT count(*) FROM (SELECT vendor_id FROM v WHERE vendor_id IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_vendors.vendor_name.not_null', (SELECT count(*) FROM v WHERE vendor_name IS NULL)
+    UNION ALL SELECT 'fct_trips.trip_id.not_null', (SELECT count(*) FROM f WHERE trip_id IS NULL)
+    UNION ALL SELECT 'fct_trips.trip_id.unique',
+        (SELECT count(*) FROM (SELECT trip_id FROM f WHERE trip_id IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'fct_trips.vendor_id.relationships',
+        (SELECT count(*) FROM f WHERE vendor_id IS NOT NULL
+            AND vendor_id NOT IN (SELECT vendor_id FROM v WHERE vendor_id IS NOT NULL))
+    UNION ALL SELECT 'fct_trips.vendor_id.accepted_values',
+        (SELECT count(DISTINCT vendor_id) FROM f WHERE vendor_id NOT IN (1, 2, 6, 7))
+    UNION ALL SELECT 'fct_trips.fare_amount.not_null', (SELECT count(*) FROM f WHERE fare_amount IS NULL)
+    UNION ALL SELECT 'fct_trips_test', (SELECT count(*) FROM h))
+SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status FROM t
+"""

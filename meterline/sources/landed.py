@@ -156,26 +156,32 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 def convert_lines(lines: DataFrame) -> DataFrame:
     """Typed raw trip rows from landed lines, aligned by each file's header.
 
-    Each data line meets its file's header (broadcast after a size check);
-    every output column takes the field at the header position of its name,
-    compared case-insensitively. An empty field or a column the file lacks
-    gives NULL; values that do not parse as the column's type give NULL.
+    Each file's header is turned, once per file, into the field position of
+    every output column (names compared case-insensitively, 0 when the file
+    lacks the column). That small table is broadcast after a size check, so
+    each data line is split once and its fields picked by position where it
+    lies, without a shuffle. An empty field or a column the file lacks gives
+    NULL; a value that does not parse as the column's type gives NULL.
     """
-    head = bounded_broadcast(headers(lines).select(
-        "file_name", F.transform("header", lambda h: F.lower(h)).alias("_header")))
-    data = lines.filter(F.col("line_no") > 1).join(head, "file_name")
-    fields = split_fields(F.col("line"))
+    header = F.transform(split_fields(F.col("line")), lambda h: F.lower(h))
+    positions = []
+    for name, _type_name, aliases in RAW_TRIP_COLUMNS:
+        pos = F.lit(0).cast("long")
+        for alias in reversed(aliases):
+            found = F.array_position(header, alias)
+            pos = F.when(found > 0, found).otherwise(pos)
+        positions.append(pos.cast("int").alias(f"_pos_{name}"))
+    layout = bounded_broadcast(
+        lines.filter(F.col("line_no") == 1).select("file_name", *positions))
+    data = (lines.filter(F.col("line_no") > 1).join(layout, "file_name")
+                 .withColumn("_fields", split_fields(F.col("line"))))
     out = [F.col("file_name"), F.col("line_no").cast("long").alias("line_no"),
            feed_of(F.col("file_name")).alias("taxi_type"),
            source_month_of(F.col("file_name")).alias("source_month")]
-    for name, type_name, aliases in RAW_TRIP_COLUMNS:
-        idx = F.lit(0).cast("long")
-        for alias in reversed(aliases):
-            pos = F.array_position("_header", alias)
-            idx = F.when(pos > 0, pos).otherwise(idx)
-        text = F.when(idx > 0, F.element_at(fields, idx.cast("int")))
-        text = F.when(text != "", text)
-        out.append(text.try_cast(type_name).alias(name))
+    for name, type_name, _aliases in RAW_TRIP_COLUMNS:
+        pos = F.col(f"_pos_{name}")
+        text = F.when(pos > 0, F.try_element_at("_fields", pos))
+        out.append(F.nullif(text, F.lit("")).try_cast(type_name).alias(name))
     return data.select(*out)
 
 
