@@ -133,15 +133,17 @@ def join_dimension_roles(df: DataFrame, dim: DataFrame, dim_key: str,
     """Left join one dimension once per role.
 
     ``roles`` maps a foreign-key column of ``df`` to ``{dimension column:
-    output column}``; unmatched keys give NULLs. The dimension is broadcast
-    when its size is proven small, so the fact is never shuffled for it.
+    output column}``; unmatched keys give NULLs. The dimension's size is
+    proven once; when small it is broadcast for every role, so the fact is
+    never shuffled for it.
     """
+    small = dim.limit(max_rows + 1).count() <= max_rows
     out = df
     for i, (fk, mapping) in enumerate(roles.items()):
         k = f"_dim_key_{i}"
         side = dim.select(F.col(dim_key).cast("long").alias(k),
                           *[F.col(src).alias(dst) for src, dst in mapping.items()])
-        side = bounded_broadcast(side, max_rows)
+        side = F.broadcast(side) if small else side
         out = out.join(side, F.col(fk).cast("long") == F.col(k), "left").drop(k)
     return out
 

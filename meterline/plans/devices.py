@@ -159,14 +159,19 @@ def accumulate_totals(totals: DataFrame, activity: DataFrame) -> DataFrame:
 
 def totals_audit(candidate: DataFrame, minimum_rows: int) -> DataFrame:
     """Violation counts of a totals candidate; all zero means it may be published."""
-    dupes = candidate.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    base = candidate.agg(
-        F.count_if(F.col("maid").isNull()).alias("null_maid"),
-        F.count_if(F.col("device_model").isNull()).alias("null_device_model"),
-        F.count_if(F.col("total_days").isNull()).alias("null_total_days"),
-        F.count_if(F.col("total_days") < 1).alias("total_days_below_one"),
-        F.greatest(F.lit(minimum_rows) - F.count(F.lit(1)), F.lit(0)).alias("rows_missing"))
-    return base.crossJoin(dupes.agg(F.count(F.lit(1)).alias("repeated_pairs")))
+    per_pair = candidate.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("total_days").isNull()).alias("_null_total"),
+        F.count_if(F.col("total_days") < 1).alias("_below_one"))
+    return per_pair.agg(
+        F.coalesce(F.sum(F.when(F.col("maid").isNull(), F.col("_n"))), F.lit(0)).alias("null_maid"),
+        F.coalesce(F.sum(F.when(F.col("device_model").isNull(), F.col("_n"))), F.lit(0))
+         .alias("null_device_model"),
+        F.coalesce(F.sum("_null_total"), F.lit(0)).alias("null_total_days"),
+        F.coalesce(F.sum("_below_one"), F.lit(0)).alias("total_days_below_one"),
+        F.count_if(F.col("_n") > 1).alias("repeated_pairs"),
+        F.greatest(F.lit(minimum_rows) - F.coalesce(F.sum("_n"), F.lit(0)), F.lit(0))
+         .alias("rows_missing"))
 
 
 def audit_and_swap_totals(spark: SparkSession, current: DataFrame, candidate: DataFrame,

@@ -142,13 +142,17 @@ def reconcile_counts(stages: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Row count and distinct-row count of each labelled stage.
 
     Distinct rows treat NULL as equal to NULL, so rows holding NULLs count.
+    One aggregation per stage gives both: the number of groups of whole rows
+    and the sum of their sizes.
     """
     parts = []
     for label, df in stages:
-        total = df.agg(F.count(F.lit(1)).alias("row_count"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(total.crossJoin(distinct).select(F.lit(label).alias("stage"),
-                                                      "row_count", "distinct_rows"))
+        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
+            F.count(F.lit(1)).alias("_copies"))
+        parts.append(groups.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_rows")).select(
+            F.lit(label).alias("stage"), "row_count", "distinct_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -292,7 +296,12 @@ def dropped_rows_by_reason(sources: TripSources, lo: str = WINDOW_START,
             F.count_if(inside & ~pay).alias("null_payment_type"),
             F.count_if(inside & pay & ~dist).alias("null_trip_distance"),
             F.count_if(inside & pay & dist).alias("loaded"))
-        both = raw_counts.crossJoin(staged_counts).select(
+        metrics = (raw_counts.unpivot([], raw_counts.columns, "metric", "value")
+                   .unionByName(staged_counts.unpivot([], staged_counts.columns, "metric", "value"))
+                   .groupBy().pivot("metric", ["raw", "null_key", "staged", "outside_window",
+                                               "null_payment_type", "null_trip_distance",
+                                               "loaded"]).agg(F.first("value")))
+        both = metrics.select(
             F.lit(taxi_type).alias("taxi_type"), "null_key",
             (F.col("raw") - F.col("null_key") - F.col("staged")).alias("duplicate_key"),
             "outside_window", "null_payment_type", "null_trip_distance", "loaded")

@@ -39,6 +39,29 @@ def scan_csv(spark: SparkSession, path: str | Sequence[str], schema=None) -> Dat
     return normalise_inferred(reader.option("inferSchema", "true").csv(path))
 
 
+_NUMERIC_RANK = {"int": 1, "bigint": 2, "double": 3}
+
+
+def widen_to(df: DataFrame, stored) -> DataFrame:
+    """Cast numeric columns of ``df`` up to the stored table's wider type.
+
+    A month whose amounts happen to be whole numbers infers ``bigint`` where
+    earlier months stored ``double``; writing it as is would leave files that
+    no longer merge into one schema.
+    """
+    stored_types = {f.name.lower(): f.dataType for f in stored.fields}
+    out = []
+    for field in df.schema.fields:
+        target = stored_types.get(field.name.lower())
+        mine = _NUMERIC_RANK.get(field.dataType.simpleString())
+        theirs = _NUMERIC_RANK.get(target.simpleString()) if target is not None else None
+        col = F.col(f"`{field.name}`")
+        if mine is not None and theirs is not None and theirs > mine:
+            col = col.cast(target)
+        out.append(col.alias(field.name))
+    return df.select(*out)
+
+
 def csv_to_parquet(spark: SparkSession, src: str | Sequence[str], dst: str,
                    compression: str = "gzip") -> None:
     """Rewrite CSV files as Parquet, replacing ``dst``."""
@@ -81,6 +104,8 @@ def ingest_missing_months(spark: SparkSession, month_files: Mapping[str, Sequenc
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
+    if done:
+        out = widen_to(out, spark.read.option("mergeSchema", "true").parquet(dst).schema)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("compression", compression).partitionBy(partition_col).parquet(dst))
     return todo
