@@ -45,11 +45,24 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str) -
        .parquet(path))
 
 
-def high_water_mark(spark: SparkSession, path: str, col: str):
-    """Greatest ``col`` stored in the table; ``None`` when missing or empty."""
+def high_water_mark(spark: SparkSession, path: str, col: str,
+                    partition_col: str | None = None):
+    """Greatest ``col`` stored in the table; ``None`` when missing or empty.
+
+    When the table is partitioned by a monotone function of ``col`` (the
+    pickup month of the pickup time), the newest partition value is found
+    first, from the partition column alone, and only that partition's
+    ``col`` values are read.
+    """
     if not table_exists(spark, path):
         return None
-    return read_table(spark, path).agg(F.max(col)).first()[0]
+    table = read_table(spark, path)
+    if partition_col is not None and partition_col in table.columns:
+        newest = table.agg(F.max(partition_col)).first()[0]
+        if newest is None:
+            return None
+        table = table.filter(F.col(partition_col) == F.lit(newest))
+    return table.agg(F.max(col)).first()[0]
 
 
 def _literal_for(value):
@@ -67,7 +80,7 @@ def incremental_load(spark: SparkSession, batch: DataFrame, path: str, col: str,
     reaches the batch's scan. Late rows and ties with the mark are skipped;
     :func:`full_refresh` picks them up. Returns the mark used.
     """
-    mark = high_water_mark(spark, path, col)
+    mark = high_water_mark(spark, path, col, partition_col)
     rows = batch if mark is None else batch.filter(F.col(col) > _literal_for(mark))
     write_partitioned(rows.withColumn(partition_col, partition_expr), path, partition_col,
                       "append")

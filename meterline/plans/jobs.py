@@ -64,19 +64,26 @@ def _read_fact(spark: SparkSession, path: str) -> DataFrame:
 # --- models ------------------------------------------------------------------
 
 def stage_green_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, key-filtered green trips, one row per trip key."""
     return models.staged_green(read_source(spark, folder, GREEN))
 
 
 def stage_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, key-filtered yellow trips, one row per trip key; green-only columns are constants."""
     return models.staged_yellow(read_source(spark, folder, YELLOW))
 
 
 def union_trips_in_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Both staged feeds inside the reporting window, stacked."""
     s = _sources(spark, folder)
     return models.unioned_trips(models.staged_green(s.green), models.staged_yellow(s.yellow))
 
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Window trips with a surrogate trip id and payment description.
+
+    Rows without a payment type or a distance are dropped.
+    """
     s = _sources(spark, folder)
     trips = models.unioned_trips(models.staged_green(s.green), models.staged_yellow(s.yellow))
     return models.enriched_trips(trips, s.payments)
@@ -118,19 +125,26 @@ def build_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_avg_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fare, total and per-trip fare share of valid trips per vendor name, feed and day."""
     s = _sources(spark, folder)
     return models.daily_fares(models.build_fact(s), models.vendor_dimension_from_raw(s))
 
 
 def monthly_revenue_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly charge sums, trips and means per pickup zone name and feed."""
     return models.monthly_zone_revenue(_fact(spark, folder))
 
 
 def monthly_day_type_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend and workday means of the daily means per vendor name, feed and month.
+
+    As the report ships: days of the other type count as zero.
+    """
     return models.monthly_day_type_fares(daily_avg_fares(spark, folder))
 
 
 def day_type_true_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend and workday means over days of each type only, with true fare ratios."""
     return models.monthly_day_type_fares(daily_avg_fares(spark, folder), zero_fill=False,
                                          true_ratio=True)
 
@@ -267,105 +281,129 @@ def evolve_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest pickup stored in the fact: the mark incremental loads compare against."""
     return reports.high_water_mark(_fact(spark, folder))
 
 
 # --- reports -----------------------------------------------------------------
 
 def preview_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 50 rows of the fact, for a quick look."""
     return reports.preview(_fact(spark, folder))
 
 
 def refund_rate_by_vendor_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, refunds and refund share per vendor, month and feed."""
     return reports.refund_share_by_vendor_month(_fact(spark, folder))
 
 
 def busiest_zone_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips, revenue and mean distance at the pickup location with the most trips."""
     return reports.busiest_zone_daily(_fact(spark, folder))
 
 
 def vendor_daily_active_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pickup locations and trips per vendor, feed and day."""
     return reports.vendor_daily_zone_counts(_fact(spark, folder))
 
 
 def rate_code_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean fare per rate code, month and feed."""
     return reports.rate_code_mix(_fact(spark, folder))
 
 
 def monthly_trip_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips, revenue, mean distance and duration and share of negative durations per feed."""
     return reports.monthly_kpis(_fact(spark, folder))
 
 
 def service_zone_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips and revenue per pickup service zone and feed."""
     s = _sources(spark, folder)
     return reports.service_zone_revenue(models.build_fact(s), models.location_dimension(s.zones))
 
 
 def zone_pair_monthly_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips, revenue, mean distance and duration per pickup and drop-off location pair and feed."""
     return reports.zone_pair_flows(_fact(spark, folder))
 
 
 def hourly_demand_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and contributing days per pickup location, ISO weekday and hour."""
     return reports.hourly_demand(_fact(spark, folder))
 
 
 def top_pickup_zones_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pickup locations with the highest revenue per month and feed."""
     return reports.top_zones_by_revenue(_fact(spark, folder))
 
 
 def borough_zone_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by pickup borough and zone, with borough subtotals and monthly totals."""
     return reports.borough_zone_rollup(_fact(spark, folder))
 
 
 def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of trips by payment description per month and feed."""
     return reports.payment_mix(_fact(spark, folder))
 
 
 def tip_rate_by_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tip percentage of card trips with a positive fare per pickup location and month."""
     return reports.tip_rate(_fact(spark, folder))
 
 
 def fare_per_mile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose fare per mile is below 0.5 or above 100, for review."""
     return reports.fare_per_mile_outliers(_fact(spark, folder))
 
 
 def trip_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per fixed duration bucket and feed."""
     return reports.duration_histogram(_fact(spark, folder))
 
 
 def approx_fare_quantiles_by_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile fare per pickup location and month."""
     return reports.approx_fare_quantiles(_fact(spark, folder))
 
 
 # --- quality -----------------------------------------------------------------
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw yellow column's position, name, type, rows and NULL count."""
     return quality.profile_columns(read_source(spark, folder, YELLOW))
 
 
 def unpivot_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-NULL cell of the raw green feed as (column name, value as text)."""
     return quality.unpivot_columns(read_source(spark, folder, GREEN))
 
 
 def trip_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole raw yellow rows occurring more than once, with their counts."""
     return quality.duplicate_rows(read_source(spark, folder, YELLOW))
 
 
 def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and distinct-row counts at each stage from the raw feeds to the fact."""
     return quality.stage_reconciliation(_sources(spark, folder))
 
 
 def lookup_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys in the two lookups, which would multiply trips in joins."""
     return quality.lookup_key_repeats([
         (ZONES, read_source(spark, folder, ZONES), "LocationID"),
         (PAYMENTS, read_source(spark, folder, PAYMENTS), "payment_type")])
 
 
 def dropped_rows_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the rows each rule removes on the way to the fact, and the rows loaded."""
     return quality.dropped_rows_by_reason(_sources(spark, folder))
 
 
 def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared data test with its failure count and pass or error status."""
     return quality.quality_report(_sources(spark, folder))
 
 
@@ -373,66 +411,80 @@ FRESHNESS_AS_OF = "2026-04-01 00:00:00"
 
 
 def source_freshness(spark: SparkSession, folder: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Age of each raw feed's newest pickup against ``as_of``, graded pass, warn or error."""
     return quality.source_freshness([
         (YELLOW, read_source(spark, folder, YELLOW), "tpep_pickup_datetime"),
         (GREEN, read_source(spark, folder, GREEN), "lpep_pickup_datetime")], as_of)
 
 
 def helix_day_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-type report for vendor Helix alone, with true fare ratios; any row fails the test."""
     return quality.helix_audit(daily_avg_fares(spark, folder))
 
 
 def raw_vendor_not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw yellow rows without a vendor id."""
     return quality.raw_vendor_not_null(read_source(spark, folder, YELLOW))
 
 
 def trip_id_unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip ids occurring more than once in the fact."""
     return quality.check_unique(_fact(spark, folder), "trip_id")
 
 
 def fact_vendor_relationship_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose vendor id is missing from the vendor dimension."""
     s = _sources(spark, folder)
     return quality.check_relationship(models.build_fact(s), models.vendor_dimension_from_raw(s),
                                       "vendor_id").select("trip_id", "vendor_id")
 
 
 def fact_vendor_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor ids in the fact outside 1, 2, 6 and 7, with row counts."""
     return quality.check_accepted_values(_fact(spark, folder), "vendor_id",
                                          quality.ACCEPTED_VENDOR_IDS)
 
 
 def unknown_value_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose label columns hold exactly the lower-case value 'unknown'."""
     return quality.check_unknown(_fact(spark, folder),
                                  ["payment_type_description", "pickup_zone", "dropoff_zone"])
 
 
 def negative_fare_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged yellow trips with a negative fare: key and charge columns."""
     return quality.negative_fare_trips(stage_yellow_trips(spark, folder))
 
 
 def vendors_with_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct vendors among fact trips carrying a payment type."""
     return quality.vendors_with_payments(_fact(spark, folder))
 
 
 def dim_vendors_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor dimension against its contract: vendor_id is a non-null int."""
     return quality.vendor_contract(models.vendor_dimension_from_raw(_sources(spark, folder)))
 
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip keys repeated within a raw feed whose rows differ: where de-duplication must choose."""
     return quality.duplicate_key_conflicts(_sources(spark, folder))
 
 
 def location_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Location ids used by raw trips but missing from the zone lookup, with trip counts per role and feed."""
     return quality.location_coverage_gaps(_sources(spark, folder))
 
 
 # --- landed CSV files ----------------------------------------------------------
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed CSV file's column types, sniffed from its values."""
     return landed.infer_column_types(read_source(spark, folder, LANDED_CSV))
 
 
 def csv_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each landed file's header differs from the previous file of its feed."""
     return landed.schema_drift(read_source(spark, folder, LANDED_CSV))
 
 
@@ -455,34 +507,42 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_distinct_active_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct active days per device id and model."""
     return devices.count_distinct_days(_activity(spark, folder))
 
 
 def weekly_active_devices_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct device ids and pings per device model and activity week."""
     return devices.weekly_active_devices(_activity(spark, folder))
 
 
 def approx_distinct_devices_by_model_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct device ids per device model and activity week."""
     return devices.approx_weekly_active_devices(_activity(spark, folder))
 
 
 def device_weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohorts: of the devices first seen in a week, how many are active each later week."""
     return devices.weekly_retention(_activity(spark, folder))
 
 
 def late_activity_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per telemetry batch: rows, late rows, rows dated a week ahead and devices."""
     return devices.late_activity(_activity(spark, folder))
 
 
 def reaggregate_device_day_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals rebuilt from stored totals plus one per activity row (the full recompute)."""
     return devices.reaggregate_totals(_totals(spark, folder), _activity(spark, folder))
 
 
 def accumulate_device_day_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored totals after merging every weekly batch's distinct-day counts in order."""
     return devices.accumulate_totals(_totals(spark, folder), _activity(spark, folder))
 
 
 def audit_and_swap_device_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish recomputed totals only if they pass the audit; returns the published rows."""
     root = f"{new_workspace(spark, 'device_totals_versions')}/maid_device_counts"
     candidate = devices.reaggregate_totals(_totals(spark, folder), _activity(spark, folder))
     return devices.audit_and_swap_totals(spark, _totals(spark, folder), candidate, root)
@@ -491,28 +551,34 @@ def audit_and_swap_device_totals(spark: SparkSession, folder: str) -> DataFrame:
 # --- graph and learning --------------------------------------------------------------
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Stationary rank of each location in the trip-flow graph."""
     checkpoint_root(spark)
     return analytics.zone_flow_rank(_fact(spark, folder))
 
 
 def zone_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location with the smallest location id reachable through trips either way."""
     checkpoint_root(spark)
     return analytics.zone_components(_fact(spark, folder))
 
 
 def total_amount_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted total charge for trips from 2026 on, learned from earlier trips."""
     return analytics.total_amount_model(_fact(spark, folder))
 
 
 def trip_duration_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted duration in minutes for trips from 2026 on, learned from earlier trips."""
     return analytics.trip_duration_model(_fact(spark, folder))
 
 
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup locations clustered by the shape of their weekly hourly demand."""
     return analytics.zone_demand_clusters(_fact(spark, folder))
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's hourly pickups per location from the last four complete weeks."""
     return analytics.zone_demand_forecast(_fact(spark, folder))
 
 
@@ -539,6 +605,7 @@ def stream_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_raw_trips_to_fact_at(spark: SparkSession, folder: str, fact_path: str,
                                 checkpoint: str) -> DataFrame:
+    """Run the raw-to-fact stream into ``fact_path`` with its checkpoint; returns the fact."""
     s = _sources(spark, folder)
     return stream_trips.run_fact_stream(
         spark, _stream(spark, folder, GREEN), _stream(spark, folder, YELLOW), s.zones,
@@ -546,18 +613,21 @@ def stream_raw_trips_to_fact_at(spark: SparkSession, folder: str, fact_path: str
 
 
 def stream_device_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream telemetry into distinct active-day counts; returns the maintained table."""
     root = new_workspace(spark, "stream_device_days")
     return stream_devices.run_day_counts_stream(
         spark, _stream(spark, folder, DEVICE_ACTIVITY), f"{root}/counts", f"{root}/_checkpoint")
 
 
 def stream_landed_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landed lines into the raw feed tables, each file once; returns the converted rows."""
     root = new_workspace(spark, "stream_landed")
     return stream_landed.run_landed_stream(
         spark, _stream(spark, folder, LANDED_CSV), f"{root}/raw", f"{root}/_checkpoint")
 
 
 def stream_hourly_pickups_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds into hourly pickup counts per zone, final after a lateness allowance."""
     root = new_workspace(spark, "stream_hourly")
     return stream_trips.run_hourly_pickups(
         spark, _stream(spark, folder, GREEN), _stream(spark, folder, YELLOW),

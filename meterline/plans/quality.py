@@ -379,7 +379,6 @@ def stage_reconciliation(sources: TripSources) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the checks whose result is fully fixed.
 
-_M = models
 
 RAW_VENDOR_NOT_NULL_VIOLATIONS_SQL = "SELECT * FROM yellow_tripdata WHERE VendorID IS NULL"
 
@@ -401,8 +400,8 @@ FROM payment_type_lookup WHERE payment_type IS NOT NULL GROUP BY 2 HAVING count(
 """
 
 RECONCILE_STAGE_COUNTS_SQL = f"""
-WITH g AS ({_M.STAGE_GREEN_SQL}), y AS ({_M.STAGE_YELLOW_SQL}), u AS ({_M.UNION_TRIPS_SQL}),
-e AS ({_M.ENRICH_TRIPS_SQL}), f AS ({_M.TRIP_FACTS_SQL})
+WITH g AS ({models.STAGE_GREEN_SQL}), y AS ({models.STAGE_YELLOW_SQL}), u AS ({models.UNION_TRIPS_SQL}),
+e AS ({models.ENRICH_TRIPS_SQL}), f AS ({models.TRIP_FACTS_SQL})
 SELECT 'raw_green' AS stage, (SELECT count(*) FROM green_tripdata) AS row_count,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM green_tripdata)) AS distinct_rows
 UNION ALL SELECT 'raw_yellow', (SELECT count(*) FROM yellow_tripdata),
@@ -435,8 +434,8 @@ SELECT '{feed}' AS taxi_type, reason, rows FROM (
 
 
 DROPPED_ROWS_BY_REASON_SQL = (
-    _dropped_sql("green_tripdata", "lpep", _M.STAGE_GREEN_SQL, "green")
-    + "UNION ALL" + _dropped_sql("yellow_tripdata", "tpep", _M.STAGE_YELLOW_SQL, "yellow"))
+    _dropped_sql("green_tripdata", "lpep", models.STAGE_GREEN_SQL, "green")
+    + "UNION ALL" + _dropped_sql("yellow_tripdata", "tpep", models.STAGE_YELLOW_SQL, "yellow"))
 
 
 def _conflicts_sql(raw: str, prefix: str, feed: str) -> str:
@@ -470,7 +469,7 @@ FROM roles WHERE location_id IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
-_FACT = f"WITH f AS ({_M.TRIP_FACTS_SQL}), v AS ({_M.VENDOR_DIMENSION_SQL})"
+_FACT = f"WITH f AS ({models.TRIP_FACTS_SQL}), v AS ({models.VENDOR_DIMENSION_SQL})"
 
 TRIP_ID_UNIQUE_VIOLATIONS_SQL = f"""{_FACT}
 SELECT trip_id, count(*) AS n FROM f WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
@@ -496,7 +495,7 @@ UNION ALL SELECT trip_id, 'dropoff_zone', dropoff_zone FROM f WHERE dropoff_zone
 NEGATIVE_FARE_YELLOW_TRIPS_SQL = f"""
 SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
        fare_amount, extra, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge
-FROM ({_M.STAGE_YELLOW_SQL}) s WHERE fare_amount < 0
+FROM ({models.STAGE_YELLOW_SQL}) s WHERE fare_amount < 0
 """
 
 VENDORS_WITH_PAYMENTS_SQL = f"""{_FACT}
@@ -518,7 +517,7 @@ FROM (
 """
 
 RUN_QUALITY_TESTS_SQL = f"""{_FACT},
-h AS ({_M.HELIX_DAY_TYPE_AUDIT_SQL}),
+h AS ({models.HELIX_DAY_TYPE_AUDIT_SQL}),
 t AS (
     SELECT 'yellow_tripdata.VendorID.not_null' AS test_name,
            (SELECT count(*) FROM yellow_tripdata WHERE VendorID IS NULL) AS failures
