@@ -471,6 +471,11 @@ def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_key_conflicts(_sources(spark, folder))
 
 
+def zone_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone lookup ids whose names collide once blanks, case and Unicode composition are ignored."""
+    return quality.zone_label_conflicts(read_source(spark, folder, ZONES))
+
+
 def location_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Location ids used by raw trips but missing from the zone lookup, with trip counts per role and feed."""
     return quality.location_coverage_gaps(_sources(spark, folder))

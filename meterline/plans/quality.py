@@ -9,9 +9,11 @@ never one job per column.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import whole_seconds_between
@@ -539,3 +541,31 @@ t AS (
     UNION ALL SELECT 'fct_trips_test', (SELECT count(*) FROM h))
 SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status FROM t
 """
+
+
+def zone_label_conflicts(zones: DataFrame) -> DataFrame:
+    """Location ids whose zone names collide once spelling noise is ignored.
+
+    Names are compared after Unicode composition, surrounding blanks and
+    case are normalised. One row per location id in a group of more than one
+    id, or spelled more than one way: the folded name, the id, the name as
+    stored, how many ids share the folded name and how many spellings it
+    has. Such ids merge into one row of reports grouped by zone name. The
+    lookup is small; the normalisation runs as an Arrow-batched function.
+    """
+    def fold_labels(labels: pd.Series) -> pd.Series:
+        # Unicode normal form C, surrounding blanks removed, case folded.
+        # Defined here so it ships to the Python workers by value.
+        return labels.map(lambda v: None if v is None
+                          else unicodedata.normalize("NFC", v).strip().casefold())
+
+    loc = resolve_column(zones, "LocationID")
+    named = zones.select(F.col(loc).cast("long").alias("location_id"),
+                         F.col(resolve_column(zones, "Zone")).alias("zone")) \
+                 .filter(F.col("zone").isNotNull()) \
+                 .withColumn("folded_zone", F.pandas_udf(fold_labels, "string")("zone"))
+    w = Window.partitionBy("folded_zone")
+    return (named.withColumn("ids_sharing", F.count(F.lit(1)).over(w))
+                 .withColumn("spellings", F.size(F.collect_set("zone").over(w)).cast("long"))
+                 .filter((F.col("ids_sharing") > 1) | (F.col("spellings") > 1))
+                 .select("folded_zone", "location_id", "zone", "ids_sharing", "spellings"))

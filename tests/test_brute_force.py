@@ -179,3 +179,20 @@ def test_hourly_pickups_final_hours_are_exact(spark):
     assert out
     for r in out:
         assert expected[(r.pickup_location_id, r.taxi_type, r.pickup_hour)] == r.pickups
+
+
+def test_zone_label_conflicts_match_python(spark, folder):
+    import unicodedata
+    zones = [tuple(r) for r in spark.read.parquet(f"{folder}/taxi_zone_lookup.parquet")
+             .select("LocationID", "Zone").collect()]
+    groups = defaultdict(list)
+    for loc, zone in zones:
+        if zone is not None:
+            groups[unicodedata.normalize("NFC", zone).strip().casefold()].append((loc, zone))
+    expected = set()
+    for folded, members in groups.items():
+        spellings = len({z for _, z in members})
+        if len(members) > 1 or spellings > 1:
+            expected |= {(folded, loc, z, len(members), spellings) for loc, z in members}
+    got = {tuple(r) for r in jobs.zone_label_conflicts(spark, folder).collect()}
+    assert got == expected and got
