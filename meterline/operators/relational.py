@@ -71,6 +71,16 @@ def require_non_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
+def enforce_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Fail the job if ``col`` holds a NULL; otherwise pass rows through unchanged.
+
+    The check runs inside the same scan as the write that follows, so
+    enforcing a not-null contract costs no extra pass.
+    """
+    return df.withColumn(col, F.coalesce(
+        F.col(col), F.raise_error(F.lit(f"{col} must not be NULL")).cast(df.schema[col].dataType)))
+
+
 def filter_time_window(df: DataFrame, col: str, lo: str | None, hi: str | None) -> DataFrame:
     """Keep rows whose zoneless timestamp lies in ``[lo, hi]``, both inclusive.
 

@@ -22,6 +22,7 @@ from meterline.operators.incremental import (
     read_table,
     upsert_by_key,
 )
+from meterline.operators.relational import enforce_not_null
 from meterline.plans import analytics, devices, models, quality, reports
 from meterline.session import checkpoint_root, new_workspace
 from meterline.sources import landed
@@ -97,12 +98,6 @@ def build_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def enforce_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Fail the job if ``col`` holds a NULL; otherwise pass rows through."""
-    return df.withColumn(col, F.coalesce(
-        F.col(col), F.raise_error(F.lit(f"{col} must not be NULL")).cast(df.schema[col].dataType)))
-
-
 def build_vendor_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Write the vendor dimension as a table; ``vendor_id`` must be a non-null int."""
     path = f"{new_workspace(spark, 'dim_vendors')}/dim_vendors"
