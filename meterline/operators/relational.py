@@ -158,7 +158,13 @@ def join_dimension_roles(df: DataFrame, dim: DataFrame, dim_key: str,
     return out
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, key: str,
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner equi-join to a dimension on a shared key column."""
-    return df.join(bounded_broadcast(dim, max_rows), key, "inner")
+def join_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join to a dimension derived in the same plan.
+
+    A derived dimension (an aggregate over the facts, such as the vendors
+    seen) is not proven small up front, since the proof would cost a pass of
+    its own over the inputs. Adaptive execution materialises it first and
+    broadcasts it when its measured size is under the broadcast threshold,
+    falling back to a shuffled join otherwise.
+    """
+    return df.join(dim, key, "inner")

@@ -55,9 +55,13 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
 
 def check_relationship(child: DataFrame, parent: DataFrame, key: str,
                        parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-null ``key`` has no parent row."""
+    """Child rows whose non-null ``key`` has no parent row.
+
+    The parent keys are aggregated in the same plan; adaptive execution
+    broadcasts them when their measured size is small.
+    """
     pk = parent_key or key
-    parents = bounded_broadcast(parent.select(F.col(pk).alias("_parent_key")).distinct())
+    parents = parent.select(F.col(pk).alias("_parent_key")).distinct()
     return (child.filter(F.col(key).isNotNull())
                  .join(parents, F.col(key) == F.col("_parent_key"), "left_anti"))
 
