@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -14,8 +13,3 @@ def spark():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
