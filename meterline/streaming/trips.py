@@ -139,9 +139,12 @@ def hourly_pickups(green: DataFrame, yellow: DataFrame, lateness: str = "2 hours
 
     Watermarks need a zoned timestamp, so the zoneless pickup time is read
     in the session time zone (UTC in every session this library builds) for
-    event-time tracking and converted back for output. Rows later than
-    ``lateness`` behind the newest pickup seen are dropped from hours already
-    finalised.
+    event-time tracking and converted back for output. An hour is final, and
+    written once, when the newest pickup seen is ``lateness`` past its end.
+    A pickup within the allowance always counts; one arriving after its hour
+    was written is dropped (Spark judges lateness against the watermark of
+    the previous micro-batch, so a row may still count in the batch that
+    finalises its hour).
     """
     parts = []
     for raw, feed, prefix in ((green, "green", "lpep"), (yellow, "yellow", "tpep")):

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results whatever the batch boundaries,
 and neither a restart nor a re-offered file adds rows twice."""
 
+import time
 import uuid
 
 import pytest
@@ -83,3 +84,31 @@ def test_landed_stream_converts_each_file_once(spark, root):
         f"{root}/raw", f"{root}/raw_cp")
     assert out.count() == lines.filter("line_no > 1").count()
     assert out.select("file_name", "line_no").distinct().count() == out.count()
+
+
+def test_hourly_counts_drop_rows_later_than_the_allowance(spark, root):
+    import datetime as dt
+    from tests.fixtures import GREEN_SCHEMA, YELLOW_SCHEMA
+
+    def yellow(times):
+        # Made-up pickups: only the time and zone matter here.
+        return spark.createDataFrame(
+            [(1, dt.datetime.fromisoformat(t), dt.datetime.fromisoformat(t), 1, 1.0, 1, "N", 5, 6,
+              1, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0) for t in times], YELLOW_SCHEMA)
+
+    # Arrivals in order: the 09:00 hour is final once a later batch has
+    # passed 10:00 plus the allowance; the 09:15 pickup arrives after that.
+    path = f"{root}/in/late_yellow"
+    arrivals = [["2025-03-01 09:10:00", "2025-03-01 09:20:00", "2025-03-01 12:30:00"],
+                ["2025-03-01 12:40:00"], ["2025-03-01 09:15:00"]]
+    for i, times in enumerate(arrivals, start=1):
+        yellow(times).coalesce(1).write.parquet(f"{path}/arrival={i}")
+        time.sleep(1.2)
+    green_path = f"{root}/in/late_green"
+    spark.createDataFrame([], GREEN_SCHEMA).write.parquet(green_path)
+    out = strips.run_hourly_pickups(
+        spark, read_parquet_stream(spark, green_path),
+        read_parquet_stream(spark, path, files_per_trigger=1).drop("arrival"),
+        f"{root}/hourly", f"{root}/hourly_cp")
+    got = {(r.pickup_hour, r.pickups) for r in out.collect()}
+    assert got == {(dt.datetime(2025, 3, 1, 9), 2)}
