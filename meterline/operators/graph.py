@@ -11,9 +11,12 @@ lost executor's recomputation grows with the number of iterations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def weighted_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     """``(src, dst, weight)`` with one row per pair of non-null ends."""
     return (pairs.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
@@ -27,7 +30,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                    max_iter: int = 400, check_every: int = 10) -> DataFrame:
+                    check_every: int = 10) -> DataFrame:
     """Rank of each node: the stationary distribution of a damped random walk.
 
     ``edges`` holds ``(src, dst, weight)``. Ranks sum to 1 and satisfy
@@ -40,8 +43,12 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     mass is simply dropped; ``r = x / sum(x)``. Each step of that iteration
     reads the previous vector once and needs no global sum, so steps chain
     lazily; every ``check_every`` steps the vector is checkpointed and the
-    L1 change of the last step is compared with ``tol``.
+    L1 change of the last step is compared with ``tol``. Each step shrinks the
+    change at least by the factor ``damping``, which bounds the steps needed;
+    an error is raised if rounding keeps the change above ``tol`` beyond them.
     """
+    if not 0 <= damping < 1 or tol <= 0:
+        raise ValueError("damping must be in [0, 1) and tol positive")
     edges = edges.checkpoint()
     nodes = graph_nodes(edges).checkpoint()
     n = nodes.count()
@@ -62,8 +69,9 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                                       + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
                              .alias("x")))
 
+    steps = math.log(tol / 2) / math.log(damping) if damping else 1
     done = 0
-    while done < max_iter:
+    while True:
         for _ in range(check_every - 1):
             x = step(x)
         previous = x.checkpoint()
@@ -71,35 +79,53 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
         done += check_every
         change = (x.join(previous.withColumnRenamed("x", "_prev"), "node")
                    .agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0])
-        if change is not None and change < tol:
+        if change < tol:
             break
+        if done > steps + check_every:
+            raise ArithmeticError(f"ranks still change by {change} after {done} steps; choose a larger tol")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id reachable through edges either way.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes, after at most
-    the graph's diameter plus one rounds.
+    Alternating star contraction: each node first hands its larger neighbours,
+    then its smaller ones, to the smallest node it knows. The rounds grow with
+    the logarithm of the longest chain, a node of many edges is only ever
+    aggregated and joined, and the loop ends when a round changes no edge.
     """
-    links = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    undirected = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-                      .distinct().checkpoint()
-    nodes = graph_nodes(edges.select("src", "dst")).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offered = (undirected.join(labels.select(F.col("node").alias("src"), "component"), "src")
-                             .groupBy(F.col("dst").alias("node"))
-                             .agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offered, "node", "left")
-                         .select("node", F.least("component", F.coalesce("_offer", "component"))
-                                 .alias("component"))
-                         .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "node")
-                          .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+    nodes = graph_nodes(edges.select("src", "dst").dropna()).checkpoint()
+    stars = (edges.filter(F.col("src") != F.col("dst"))
+                  .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                  .distinct().checkpoint())
+    seen = _edge_summary(stars)
+    while True:
+        stars = _to_smallest_below(_to_smallest_above(stars)).checkpoint()
+        now = _edge_summary(stars)
+        if now == seen:
             break
-    return labels
+        seen = now
+    return (nodes.join(stars.withColumnRenamed("u", "node"), "node", "left")
+                 .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def _edge_summary(stars: DataFrame) -> tuple:
+    """Number of edges and an order-free checksum: equal for equal edge sets."""
+    return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def _to_smallest_above(stars: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among it and its neighbours."""
+    both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+    return (both.filter(F.col("v") > F.col("u")).join(lowest, "u")
+                .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+
+
+def _to_smallest_below(stars: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = stars.groupBy("u").agg(F.min("v").alias("low"))
+    moved = (stars.join(lowest, "u").filter(F.col("v") != F.col("low"))
+                  .select(F.col("v").alias("u"), F.col("low").alias("v")))
+    return moved.union(lowest.select("u", F.col("low").alias("v"))).distinct()
