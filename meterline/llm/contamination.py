@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.membership import MembershipFilter
+from meterline.llm.membership import MembershipFilter, without
 from meterline.llm.words import LETTERS, RunHash, Words, ranges, text_blocks
 
 #: Words of a window.
@@ -71,6 +71,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, percent: int = 5) -> Da
                         "text_hash"))
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents, all their columns, that are not contaminated by benchmark items."""
+    found = benchmark_overlap(docs, items).filter("contaminated").select("text_hash").distinct().checkpoint()
+    return without(docs, F.xxhash64("text"), found)
+
+
 def _fingerprints(runs: RunHash, n_words: int, starts: np.ndarray) -> np.ndarray:
     """The smallest hash among the short runs of the window that begins at each start."""
     if not len(starts):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.llm.contamination import benchmark_overlap
 from meterline.llm.mixing import mix_sources
 from meterline.llm.near_duplicates import near_duplicates as group_near_duplicates
+from meterline.llm.personal_data import personal_data as find_personal_data
 from meterline.llm.quality import quality_scores
 from meterline.llm.toxicity import toxicity_scores
 
@@ -38,3 +39,8 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of each document so that the sources meet their weights."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: direct identifiers and the terms that disclose them."""
+    return find_personal_data(_table(spark, folder, "documents"))

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.words import mix
@@ -40,6 +41,34 @@ class MembershipFilter:
         return (self._table[slot] >> bit) & np.uint64(1) == 1
 
 
+def split_by(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows into those whose key is surely not in ``keys`` and the rest, with their ``key`` and ``row``.
+
+    The first part, mostly nearly all rows, needs no join and so no shuffle of
+    its texts. A null key is in the first part.
+    """
+    wanted = MembershipFilter.of(keys)
+    keyed = docs.select(F.struct("*").alias("row"), key.cast("long").alias("key"))
+
+    def part(held: bool) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch.column("key")
+                may = wanted.may_hold(pc.fill_null(values, 0).to_numpy()) & pc.is_valid(values).to_numpy(False)
+                yield batch.filter(pa.array(may == held))
+
+        return keyed.mapInArrow(choose, keyed.schema)
+
+    return part(False).select("row.*"), part(True)
+
+
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not among those of ``dropped``, a DataFrame of one column."""
+    dropped = dropped.toDF("key")
+    surely_kept, others = split_by(docs, key, dropped)
+    return surely_kept.union(others.join(dropped, "key", "left_anti").select("row.*"))
+
+
 def _place(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = mix(values.view(np.uint64)) >> np.uint64(64 - TABLE_POWER)
     return (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)

@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.membership import MembershipFilter
+from meterline.llm.membership import MembershipFilter, split_by
 from meterline.llm.words import Words, mix, ranges, text_blocks
 from meterline.operators.graph import connected_components
 
@@ -67,6 +67,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, all its columns: that of the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` one stays. Rows with a null ``doc_id`` stay.
+    """
+    groups = near_duplicates(docs).checkpoint()
+    dropped = groups.filter("not kept").select("doc_id").distinct()
+    repeated = groups.dropna(subset=["doc_id"]).groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    surely_kept, others = split_by(docs, F.col("doc_id"), dropped.union(repeated).checkpoint())
+    one_each = Window.partitionBy("key").orderBy(F.xxhash64("row.text"))
+    rest = (others.join(dropped.toDF("key"), "key", "left_anti")
+                  .withColumn("place", F.row_number().over(one_each)).filter("place = 1"))
+    return surely_kept.union(rest.select("row.*"))
+
+
 def _shared_bands(classes: DataFrame) -> DataFrame:
     """Link every class to the first class of each band it shares."""
     bands = classes.select("first_id", F.explode("bands").alias("band"))
