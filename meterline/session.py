@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,19 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must write tables (the fact, dimensions, versioned totals,
     streaming checkpoints) write below this folder, and lineage is cut with
-    ``DataFrame.checkpoint()`` into it. The cluster names the folder; it must
-    be visible to every executor. Only a local-mode session without the
-    setting gets a fresh folder of its own.
+    ``DataFrame.checkpoint()`` into it. It must be visible to every executor,
+    so only whoever starts the session can name it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        # A single-machine session shares its disk with every task, so a
-        # fresh local folder serves as the shared folder there.
-        root = tempfile.mkdtemp(prefix="meterline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; start the session with it, "
+                           "naming a folder shared by all executors")
     root = root.rstrip("/")
     spark.sparkContext.setCheckpointDir(root + "/rdd")
     return root
