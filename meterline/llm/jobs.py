@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.llm.contamination import benchmark_overlap
+from meterline.llm.language_model import text_scores
 from meterline.llm.mixing import mix_sources
 from meterline.llm.near_duplicates import near_duplicates as group_near_duplicates
+from meterline.llm.nearest_vectors import nearest_vectors
 from meterline.llm.personal_data import personal_data as find_personal_data
 from meterline.llm.quality import quality_scores
 from meterline.llm.toxicity import toxicity_scores
@@ -44,3 +46,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: direct identifiers and the terms that disclose them."""
     return find_personal_data(_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model trained on the others."""
+    return text_scores(_table(spark, folder, "documents"))

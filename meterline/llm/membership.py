@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.words import mix
+from meterline.llm.words import distinct, mix
 
 #: Bits of the table as a power of two; 2**24 bits take 2 MB.
 TABLE_POWER = 24
@@ -76,6 +76,6 @@ def _place(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slot, bit = _place(np.unique(batch.column(0).to_numpy(zero_copy_only=False)))
+        slot, bit = _place(distinct(batch.column(0).to_numpy(zero_copy_only=False)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(slot.astype(np.int32)), pa.array((np.uint64(1) << bit).view(np.int64))], ["slot", "bits"])

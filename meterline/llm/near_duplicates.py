@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.membership import MembershipFilter, split_by
-from meterline.llm.words import Words, mix, ranges, text_blocks
+from meterline.llm.words import Words, distinct, mix, ranges, text_blocks
 from meterline.operators.graph import connected_components
 
 #: Registers of a signature. A prime, so that ``offset + step * rank`` visits every register once.
@@ -115,7 +115,7 @@ def _distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]
     """Each text's distinct shingles, joined, and their numbers."""
     shingles, counts = words.shingles(size)
     ends = np.cumsum(counts)
-    sets = [np.unique(shingles[a:b]) for a, b in zip(ends - counts, ends)]
+    sets = [distinct(shingles[a:b]) for a, b in zip(ends - counts, ends)]
     return np.concatenate([*sets, shingles[:0]]), np.array([len(x) for x in sets], np.int64)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.labelled import held_out, training_rows
-from meterline.llm.words import LETTERS, RunHash, Words, text_blocks
+from meterline.llm.words import LETTERS, RunHash, Words, distinct, text_blocks
 
 #: Feature slots as a power of two; the weights take at most 4 bytes per slot.
 SLOT_POWER = 20
@@ -28,7 +28,7 @@ TRAINING_DOCUMENTS = 20_000
 #: Lengths in bytes of the word beginnings that count as features.
 BEGINNINGS = (4, 5, 6, 7, 8)
 
-EPOCHS = 3
+EPOCHS = 2
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 
 
@@ -78,7 +78,7 @@ def score(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The probability of label 1 for each text."""
     slots, owner = _slots(texts)
     used = np.flatnonzero(weights[slots])
-    pairs = np.unique(owner[used] * np.int64(1 << SLOT_POWER) + slots[used])  # each feature counts once in a text
+    pairs = distinct(owner[used] * np.int64(1 << SLOT_POWER) + slots[used])  # each feature counts once in a text
     total = np.bincount(pairs >> SLOT_POWER, weights[pairs & ((1 << SLOT_POWER) - 1)], len(texts))
     return _logistic(total + float(weights[-1]))
 
@@ -106,27 +106,30 @@ def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.int64), np.concatenate([x for _, x in kinds])
 
 
+def _weights(z: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """The minimiser of the proximal step: zero wherever ``z`` does not exceed the L1 penalty."""
+    return (np.clip(z, -L1, L1) - z) / ((BETA + rate) / ALPHA + L2)
+
+
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
     size = (1 << SLOT_POWER) + 1
     z, n = np.zeros(size), np.zeros(size)
 
-    def weight(at: np.ndarray | slice) -> np.ndarray:
-        return np.where(np.abs(z[at]) <= L1, 0.0,
-                        (np.sign(z[at]) * L1 - z[at]) / ((BETA + np.sqrt(n[at])) / ALPHA + L2))
-
     for batch in text_blocks(batches):
         slots, owner = _slots(batch.column("text"))
-        pairs = np.unique(owner * np.int64(1 << SLOT_POWER) + slots)
+        pairs = distinct(owner * np.int64(1 << SLOT_POWER) + slots)
         ends = np.searchsorted(pairs, np.arange(1, batch.num_rows + 1, dtype=np.int64) << SLOT_POWER)
         slots = pairs & ((1 << SLOT_POWER) - 1)
         for a, b, label in zip([0, *ends[:-1]], ends, batch.column("label").to_pylist()):
             at = np.append(slots[a:b], size - 1)
-            w = weight(at)
+            z_at, n_at = z[at], n[at]
+            rate = np.sqrt(n_at)
+            w = _weights(z_at, rate)
             gradient = _logistic(w.sum()) - label
-            grown = n[at] + gradient * gradient
-            z[at] += gradient - (np.sqrt(grown) - np.sqrt(n[at])) / ALPHA * w
-            n[at] = grown
-    w = weight(slice(None)).astype(np.float32)
+            n_at += gradient * gradient
+            z[at] = z_at + gradient - (np.sqrt(n_at) - rate) / ALPHA * w
+            n[at] = n_at
+    w = _weights(z, np.sqrt(n)).astype(np.float32)
     used = np.flatnonzero(w)
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(w[used])], ["slot", "weight"])
 
