@@ -11,6 +11,7 @@ from meterline.llm.near_duplicates import near_duplicates as group_near_duplicat
 from meterline.llm.nearest_vectors import nearest_vectors
 from meterline.llm.personal_data import personal_data as find_personal_data
 from meterline.llm.quality import quality_scores
+from meterline.llm.repeated_passages import repeated_passages as find_repeated_passages
 from meterline.llm.toxicity import toxicity_scores
 
 
@@ -57,3 +58,8 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def language_model(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is to a language model trained on the others."""
     return text_scores(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with earlier ones."""
+    return find_repeated_passages(_table(spark, folder, "documents"))
