@@ -14,31 +14,37 @@ from meterline.llm.mixing import mixed_documents
 from meterline.llm.near_duplicates import without_near_duplicates
 from meterline.llm.personal_data import masked_documents
 from meterline.llm.toxicity import without_toxic
+from meterline.llm.words import limit_batches
 from meterline.session import new_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones does not find toxic."""
+    limit_batches(spark)
     return without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat passages of the benchmark."""
+    limit_batches(spark)
     return without_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    limit_batches(spark)
     return masked_documents(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the words to take of each in ``taken``."""
+    limit_batches(spark)
     return mixed_documents(docs)
 
 

@@ -13,9 +13,11 @@ from meterline.llm.personal_data import personal_data as find_personal_data
 from meterline.llm.quality import quality_scores
 from meterline.llm.repeated_passages import repeated_passages as find_repeated_passages
 from meterline.llm.toxicity import toxicity_scores
+from meterline.llm.words import limit_batches
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

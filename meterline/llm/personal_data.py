@@ -38,7 +38,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 Span = tuple[int, int, int]  # start, position in KINDS, end
 
@@ -84,12 +84,12 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Hashes of the terms that give an entity away, as column ``term``.
 
     For term t and entity e, P(e | t) is the share of t's occurrences in all
-    documents that lie next to e. The surprise left in e is -log2 P(e | t).
+    documents that lie next to e or in it. The surprise left in e is -log2 P(e | t).
     """
     texts = docs.select("text").filter(F.col("text").isNotNull())
     around = texts.mapInArrow(_surroundings, "term long, entity long, context long")
     together = (around.groupBy("term", "entity", "context").agg(F.count(F.lit(1)).alias("n"))
-                      .groupBy("term", "entity").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("contexts"))
+                      .groupBy("term", "entity").agg(F.sum("n").alias("n"), F.count("context").alias("contexts"))
                       .filter(F.col("contexts") >= LEAST_CONTEXTS)
                       .groupBy("term").agg(F.max("n").alias("beside")).checkpoint())
     candidates = MembershipFilter.of(together.select("term"))
@@ -138,7 +138,7 @@ def _hashes(terms: list[str]) -> np.ndarray:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each word next to an entity, with the entity and a hash of the other words around."""
+    """A row for each word next to or in an entity, with the entity and a hash of the other words around."""
     reach = 40 * NEIGHBOURS  # in characters; longer words are not terms
     for batch in text_blocks(batches):
         terms, entities, contexts = [], [], []
@@ -152,6 +152,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                         terms.append(term)
                         entities.append(_digest(entity))
                         contexts.append(_digest(" ".join(near[:i] + near[i + 1 :])))
+                # A name that is part of the entity points to it there too, but in no surroundings.
+                inside = _WORD.findall(entity)
+                terms += inside
+                entities += [_digest(entity)] * len(inside)
+                contexts += [None] * len(inside)
         yield pa.RecordBatch.from_arrays(
             [pa.array(_hashes(terms)), pa.array(entities, pa.int64()), pa.array(contexts, pa.int64())],
             ["term", "entity", "context"])

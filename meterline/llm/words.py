@@ -13,9 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer text forms a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+
+#: Rows that Spark hands to Python at once; texts take kilobytes, so its usual 10,000 take much memory.
+BATCH_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -120,6 +124,13 @@ class Words:
         return RunHash(self.hashes).of(start, end), counts
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of ``BATCH_ROWS``, unless its own are smaller."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into row slices that hold about ``limit`` bytes of text, one row at least."""
     for batch in batches:
