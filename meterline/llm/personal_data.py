@@ -61,7 +61,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     name = F.array(*map(F.lit, KINDS))
     listed = F.array_join(F.transform("spans", lambda x: F.concat_ws(
         ":", F.get(name, x["kind"]), x["start"], x["end"])), ",")
-    return _exact(scanned, known).select(
+    clear, unclear = _exact(scanned, known)
+    return clear.unionByName(unclear).select(
         "row.doc_id", *counts, "base_sha256", listed.alias("spans"),
         (F.size("spans") - F.size("base")).cast("long").alias("n_term"))
 
@@ -75,8 +76,9 @@ def masked_documents(docs: DataFrame) -> DataFrame:
     known = disclosing_terms(docs)
     others = [F.col(c) for c in docs.columns if c.lower() != "text"]
     scanned = _scan(docs.select(F.struct(F.lit(0), *others).alias("row"), "text"), known, keep_text=True)
-    masked = _exact(scanned, known).select("row", "text", "spans").mapInArrow(
-        _mask, scanned.select("row", "text").schema)
+    clear, unclear = _exact(scanned, known)
+    masked = clear.select("row", "text").union(
+        unclear.select("row", "text", "spans").mapInArrow(_mask, scanned.select("row", "text").schema))
     return masked.select(*(F.col("text") if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
@@ -177,19 +179,24 @@ _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 def _scan(docs: DataFrame, known: DataFrame, keep_text: bool) -> DataFrame:
-    """Add each text's entities, and places of words that may be disclosing terms, to ``row`` and ``text``."""
+    """Add each text's entities, and places of words that may be disclosing terms, to ``row``.
+
+    With ``keep_text`` the text is kept too, already masked where it holds no such word.
+    """
     terms = MembershipFilter.of(known)
     row = docs.schema["row"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            texts = batch.column("text")
-            base = [find_entities(x or "") for x in texts.to_pylist()]
+            texts = batch.column("text").to_pylist()
+            base = [find_entities(x or "") for x in texts]
             digests = [hashlib.sha256(_listed(x).encode()).hexdigest() for x in base]
-            kept = [texts] if keep_text else []
+            maybe = _possible_terms(batch.column("text"), terms)
+            kept = [pa.array([mask(text, spans) if spans and not unsure else text
+                              for text, spans, unsure in zip(texts, base, maybe)], pa.string())] if keep_text else []
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), *kept, _structs(base, ("start", "kind", "end")), pa.array(digests),
-                 _structs(_possible_terms(texts, terms), ("start", "end", "term"))],
+                 _structs(maybe, ("start", "end", "term"))],
                 ["row", *["text"] * keep_text, "base", "base_sha256", "maybe"])
 
     return docs.mapInArrow(scan, f"row {row}, {'text string,' * keep_text} base {_SPANS}, base_sha256 string, "
@@ -222,10 +229,10 @@ def _possible_terms(texts: pa.Array, terms: MembershipFilter) -> list[list[tuple
     return found
 
 
-def _exact(scanned: DataFrame, known: DataFrame) -> DataFrame:
+def _exact(scanned: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add ``spans``: the entities and those possible terms that are disclosing terms.
 
-    Only the few texts with possible terms pass through the join.
+    Returns the texts without possible terms, and the few others, which alone pass through a join.
     """
     clear = scanned.filter(F.size("maybe") == 0).withColumn("spans", F.col("base"))
     held = [c for c in scanned.columns if c != "maybe"]
@@ -236,7 +243,7 @@ def _exact(scanned: DataFrame, known: DataFrame) -> DataFrame:
     empty = F.array().cast(_SPANS)
     joined = (unclear.join(sure, "id", "left")
                      .withColumn("spans", F.array_sort(F.concat("base", F.coalesce(F.col("terms").cast(_SPANS), empty)))))
-    return clear.select(*held, "spans").unionByName(joined.select(*held, "spans"))
+    return clear.select(*held, "spans"), joined.select(*held, "spans")
 
 
 def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
