@@ -18,12 +18,14 @@ from pyspark.sql.utils import AnalysisException
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a Parquet table; false for a missing or empty folder. Other errors are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:

@@ -12,10 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup joined by broadcast must prove it has at most this many rows;
-# larger sides fall back to a shuffled join. Lookups here hold hundreds.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def resolve_column(df: DataFrame, name: str) -> str:
     """The stored spelling of a column, matching names case-insensitively."""
@@ -110,61 +106,42 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
               .drop("_survivor_rank"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a side for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the join falls back to a shuffled join planned by Spark.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup_with_default(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
-                        value: str, output: str, default_value, key_default=None,
-                        max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        value: str, output: str, default_value, key_default=None) -> DataFrame:
     """Left join a code to its description; no match gives ``default_value``.
 
-    A NULL code is read as ``key_default`` before the lookup when given.
+    A NULL code is read as ``key_default`` before the lookup when given. Spark
+    broadcasts the lookup when its files are under the broadcast threshold.
     """
     code = F.col(key) if key_default is None else F.coalesce(F.col(key), F.lit(key_default))
-    side = bounded_broadcast(
-        lookup.select(F.col(lookup_key).alias("_lookup_key"), F.col(value).alias("_lookup_value")),
-        max_rows)
+    side = lookup.select(F.col(lookup_key).alias("_lookup_key"), F.col(value).alias("_lookup_value"))
     joined = df.join(side, code.cast("long") == F.col("_lookup_key").cast("long"), "left")
     return (joined.withColumn(output, F.coalesce(F.col("_lookup_value"), F.lit(default_value)))
                   .drop("_lookup_key", "_lookup_value"))
 
 
 def join_dimension_roles(df: DataFrame, dim: DataFrame, dim_key: str,
-                         roles: Mapping[str, Mapping[str, str]],
-                         max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                         roles: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Left join one dimension once per role.
 
     ``roles`` maps a foreign-key column of ``df`` to ``{dimension column:
-    output column}``; unmatched keys give NULLs. The dimension's size is
-    proven once; when small it is broadcast for every role, so the fact is
-    never shuffled for it.
+    output column}``; unmatched keys give NULLs. A stored dimension under
+    Spark's broadcast threshold is broadcast for every role, so the fact is
+    not shuffled for it.
     """
-    small = dim.limit(max_rows + 1).count() <= max_rows
     out = df
     for i, (fk, mapping) in enumerate(roles.items()):
         k = f"_dim_key_{i}"
         side = dim.select(F.col(dim_key).cast("long").alias(k),
                           *[F.col(src).alias(dst) for src, dst in mapping.items()])
-        side = F.broadcast(side) if small else side
         out = out.join(side, F.col(fk).cast("long") == F.col(k), "left").drop(k)
     return out
 
 
 def join_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Inner equi-join to a dimension derived in the same plan.
+    """Inner equi-join to a dimension.
 
-    A derived dimension (an aggregate over the facts, such as the vendors
-    seen) is not proven small up front, since the proof would cost a pass of
-    its own over the inputs. Adaptive execution materialises it first and
-    broadcasts it when its measured size is under the broadcast threshold,
-    falling back to a shuffled join otherwise.
+    Pass a stored dimension: its file size then lets Spark broadcast it, where
+    one derived in the same plan may have the facts shuffled by a key of few values.
     """
     return df.join(dim, key, "inner")

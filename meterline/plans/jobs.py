@@ -23,9 +23,10 @@ from meterline.operators.incremental import (
     upsert_by_key,
 )
 from meterline.operators.relational import enforce_not_null
-from meterline.plans import analytics, devices, models, quality, reports
+from meterline.plans import analytics, devices, models, operations, quality, reports
 from meterline.session import checkpoint_root, new_workspace
 from meterline.sources import landed
+from meterline.sources.files import publish_table
 from meterline.sources.feeds import (
     DEVICE_ACTIVITY,
     DEVICE_TOTALS,
@@ -54,6 +55,11 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return models.build_fact(_sources(spark, folder))
 
 
+def _vendors(spark: SparkSession, sources: TripSources) -> DataFrame:
+    """The vendor dimension, stored first so that joins to it can rely on its size."""
+    return publish_table(models.vendor_dimension_from_raw(sources), f"{new_workspace(spark, 'vendors')}/dim_vendors")
+
+
 def _month_of_pickup():
     return month_start("pickup_datetime")
 
@@ -122,7 +128,7 @@ def build_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_avg_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fare, total and per-trip fare share of valid trips per vendor name, feed and day."""
     s = _sources(spark, folder)
-    return models.daily_fares(models.build_fact(s), models.vendor_dimension_from_raw(s))
+    return models.daily_fares(models.build_fact(s), _vendors(spark, s))
 
 
 def monthly_revenue_per_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,7 +436,7 @@ def trip_id_unique_violations(spark: SparkSession, folder: str) -> DataFrame:
 def fact_vendor_relationship_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose vendor id is missing from the vendor dimension."""
     s = _sources(spark, folder)
-    return quality.check_relationship(models.build_fact(s), models.vendor_dimension_from_raw(s),
+    return quality.check_relationship(models.build_fact(s), _vendors(spark, s),
                                       "vendor_id").select("trip_id", "vendor_id")
 
 
@@ -548,6 +554,24 @@ def audit_and_swap_device_totals(spark: SparkSession, folder: str) -> DataFrame:
     return devices.audit_and_swap_totals(spark, _totals(spark, folder), candidate, root)
 
 
+# --- running a fleet -----------------------------------------------------------------
+
+def charge_balance_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Total charged against the sum of all charges, per feed and month."""
+    return operations.charge_balance(_sources(spark, folder))
+
+
+def zone_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual and slow minutes between every two zones by hour of day."""
+    return operations.zone_travel_times(union_trips_in_window(spark, folder))
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's highest number of simultaneous trips per feed, and when."""
+    checkpoint_root(spark)
+    return operations.peak_trips_under_way(union_trips_in_window(spark, folder))
+
+
 # --- graph and learning --------------------------------------------------------------
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:

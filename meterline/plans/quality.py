@@ -13,11 +13,11 @@ import unicodedata
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import whole_seconds_between
-from meterline.operators.relational import bounded_broadcast, has_column, resolve_column
+from meterline.operators.relational import has_column, resolve_column
 from meterline.plans import models
 from meterline.plans.models import (
     TRIP_KEY,
@@ -129,10 +129,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 .orderBy("position"))
 
 
+def plain_text(number: Column) -> Column:
+    """A double's shortest form without an exponent, which stays only where 38 digits cannot hold the value."""
+    shortest = number.cast("string")
+    digits = F.regexp_replace(shortest.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(shortest.contains("E") & (digits.try_cast("double") == number), digits).otherwise(shortest)
+
+
 def unpivot_columns(df: DataFrame) -> DataFrame:
     """Every non-NULL cell as ``(column_name, column_value)`` text rows."""
     cols = df.columns
-    as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
+    as_text = df.select(*[(plain_text if kind == "double" else lambda c: c.cast("string"))(F.col(f"`{c}`")).alias(c)
+                          for c, kind in df.dtypes])
     return (as_text.unpivot([], cols, "column_name", "column_value")
                    .filter(F.col("column_value").isNotNull()))
 
@@ -184,7 +192,8 @@ def source_freshness(feeds: Iterable[tuple[str, DataFrame, str]], as_of: str,
     """Age of each feed's newest timestamp against ``as_of``: pass, warn or error.
 
     The age counts whole-second boundaries between the two times and is
-    negative when the newest row lies in the future.
+    negative when the newest row lies in the future. A feed without any
+    timestamp has no age and is an error.
     """
     parts = []
     ref = F.lit(as_of).cast("timestamp_ntz")
@@ -197,7 +206,7 @@ def source_freshness(feeds: Iterable[tuple[str, DataFrame, str]], as_of: str,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    status = (F.when(F.col("age_seconds") > error_after, "error")
+    status = (F.when(F.col("age_seconds").isNull() | (F.col("age_seconds") > error_after), "error")
                .when(F.col("age_seconds") > warn_after, "warn").otherwise("pass"))
     return out.withColumn("status", status)
 
@@ -364,7 +373,7 @@ def location_coverage_gaps(sources: TripSources) -> DataFrame:
         counts = roles.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
         parts.append(counts.withColumn("taxi_type", F.lit(taxi_type)))
     counts = parts[0].unionByName(parts[1])
-    return (counts.join(bounded_broadcast(zones),
+    return (counts.join(zones,
                         F.col("location_id").cast("long") == F.col("_zone_id"), "left_anti")
                   .select("taxi_type", "role", "location_id", "trips"))
 
@@ -510,7 +519,7 @@ SELECT DISTINCT vendor_id FROM f WHERE payment_type IS NOT NULL
 
 SOURCE_FRESHNESS_SQL = """
 SELECT source, max_loaded_at, age_seconds,
-       CASE WHEN age_seconds > 365 * 86400 THEN 'error'
+       CASE WHEN age_seconds IS NULL OR age_seconds > 365 * 86400 THEN 'error'
             WHEN age_seconds > 6 * 3600 THEN 'warn' ELSE 'pass' END AS status
 FROM (
     SELECT 'yellow_tripdata' AS source, max(tpep_pickup_datetime) AS max_loaded_at,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import exact_sum, mean_of, month_start
-from meterline.operators.relational import bounded_broadcast
 from meterline.plans.models import FACT_COLUMNS, TRIP_FACTS_SQL
 
 
@@ -82,8 +81,7 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
 
 def service_zone_revenue(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Trips and revenue per pickup service zone, month and feed."""
-    zones = bounded_broadcast(locations.select(
-        F.col("location_id").alias("_loc"), "service_zone"))
+    zones = locations.select(F.col("location_id").alias("_loc"), "service_zone")
     joined = fact.join(zones, F.col("pickup_location_id").cast("long") == F.col("_loc"), "left")
     return (_with_month(joined).groupBy("service_zone", "month", "taxi_type")
             .agg(F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")))
@@ -165,7 +163,7 @@ def tip_rate(fact: DataFrame) -> DataFrame:
 def fare_per_mile_outliers(fact: DataFrame, low: float = 0.5, high: float = 100.0,
                            min_distance: float = 0.1) -> DataFrame:
     """Trips whose fare per mile is below ``low`` or above ``high``."""
-    fpm = F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")
+    fpm = F.try_divide(F.col("fare_amount").cast("double"), F.col("trip_distance").cast("double"))
     return (fact.filter((F.col("trip_distance") >= min_distance) & F.col("fare_amount").isNotNull())
                 .select("trip_id", "taxi_type", "trip_distance", "fare_amount",
                         fpm.alias("fare_per_mile"))

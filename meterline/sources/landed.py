@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.incremental import table_exists
-from meterline.operators.relational import bounded_broadcast
 
 # File names look like ``<feed>_tripdata_<yyyy>-<mm>-<nnn>.csv.gz``.
 FILE_NAME_PATTERN = r"^([A-Za-z]+)_tripdata_([0-9]{4})-([0-9]{2})"
@@ -56,6 +55,10 @@ CONVERTED_COLUMNS = ["file_name", "line_no", "taxi_type", "source_month",
                      *[c for c, _, _ in RAW_TRIP_COLUMNS]]
 
 
+#: Files whose column positions, about 200 bytes each, may be sent to every task.
+BROADCAST_FILES = 100_000
+
+
 def feed_of(file_name_col) -> F.Column:
     """Feed name (``yellow``, ``green``) from a landed file name."""
     return F.regexp_extract(file_name_col, FILE_NAME_PATTERN, 1)
@@ -158,9 +161,9 @@ def convert_lines(lines: DataFrame) -> DataFrame:
 
     Each file's header is turned, once per file, into the field position of
     every output column (names compared case-insensitively, 0 when the file
-    lacks the column). That small table is broadcast after a size check, so
-    each data line is split once and its fields picked by position where it
-    lies, without a shuffle. An empty field or a column the file lacks gives
+    lacks the column). That table of a few numbers per file is broadcast after its
+    rows were counted, so each data line is split once and its fields picked by
+    position where it lies; with more files than ``BROADCAST_FILES`` it is joined by shuffle. An empty field or a column the file lacks gives
     NULL; a value that does not parse as the column's type gives NULL.
     """
     header = F.transform(split_fields(F.col("line")), lambda h: F.lower(h))
@@ -171,8 +174,9 @@ def convert_lines(lines: DataFrame) -> DataFrame:
             found = F.array_position(header, alias)
             pos = F.when(found > 0, found).otherwise(pos)
         positions.append(pos.cast("int").alias(f"_pos_{name}"))
-    layout = bounded_broadcast(
-        lines.filter(F.col("line_no") == 1).select("file_name", *positions))
+    layout = lines.filter(F.col("line_no") == 1).select("file_name", *positions)
+    if layout.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+        layout = F.broadcast(layout)
     data = (lines.filter(F.col("line_no") > 1).join(layout, "file_name")
                  .withColumn("_fields", split_fields(F.col("line"))))
     out = [F.col("file_name"), F.col("line_no").cast("long").alias("line_no"),

@@ -134,17 +134,11 @@ def run_zone_revenue_stream(spark: SparkSession, fact_rows: DataFrame, table_roo
         "pickup_zone", F.coalesce("pickup_zone", F.lit("Unknown Zone")))
 
 
-def hourly_pickups(green: DataFrame, yellow: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Pickups per zone, feed and hour, each hour final once the watermark passes it.
+def pickup_events(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Pickup time, zone and feed of both raw streams; ``plausible`` is false for pickups yet to come.
 
-    Watermarks need a zoned timestamp, so the zoneless pickup time is read
-    in the session time zone (UTC in every session this library builds) for
-    event-time tracking and converted back for output. An hour is final, and
-    written once, when the newest pickup seen is ``lateness`` past its end.
-    A pickup within the allowance always counts; one arriving after its hour
-    was written is dropped (Spark judges lateness against the watermark of
-    the previous micro-batch, so a row may still count in the batch that
-    finalises its hour).
+    The zoneless pickup time is read in the session time zone (UTC in every
+    session this library builds), since watermarks need a zoned timestamp.
     """
     parts = []
     for raw, feed, prefix in ((green, "green", "lpep"), (yellow, "yellow", "tpep")):
@@ -154,7 +148,22 @@ def hourly_pickups(green: DataFrame, yellow: DataFrame, lateness: str = "2 hours
             F.col(pickup).cast("timestamp").alias("event_time"),
             F.col(zone).cast("int").alias("pickup_location_id"),
             F.lit(feed).alias("taxi_type")).filter(F.col("event_time").isNotNull()))
-    events = parts[0].unionByName(parts[1]).withWatermark("event_time", lateness)
+    return parts[0].unionByName(parts[1]).withColumn("plausible", F.col("event_time") <= F.current_timestamp())
+
+
+def hourly_pickups(green: DataFrame, yellow: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Pickups per zone, feed and hour, each hour final once the watermark passes it.
+
+    Pickups dated after the moment they are read cannot have happened; they
+    stay out, as one of them would carry the watermark past all hours to
+    come. An hour is final, and
+    written once, when the newest pickup seen is ``lateness`` past its end.
+    A pickup within the allowance always counts; one arriving after its hour
+    was written is dropped (Spark judges lateness against the watermark of
+    the previous micro-batch, so a row may still count in the batch that
+    finalises its hour).
+    """
+    events = pickup_events(green, yellow).filter("plausible").withWatermark("event_time", lateness)
     counts = events.groupBy(F.window("event_time", "1 hour"), "pickup_location_id", "taxi_type") \
                    .agg(F.count(F.lit(1)).alias("pickups"))
     return counts.select(
@@ -165,7 +174,14 @@ def hourly_pickups(green: DataFrame, yellow: DataFrame, lateness: str = "2 hours
 
 def run_hourly_pickups(spark: SparkSession, green: DataFrame, yellow: DataFrame, out_path: str,
                        checkpoint: str, lateness: str = "2 hours") -> DataFrame:
-    """Append finalised hourly counts to a Parquet table and return it."""
+    """Append finalised hourly counts to a Parquet table and return it.
+
+    Pickups dated in the future go to the table ``<out_path>_rejected`` for review.
+    """
+    rejected = (pickup_events(green, yellow).filter("not plausible").drop("plausible").writeStream.format("parquet")
+                .option("checkpointLocation", f"{checkpoint}_rejected")
+                .trigger(availableNow=True).start(f"{out_path}_rejected"))
+    rejected.awaitTermination()
     query = (hourly_pickups(green, yellow, lateness).writeStream.format("parquet")
              .outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(out_path))

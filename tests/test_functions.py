@@ -16,6 +16,7 @@ from meterline.functions import (
     whole_seconds_between,
 )
 from meterline.operators.relational import deduplicate, enforce_not_null
+from meterline.plans.quality import unpivot_columns
 
 T = dt.datetime.fromisoformat
 
@@ -77,3 +78,9 @@ def test_enforce_not_null_fails_the_job(spark):
     bad = spark.createDataFrame([(1,), (None,)], "vendor_id int")
     with pytest.raises(PySparkException):
         enforce_not_null(bad, "vendor_id").select(F.sum("vendor_id")).collect()
+
+
+def test_doubles_as_plain_text(spark):
+    values = {1e7: "10000000.0", 5e-4: "0.0005", 12.5: "12.5", -1.25e9: "-1250000000.0", 1e300: "1.0E300", 0.0: "0.0"}
+    df = spark.createDataFrame([(x,) for x in values], "amount double")
+    assert [r.column_value for r in unpivot_columns(df).collect()] == list(values.values())

@@ -99,7 +99,8 @@ def test_hourly_counts_drop_rows_later_than_the_allowance(spark, root):
     # Arrivals in order: the 09:00 hour is final once a later batch has
     # passed 10:00 plus the allowance; the 09:15 pickup arrives after that.
     path = f"{root}/in/late_yellow"
-    arrivals = [["2025-03-01 09:10:00", "2025-03-01 09:20:00", "2025-03-01 12:30:00"],
+    # The pickup dated 2131 is a meter error: set aside, it closes no hour.
+    arrivals = [["2025-03-01 09:10:00", "2131-01-01 00:00:00"], ["2025-03-01 09:20:00", "2025-03-01 12:30:00"],
                 ["2025-03-01 12:40:00"], ["2025-03-01 09:15:00"]]
     for i, times in enumerate(arrivals, start=1):
         yellow(times).coalesce(1).write.parquet(f"{path}/arrival={i}")
@@ -112,3 +113,4 @@ def test_hourly_counts_drop_rows_later_than_the_allowance(spark, root):
         f"{root}/hourly", f"{root}/hourly_cp")
     got = {(r.pickup_hour, r.pickups) for r in out.collect()}
     assert got == {(dt.datetime(2025, 3, 1, 9), 2)}
+    assert spark.read.parquet(f"{root}/hourly_rejected").count() == 1
