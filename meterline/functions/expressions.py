@@ -108,9 +108,15 @@ def is_weekend(ts: ColumnOrName) -> Column:
     return F.dayofweek(_col(ts)).isin(1, 7)
 
 
-def parse_day(text: str) -> Column:
-    """A ``yyyy-MM-dd[ HH:mm:ss]`` literal as a zoneless timestamp."""
-    return F.lit(text).cast("timestamp_ntz")
+def parse_day(text: str, pattern: str | None = None) -> Column:
+    """A literal as a zoneless timestamp: ``yyyy-MM-dd[ HH:mm:ss]``, or as ``pattern`` says.
+
+    A pattern without a time of day gives midnight; a text that does not
+    follow the pattern fails the query.
+    """
+    if pattern is None:
+        return F.lit(text).cast("timestamp_ntz")
+    return F.to_timestamp_ntz(F.lit(text), F.lit(pattern))
 
 
 def fill_default(c: ColumnOrName, value) -> Column:

@@ -67,7 +67,8 @@ def high_water_mark(spark: SparkSession, path: str, col: str,
     return table.agg(F.max(col)).first()[0]
 
 
-def _literal_for(value):
+def literal_of(value):
+    """A collected value as a literal; zoneless times do not pass through any time zone."""
     if isinstance(value, dt.datetime):
         return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
     return F.lit(value)
@@ -83,7 +84,7 @@ def incremental_load(spark: SparkSession, batch: DataFrame, path: str, col: str,
     :func:`full_refresh` picks them up. Returns the mark used.
     """
     mark = high_water_mark(spark, path, col, partition_col)
-    rows = batch if mark is None else batch.filter(F.col(col) > _literal_for(mark))
+    rows = batch if mark is None else batch.filter(F.col(col) > literal_of(mark))
     write_partitioned(rows.withColumn(partition_col, partition_expr), path, partition_col,
                       "append")
     return mark
@@ -196,8 +197,8 @@ def _record(spark: SparkSession, root: str, version: int, path: str, published:
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
 
 
-def publish_initial(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Store ``df`` as the first published version of a versioned table."""
+def publish_version(spark: SparkSession, df: DataFrame, root: str) -> int:
+    """Store ``df`` as the next published version of a versioned table, unaudited."""
     version = _next_version(spark, root)
     path = f"{root}/v={version}"
     df.write.mode("errorifexists").parquet(path)

@@ -77,7 +77,8 @@ def enforce_not_null(df: DataFrame, col: str) -> DataFrame:
         F.col(col), F.raise_error(F.lit(f"{col} must not be NULL")).cast(df.schema[col].dataType)))
 
 
-def filter_time_window(df: DataFrame, col: str, lo: str | None, hi: str | None) -> DataFrame:
+def filter_time_window(df: DataFrame, col: str, lo: str | Column | None,
+                       hi: str | Column | None) -> DataFrame:
     """Keep rows whose zoneless timestamp lies in ``[lo, hi]``, both inclusive.
 
     The bounds are literals, so the predicate reaches the Parquet scan.

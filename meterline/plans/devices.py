@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import week_start
-from meterline.operators.incremental import audit_and_publish, publish_initial, read_published
+from meterline.operators.incremental import (
+    audit_and_publish,
+    publish_version,
+    read_published,
+    write_partitioned,
+)
 
 PAIR = ["maid", "device_model"]
 
@@ -114,24 +119,47 @@ def accumulate_batch(totals: DataFrame, counts: DataFrame) -> DataFrame:
          + F.coalesce(F.col("b.day_count"), F.lit(0))).cast("long").alias("total_days"))
 
 
-def replay_batches(totals: DataFrame, activity: DataFrame, checkpoint_every: int = 20) -> DataFrame:
+def replay_batches(totals: DataFrame, activity: DataFrame, root: str) -> DataFrame:
     """Apply every load batch to running totals one at a time, in ``load_week`` order.
 
-    This is the weekly job run once per batch (:func:`accumulate_batch`);
-    the lineage is cut with a reliable checkpoint every ``checkpoint_every``
-    batches. Each batch costs a shuffle of the whole totals table, so a
+    This is the weekly job (:func:`accumulate_batch`) run once per batch. Each
+    run writes the table after its batch to ``root/after/<week>``, which the
+    next one reads. Each batch costs a shuffle of the whole totals table, so a
     backfill over many batches should use :func:`accumulate_totals`.
     """
-    counts = batch_day_counts(activity).checkpoint()
+    spark = totals.sparkSession
+    write_partitioned(batch_day_counts(activity), f"{root}/counts", "load_week", "errorifexists")
+    counts = spark.read.parquet(f"{root}/counts")
     weeks = [r[0] for r in counts.select("load_week").distinct().orderBy("load_week").collect()]
     state = totals.select(*PAIR, F.col("total_days").cast("long"))
-    for i, week in enumerate(weeks, start=1):
-        state = accumulate_batch(state, counts.filter(F.col("load_week") == F.lit(week)))
-        if i % checkpoint_every == 0:
-            state = state.checkpoint()
+    for week in weeks:
+        path = f"{root}/after/{week}"
+        accumulate_batch(state, counts.filter(F.col("load_week") == F.lit(week))).write.parquet(path)
+        state = spark.read.schema(state.schema).parquet(path)
     return state
 
 
+def totals_history(totals: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every total that a pair ever had, with the batches that set and replaced it.
+
+    Each batch that holds a pair closes its current version and opens the
+    next. ``valid_from`` is NULL for totals stored before the first batch,
+    ``valid_to`` for current ones, so the totals of a past week are the rows
+    with ``valid_from`` up to it and ``valid_to`` after it. Pairs with a NULL
+    part have no history. Activity is counted per pair and batch first, so a
+    pair brings one row per batch to the window, however busy it is.
+    """
+    steps = (totals.select(*PAIR, F.col("total_days").cast("long"), F.lit(None).cast("date").alias("valid_from"))
+             .unionByName(batch_day_counts(activity).select(
+                 *PAIR, F.col("day_count").cast("long").alias("total_days"),
+                 F.col("load_week").alias("valid_from")))
+             .dropna(subset=PAIR))
+    in_order = Window.partitionBy(*PAIR).orderBy(F.col("valid_from").asc_nulls_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.select(*PAIR, F.sum("total_days").over(so_far).alias("total_days"), "valid_from",
+                        F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
 def accumulate_totals(totals: DataFrame, activity: DataFrame) -> DataFrame:
     """Running totals after applying every load batch in order, in one pass.
 
@@ -182,7 +210,7 @@ def audit_and_swap_totals(spark: SparkSession, current: DataFrame, candidate: Da
     candidate is written as version 2, audited, and published only when
     every check passes. Returns the published rows.
     """
-    publish_initial(spark, current, root)
+    publish_version(spark, current, root)
     minimum = read_published(spark, root).count()
     audit_and_publish(spark, candidate, root, lambda df: totals_audit(df, minimum))
     return read_published(spark, root)

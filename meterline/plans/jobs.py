@@ -10,6 +10,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from meterline.operators.incremental import (
     upsert_by_key,
 )
 from meterline.operators.relational import enforce_not_null
-from meterline.plans import analytics, devices, models, operations, quality, reports
+from meterline.plans import analytics, devices, landed_fact, models, operations, quality, reports
 from meterline.session import checkpoint_root, new_workspace
 from meterline.sources import landed
 from meterline.sources.files import publish_table
@@ -494,14 +496,36 @@ def csv_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return landed.schema_drift(read_source(spark, folder, LANDED_CSV))
 
 
-def ingest_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert landed files into raw feed tables by month and register them."""
-    root = new_workspace(spark, "raw_ingest")
+def ingest_landed_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Convert landed files into raw feed tables by month and register them.
+
+    With a lasting ``target`` folder, later runs convert only months it lacks.
+    """
+    root = target or new_workspace(spark, "raw_ingest")
     converted = landed.ingest_landed(spark, read_source(spark, folder, LANDED_CSV), root,
-                                     database=f"raw_{root.rsplit('/', 1)[1][:12]}")
+                                     database=f"raw_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}")
     return landed.read_converted(spark, root, sorted(converted))
 
 
+def load_landed_months_to_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load landed months into one trip fact, each adding trips newer than those stored.
+
+    With a lasting ``target`` folder, later runs load only months it lacks.
+    """
+    return landed_fact.load_months(
+        spark, read_source(spark, folder, LANDED_CSV), read_source(spark, folder, PAYMENTS),
+        read_source(spark, folder, ZONES), target or new_workspace(spark, "landed_fact"))
+
+
+def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup month that the month-by-month load misses because they landed too late."""
+    root = new_workspace(spark, "landed_fact")
+    fact = load_landed_months_to_fact(spark, folder, root)
+    every_trip = landed_fact.all_trips(spark, root, read_source(spark, folder, PAYMENTS),
+                                       read_source(spark, folder, ZONES))
+    return landed_fact.late_arrivals(every_trip, fact)
+
+
 # --- device telemetry ------------------------------------------------------------
 
 def _activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,7 +568,14 @@ def reaggregate_device_day_totals(spark: SparkSession, folder: str) -> DataFrame
 
 def accumulate_device_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stored totals after merging every weekly batch's distinct-day counts in order."""
-    return devices.accumulate_totals(_totals(spark, folder), _activity(spark, folder))
+    return devices.replay_batches(_totals(spark, folder), _activity(spark, folder),
+                                  new_workspace(spark, "device_totals"))
+
+
+def snapshot_device_day_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every total each device and model ever had, with the weeks it was valid; stored as a table."""
+    return publish_table(devices.totals_history(_totals(spark, folder), _activity(spark, folder)),
+                         f"{new_workspace(spark, 'device_totals_history')}/history")
 
 
 def audit_and_swap_device_totals(spark: SparkSession, folder: str) -> DataFrame:

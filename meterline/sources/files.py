@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, TimestampType
 
+from meterline.operators.incremental import publish_version, read_published
 from meterline.sources.landed import written_partitions
 
 
@@ -111,6 +112,25 @@ def ingest_missing_months(spark: SparkSession, month_files: Mapping[str, Sequenc
     return todo
 
 
+def load_seed(spark: SparkSession, path: str, schema: str, root: str) -> DataFrame:
+    """Load a static lookup's CSV file, with a header, into the typed table at ``root``.
+
+    Quotes are doubled inside quoted fields, which may hold commas and line
+    breaks. Text stays exactly as written, blanks included; an empty field is
+    NULL, quoted or not. A value that does not fit its type, or a header that
+    does not name the columns of ``schema``, fails the load. The rows become
+    the next version of the table, which readers of
+    :func:`~meterline.operators.incremental.read_published` see at once.
+    """
+    rows = (spark.read.schema(schema)
+                 .options(header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                 .csv(path))
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in rows.dtypes if kind == "string"}
+    publish_version(spark, rows.withColumns(texts), root)
+    return read_published(spark, root)
+
+
 def load_raw_table(spark: SparkSession, df: DataFrame, database: str, name: str,
                    location: str, database_location: str | None = None) -> DataFrame:
     """Create the namespace if absent, then create or replace a table over ``location``."""

@@ -190,15 +190,11 @@ def convert_lines(lines: DataFrame) -> DataFrame:
 
 
 def written_partitions(spark: SparkSession, path: str, partition_col: str) -> set[str]:
-    """Partition values already committed under a table folder (from its file listing)."""
+    """Partition values already committed under a table folder; no data column is read."""
     if not table_exists(spark, path):
         return set()
-    marker = f"/{partition_col}="
-    found = set()
-    for f in spark.read.parquet(path).inputFiles():
-        if marker in f:
-            found.add(f.split(marker, 1)[1].split("/", 1)[0])
-    return found
+    values = spark.read.parquet(path).select(partition_col).distinct().dropna().collect()
+    return {str(row[0]) for row in values}
 
 
 def ingest_landed(spark: SparkSession, lines: DataFrame, target_root: str,

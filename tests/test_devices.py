@@ -2,8 +2,10 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.plans import devices
+from meterline.session import new_workspace
 from tests.oracle import data_dir, rows_match
 
 
@@ -39,8 +41,29 @@ def test_accumulate_equals_batch_by_batch_replay(spark, tables):
     expected = _brute_force_accumulate(_none(activity.toPandas()), _none(totals.toPandas()))
     got = [tuple(r) for r in devices.accumulate_totals(totals, activity).collect()]
     assert rows_match(got, expected) is None
-    replayed = [tuple(r) for r in devices.replay_batches(totals, activity).collect()]
+    root = new_workspace(spark, "tests")
+    replayed = [tuple(r) for r in devices.replay_batches(totals, activity, root).collect()]
     assert rows_match(replayed, expected) is None
+    weeks = [r[0] for r in activity.select("load_week").distinct().orderBy("load_week").collect()]
+    half = weeks[len(weeks) // 2]  # the table after each batch stays readable
+    expected = _brute_force_accumulate(_none(activity.filter(activity.load_week <= half).toPandas()),
+                                       _none(totals.toPandas()))
+    after_half = [tuple(r) for r in spark.read.parquet(f"{root}/after/{half}").collect()]
+    assert rows_match(after_half, expected) is None
+
+
+def test_history_holds_every_total(spark, tables):
+    activity, totals = tables
+    history = devices.totals_history(totals, activity).toPandas()
+    weeks = sorted(activity.select("load_week").distinct().toPandas()["load_week"])
+    for week in (None, weeks[0], weeks[len(weeks) // 2], weeks[-1]):
+        seen = _none(activity.filter(F.col("load_week") <= F.lit(week)).toPandas())
+        expected = [r for r in _brute_force_accumulate(seen, _none(totals.toPandas())) if None not in r]
+        valid = [(r.maid, r.device_model, r.total_days) for r in _none(history).itertuples()
+                 if (r.valid_from is None or (week and r.valid_from <= week))
+                 and (r.valid_to is None or not week or r.valid_to > week)
+                 and (week or r.valid_from is None)]
+        assert rows_match(valid, expected) is None
 
 
 def test_reaggregate_law(spark, tables):
@@ -70,7 +93,6 @@ def test_approx_devices_within_bounds(spark, tables):
 
 def test_audit_rejects_null_pairs(spark, tables):
     activity, totals = tables
-    from meterline.session import new_workspace
     root = f"{new_workspace(spark, 'tests')}/totals"
     published = devices.audit_and_swap_totals(
         spark, totals, devices.reaggregate_totals(totals, activity), root)

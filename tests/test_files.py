@@ -1,12 +1,14 @@
 """File sources and sinks: CSV scans, conversion, month-by-month ingest and
 drift-tolerant multi-file reads, on small files the tests write."""
 
+import csv
 import gzip
 import os
 import tempfile
 
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
+from meterline.session import new_workspace
 from meterline.sources import files
 
 
@@ -69,3 +71,14 @@ def test_csv_to_parquet_and_publish(spark):
                                  os.path.join(tempfile.mkdtemp(prefix="tbl-"), "jan"),
                                  database_location=tempfile.mkdtemp(prefix="db-"))
     assert table.count() == 2
+
+
+def test_seed_text_comes_back_exactly(spark):
+    texts = [" both ends ", "a, b", 'said "so"', "two\nlines", "two\r\nlines", "back\\", "unknown", "#1", "\u00e9", "e\u0301"]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "seed.csv")
+    with open(path, "w", newline="", encoding="utf-8") as out:
+        csv.writer(out, lineterminator="\n").writerows([["code", "label"], *enumerate(texts), [99, ""], ["", "x"]])
+    root = f"{new_workspace(spark, 'tests')}/seed"
+    for _ in range(2):  # loading again replaces the rows
+        rows = {r.code: r.label for r in files.load_seed(spark, path, "code bigint, label string", root).collect()}
+        assert rows == {**dict(enumerate(texts)), 99: None, None: "x"}

@@ -96,7 +96,7 @@ def test_new_columns_join_the_table(spark):
 def test_failed_audit_leaves_published_version(spark):
     root = _path(spark, "versions")
     current = spark.createDataFrame([("x", "m", 3)], "maid string, device_model string, total_days long")
-    inc.publish_initial(spark, current, root)
+    inc.publish_version(spark, current, root)
     bad = spark.createDataFrame([(None, "m", 3)], "maid string, device_model string, total_days long")
     result = inc.audit_and_publish(
         spark, bad, root, lambda df: df.agg(F.count_if(F.col("maid").isNull()).alias("null_maid")))
