@@ -62,6 +62,11 @@ def _vendors(spark: SparkSession, sources: TripSources) -> DataFrame:
     return publish_table(models.vendor_dimension_from_raw(sources), f"{new_workspace(spark, 'vendors')}/dim_vendors")
 
 
+def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact, written first, for jobs that read it several times."""
+    return publish_table(_fact(spark, folder), f"{new_workspace(spark, 'fact')}/fct_trips")
+
+
 def _month_of_pickup():
     return month_start("pickup_datetime")
 
@@ -302,6 +307,7 @@ def refund_rate_by_vendor_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_zone_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trips, revenue and mean distance at the pickup location with the most trips."""
+    checkpoint_root(spark)
     return reports.busiest_zone_daily(_fact(spark, folder))
 
 
@@ -390,7 +396,10 @@ def trip_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row and distinct-row counts at each stage from the raw feeds to the fact."""
-    return quality.stage_reconciliation(_sources(spark, folder))
+    root = new_workspace(spark, "staged")
+    return quality.stage_reconciliation(
+        _sources(spark, folder), publish_table(stage_green_trips(spark, folder), f"{root}/green"),
+        publish_table(stage_yellow_trips(spark, folder), f"{root}/yellow"))
 
 
 def lookup_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,7 +416,8 @@ def dropped_rows_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared data test with its failure count and pass or error status."""
-    return quality.quality_report(_sources(spark, folder))
+    sources = _sources(spark, folder)
+    return quality.quality_report(sources.yellow, _stored_fact(spark, folder), _vendors(spark, sources))
 
 
 FRESHNESS_AS_OF = "2026-04-01 00:00:00"
@@ -619,22 +629,22 @@ def zone_connected_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_amount_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted total charge for trips from 2026 on, learned from earlier trips."""
-    return analytics.total_amount_model(_fact(spark, folder))
+    return analytics.total_amount_model(_stored_fact(spark, folder))
 
 
 def trip_duration_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted duration in minutes for trips from 2026 on, learned from earlier trips."""
-    return analytics.trip_duration_model(_fact(spark, folder))
+    return analytics.trip_duration_model(_stored_fact(spark, folder))
 
 
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup locations clustered by the shape of their weekly hourly demand."""
-    return analytics.zone_demand_clusters(_fact(spark, folder))
+    return analytics.zone_demand_clusters(_stored_fact(spark, folder))
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's hourly pickups per location from the last four complete weeks."""
-    return analytics.zone_demand_forecast(_fact(spark, folder))
+    return analytics.zone_demand_forecast(_stored_fact(spark, folder))
 
 
 # --- streaming -------------------------------------------------------------------

@@ -23,14 +23,14 @@ from meterline.plans.models import (
     TRIP_KEY,
     WINDOW_END,
     WINDOW_START,
-    build_fact,
     daily_fares,
     enriched_trips,
+    location_dimension,
     monthly_day_type_fares,
     staged_green,
     staged_yellow,
+    trip_facts,
     unioned_trips,
-    vendor_dimension_from_raw,
 )
 from meterline.sources.feeds import TripSources
 
@@ -238,14 +238,13 @@ def helix_audit(daily: DataFrame) -> DataFrame:
     return monthly_day_type_fares(daily.filter(F.col("vendor_name") == "Helix"), true_ratio=True)
 
 
-def quality_report(sources: TripSources) -> DataFrame:
+def quality_report(yellow: DataFrame, fact: DataFrame, vendors: DataFrame) -> DataFrame:
     """Every declared data test with its failure count and status.
 
     All tests are evaluated in one job: each contributes a one-row count and
-    the rows are unioned, so a failing test never stops the others.
+    the rows are unioned, so a failing test never stops the others. Several
+    tests read ``fact`` and ``vendors``, so pass stored tables.
     """
-    fact = build_fact(sources)
-    vendors = vendor_dimension_from_raw(sources)
 
     def count_of(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -262,7 +261,7 @@ def quality_report(sources: TripSources) -> DataFrame:
                       .select(names[F.col("_alias")].alias("test_name"), "failures"))
 
     parts = [
-        count_of("yellow_tripdata.VendorID.not_null", raw_vendor_not_null(sources.yellow)),
+        count_of("yellow_tripdata.VendorID.not_null", raw_vendor_not_null(yellow)),
         null_counts(vendors, {"dim_vendors.vendor_id.not_null": "vendor_id",
                               "dim_vendors.vendor_name.not_null": "vendor_name"}),
         count_of("dim_vendors.vendor_id.unique", check_unique(vendors, "vendor_id")),
@@ -378,16 +377,19 @@ def location_coverage_gaps(sources: TripSources) -> DataFrame:
                   .select("taxi_type", "role", "location_id", "trips"))
 
 
-def stage_reconciliation(sources: TripSources) -> DataFrame:
-    """Row and distinct-row counts from the raw feeds to the fact."""
-    green, yellow = staged_green(sources.green), staged_yellow(sources.yellow)
+def stage_reconciliation(sources: TripSources, green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Row and distinct-row counts from the raw feeds to the fact.
+
+    ``green`` and ``yellow`` are the staged feeds; each later stage reads them
+    again, so pass stored tables.
+    """
     unioned = unioned_trips(green, yellow)
     enriched = enriched_trips(unioned, sources.payments)
     return reconcile_counts([
         ("raw_green", sources.green), ("raw_yellow", sources.yellow),
         ("stg_green", green), ("stg_yellow", yellow),
         ("int_trips_unioned", unioned), ("int_trips", enriched),
-        ("fct_trips", build_fact(sources)),
+        ("fct_trips", trip_facts(enriched, location_dimension(sources.zones))),
     ])
 
 

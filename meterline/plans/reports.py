@@ -32,8 +32,8 @@ def refund_share_by_vendor_month(fact: DataFrame) -> DataFrame:
 def busiest_zone_daily(fact: DataFrame) -> DataFrame:
     """Daily trips, revenue and mean distance at the busiest pickup location.
 
-    The fact is aggregated once by location, day and feed; the busiest
-    location (most trips, ties to the smaller id) is then picked from that
+    The fact is aggregated once by location, day and feed, and that result
+    checkpointed; the busiest location (most trips, ties to the smaller id) is then picked from that
     small result and its rows kept, so the heavily used location is never
     handled apart from the others.
     """
@@ -43,7 +43,8 @@ def busiest_zone_daily(fact: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("trips"),
                   exact_sum("total_amount").alias("revenue"),
                   F.sum("trip_distance").alias("_distance_sum"),
-                  F.count("trip_distance").alias("_distance_n")))
+                  F.count("trip_distance").alias("_distance_n"))
+             .checkpoint())
     busiest = (daily.groupBy("pickup_location_id").agg(F.sum("trips").alias("_total"))
                     .orderBy(F.col("_total").desc(), F.col("pickup_location_id").asc_nulls_last())
                     .limit(1).select("pickup_location_id"))

@@ -95,7 +95,8 @@ def test_checks(golden):
     assert quality.check_unique(fact, "trip_id").count() == 0
     assert quality.check_relationship(fact, vendors, "vendor_id").count() == 0
     assert quality.helix_audit(models.daily_fares(fact, vendors)).count() == 0
-    report = {r.test_name: (r.failures, r.status) for r in quality.quality_report(golden).collect()}
+    report = {r.test_name: (r.failures, r.status) for r in quality.quality_report(
+        golden.yellow, models.build_fact(golden), models.vendor_dimension_from_raw(golden)).collect()}
     assert report["yellow_tripdata.VendorID.not_null"] == (1, "error")
     assert report["dim_vendors.vendor_name.not_null"] == (1, "error")
     assert report["fct_trips.vendor_id.accepted_values"] == (1, "error")
