@@ -241,6 +241,7 @@ def merge_into_versioned(spark: SparkSession, updates: DataFrame, root: str,
     if current is not None and current[0] >= version:
         return False
     path = f"{root}/v={version}"
+    updates = updates.persist()  # read twice below; a stream's state must not be computed twice
     if current is None:
         merged = updates
     else:
@@ -251,5 +252,6 @@ def merge_into_versioned(spark: SparkSession, updates: DataFrame, root: str,
             cond = term if cond is None else cond & term
         merged = stored.join(updates, cond, "left_anti").unionByName(updates)
     merged.write.mode("overwrite").parquet(path)
+    updates.unpersist()
     _record(spark, root, version, path)
     return True

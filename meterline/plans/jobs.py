@@ -648,20 +648,23 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- streaming -------------------------------------------------------------------
+#
+# A lasting ``target`` folder holds a stream's table and checkpoint, so that a
+# later run goes on where the last one stopped.
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet_stream(spark, table_path(folder, name))
 
 
-def stream_raw_trips_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_trips_to_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream both raw feeds into the fact; returns the stored fact."""
-    root = new_workspace(spark, "stream_fact")
+    root = target or new_workspace(spark, "stream_fact")
     return stream_raw_trips_to_fact_at(spark, folder, f"{root}/fct_trips", f"{root}/_checkpoint")
 
 
-def stream_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_zone_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the fact rows produced from the raw feeds into the revenue report."""
-    root = new_workspace(spark, "stream_zone_revenue")
+    root = target or new_workspace(spark, "stream_zone_revenue")
     stream_raw_trips_to_fact_at(spark, folder, f"{root}/fct_trips", f"{root}/_fact_checkpoint")
     fact_rows = read_parquet_stream(spark, f"{root}/fct_trips")
     return stream_trips.run_zone_revenue_stream(spark, fact_rows, f"{root}/report",
@@ -677,16 +680,16 @@ def stream_raw_trips_to_fact_at(spark: SparkSession, folder: str, fact_path: str
         s.payments, fact_path, checkpoint)
 
 
-def stream_device_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_device_day_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream telemetry into distinct active-day counts; returns the maintained table."""
-    root = new_workspace(spark, "stream_device_days")
+    root = target or new_workspace(spark, "stream_device_days")
     return stream_devices.run_day_counts_stream(
         spark, _stream(spark, folder, DEVICE_ACTIVITY), f"{root}/counts", f"{root}/_checkpoint")
 
 
-def stream_landed_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landed_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream landed lines into the raw feed tables, each file once; returns the converted rows."""
-    root = new_workspace(spark, "stream_landed")
+    root = target or new_workspace(spark, "stream_landed")
     return stream_landed.run_landed_stream(
         spark, _stream(spark, folder, LANDED_CSV), f"{root}/raw", f"{root}/_checkpoint")
 

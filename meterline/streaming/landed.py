@@ -26,17 +26,16 @@ def convert_batch(spark: SparkSession, lines: DataFrame, target_root: str, batch
     if table_exists(spark, registry):
         earlier = spark.read.parquet(registry).filter(F.col("batch_id") != batch_id)
         names = names.join(earlier.select("file_name"), "file_name", "left_anti")
-    fresh = [r[0] for r in names.collect()]
-    if not fresh:
-        return
-    rows = convert_lines(lines.filter(F.col("file_name").isin(fresh)))
+    names = names.persist()
+    rows = convert_lines(lines.join(names, "file_name", "left_semi"))
     for feed in sorted({r[0] for r in rows.select("taxi_type").distinct().collect()}):
         (rows.filter(F.col("taxi_type") == feed)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("source_month", "file_name")
              .parquet(f"{target_root}/{feed}_tripdata"))
-    (spark.createDataFrame([(f, batch_id) for f in fresh], "file_name string, batch_id long")
+    (names.withColumn("batch_id", F.lit(batch_id).cast("long"))
           .coalesce(1).write.mode("append").parquet(registry))
+    names.unpersist()
 
 
 def run_landed_stream(spark: SparkSession, lines: DataFrame, target_root: str,

@@ -7,8 +7,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.plans import devices, models
-from meterline.session import checkpoint_root
+from meterline.plans import devices, jobs, models
+from meterline.session import checkpoint_root, new_workspace
 from meterline.sources.feeds import TripSources
 from meterline.streaming import devices as sdev
 from meterline.streaming import landed as slanded
@@ -114,3 +114,19 @@ def test_hourly_counts_drop_rows_later_than_the_allowance(spark, root):
     got = {(r.pickup_hour, r.pickups) for r in out.collect()}
     assert got == {(dt.datetime(2025, 3, 1, 9), 2)}
     assert spark.read.parquet(f"{root}/hourly_rejected").count() == 1
+
+
+def test_streams_go_on_in_a_lasting_target(spark):
+    """Only lines that landed since the last run are converted by the next."""
+    source, target = new_workspace(spark, "tests"), new_workspace(spark, "tests")
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/landed_csv_lines.parquet")
+    early = F.col("file_name").contains("_2019-")
+    lines.filter(early).write.parquet(f"{source}/landed_csv_lines.parquet")
+    n_early = lines.filter(early & (F.col("line_no") > 1)).count()
+    assert jobs.stream_landed_csv_ingest(spark, source, target).count() == n_early
+    lines.filter(~early).write.mode("append").parquet(f"{source}/landed_csv_lines.parquet")
+    for _ in range(2):
+        done = jobs.stream_landed_csv_ingest(spark, source, target)
+        assert done.count() == lines.filter("line_no > 1").count()
+    registry = spark.read.parquet(f"{target}/raw/_converted_files")
+    assert registry.filter(early).select("batch_id").distinct().collect() == [(0,)]
