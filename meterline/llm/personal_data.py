@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.membership import MembershipFilter
@@ -28,11 +28,15 @@ KINDS = ("email", "ip", "card", "phone", "term")
 NEIGHBOURS = 5
 
 #: Different surroundings in which a term must occur next to an entity; copies of a passage count once.
-LEAST_CONTEXTS = 5
+LEAST_CONTEXTS = 2
 
 #: A term is masked if the entity, once the term is seen, carries at most so many bits of surprise.
 MOST_BITS = 1.0
 
+#: Bits of surprise that a masked term's entity may carry at the far end of a one-sided confidence
+#: interval, and the normal quantile of that interval (90 %). Few surroundings make it wide.
+MOST_BITS_SURE, QUANTILE = 2.0, 1.2816
+
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
@@ -87,18 +91,28 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
 
     For term t and entity e, P(e | t) is the share of t's occurrences in all
     documents that lie next to e or in it. The surprise left in e is -log2 P(e | t).
+    The share's Wilson bound, with each different surroundings as one trial,
+    tells a name written twice beside its owner's address from a chance meeting.
     """
     texts = docs.select("text").filter(F.col("text").isNotNull())
     around = texts.mapInArrow(_surroundings, "term long, entity long, context long")
     together = (around.groupBy("term", "entity", "context").agg(F.count(F.lit(1)).alias("n"))
                       .groupBy("term", "entity").agg(F.sum("n").alias("n"), F.count("context").alias("contexts"))
                       .filter(F.col("contexts") >= LEAST_CONTEXTS)
-                      .groupBy("term").agg(F.max("n").alias("beside")).checkpoint())
+                      .groupBy("term", "contexts").agg(F.max("n").alias("beside")).checkpoint())
     candidates = MembershipFilter.of(together.select("term"))
     everywhere = (texts.mapInArrow(lambda batches: _occurrences(batches, candidates), "term long, n long")
                        .groupBy("term").agg(F.sum("n").alias("n")))
+    share = F.least(F.col("beside") / F.col("n"), F.lit(1.0))
     return (together.join(everywhere, "term")
-                    .filter(-F.log2(F.col("beside") / F.col("n")) <= MOST_BITS).select("term").checkpoint())
+                    .filter((-F.log2(share) <= MOST_BITS) & (-F.log2(_least_share(share, F.col("contexts"))) <= MOST_BITS_SURE))
+                    .select("term").distinct().checkpoint())
+
+
+def _least_share(share: Column, trials: Column) -> Column:
+    """The lower Wilson bound of a share seen in so many trials."""
+    extra = QUANTILE**2 / trials
+    return (share + extra / 2 - F.sqrt(extra * (share * (1 - share) + extra / 4))) / (1 + extra)
 
 
 def find_entities(text: str) -> list[Span]:

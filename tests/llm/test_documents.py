@@ -121,6 +121,17 @@ def test_terms_that_disclose_an_entity_are_masked(spark):
     assert masked[8] == "then [TERM] left" and "[EMAIL]" in masked[0] and masked[9] is None
 
 
+def test_a_name_beside_its_address_in_two_documents_is_masked(spark):
+    # The addresses and names are made up for the test.
+    once = f"{' '.join(passage(70, 9))} Wimblor desk@example.org {' '.join(passage(71, 9))}"
+    texts = [*(f"{' '.join(passage(i, 9))} Quillfex reach@example.com {' '.join(passage(i + 50, 9))}" for i in range(2)),
+             "then Quillfex left", once, once, "then Wimblor left"]
+    masked = {r.doc_id: r.text for r in personal_data.masked_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert masked[2] == "then [TERM] left" and "Quillfex" not in masked[0] + masked[1]
+    assert masked[5] == "then Wimblor left"  # copies of one passage show nothing
+
+
 def test_mix_meets_its_targets(docs, rows):
     taken, target = collections.Counter(), {}
     got = mix_sources(docs).collect()
