@@ -9,9 +9,11 @@ file then stitch together the documents that lie across block boundaries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,17 +23,51 @@ TOKEN = np.dtype("<u2")
 #: Tokens of a block.
 BLOCK_TOKENS = 1 << 20
 
+#: Blocks that a task reads at most, once there are enough for all cores.
+TASK_BLOCKS = 64
+
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The blocks of the token files below a path: ``file``, ``block`` (from 0) and ``tokens``.
 
-    Each file is read by one task, so a corpus is to be kept in files of up to 2 GB.
+    Files of any size are read in byte ranges, each by a task of its own. That
+    needs a store which Arrow can open, such as a shared folder or HDFS; from
+    other stores Spark reads every file whole, up to 2 GB.
     """
     size = BLOCK_TOKENS * TOKEN.itemsize
     files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    last = ((F.col("length") - 1) / size).cast("int")
-    return (files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0), last)).alias("block"))
-                 .select("file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("tokens")))
+    last = F.floor((F.col("length") - 1) / size).cast("int")
+    blocks = F.explode(F.sequence(F.lit(0), last)).alias("block")
+    example = files.select("path").first()
+    if example and not _opens(example["path"]):
+        return (files.select(F.col("path").alias("file"), "content", blocks)
+                     .select("file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("tokens")))
+    listed = files.select(F.col("path").alias("file"), blocks)
+    count = files.agg(F.coalesce(F.sum(last + 1), F.lit(0))).first()[0]
+    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, -(-count // TASK_BLOCKS))))
+    return listed.repartition(tasks).mapInArrow(_read_blocks, "file string, block int, tokens binary")
+
+
+def _store(file: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(file, safe=":/@"))
+
+
+def _opens(file: str) -> bool:
+    try:
+        store, path = _store(file)
+        return store.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = BLOCK_TOKENS * TOKEN.itemsize
+    for batch in batches:
+        for i, (file, block) in enumerate(zip(*(x.to_pylist() for x in batch.columns))):
+            store, path = _store(file)
+            with store.open_input_file(path) as source:
+                tokens = source.read_at(size, block * size)
+            yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([tokens])], ["file", "block", "tokens"])
 
 
 def document_token_counts(blocks: DataFrame, end: int) -> DataFrame:

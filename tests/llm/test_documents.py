@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterline.llm import personal_data, repeated_passages, token_counts
@@ -228,6 +229,16 @@ def test_token_files_are_read_in_blocks(spark, tmp_path):
         token_counts.read_token_files(spark, str(tmp_path)), 1000).count() == 2
 
 
+def test_a_token_file_above_2_gb_is_read_by_several_tasks(spark, tmp_path):
+    with open(tmp_path / "large 100%.bin", "wb") as file:  # takes no disk but for its last tokens
+        file.seek(2**31)
+        file.write(np.array([1, 9, 1, 1], "<u2").tobytes())
+    blocks = token_counts.read_token_files(spark, str(tmp_path))
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 1
+    got = token_counts.document_token_counts(blocks, 9).orderBy("document").collect()
+    assert [(r.n_tokens, r.closed) for r in got] == [(2**30 + 1, True), (2, False)]
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
