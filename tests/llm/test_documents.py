@@ -207,6 +207,15 @@ def test_repeated_passages(spark, docs):
     assert (shared.start, shared.end, shared.same_words) == (0, 60, 60)
 
 
+def test_a_passage_whose_parts_occur_elsewhere_is_found(spark):
+    shared = passage(80, 50)
+    parts = [" ".join(shared[i : i + 36] + passage(81 + i, 60)) for i in (14, 10, 7, 3, 0)]
+    whole = [" ".join(passage(i, 30) + shared + passage(i + 1, 30)) for i in (110, 120)]
+    texts = enumerate([" ".join(parts), *whole, " ".join(parts[1:] + parts[:1])])
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(texts), "doc_id long, text string")).collect()
+    assert (2, 30, 80, 1, 30, 80, 50) in {tuple(r) for r in found}
+
+
 def test_common_words_and_chains():
     assert repeated_passages.common_words([1, 2, 3, 4], [2, 9, 4]) == 2
     assert repeated_passages.best_chains([(0, 5), (9, 14), (20, 2)])[0] == [(0, 5), (9, 14)]
