@@ -1,12 +1,16 @@
-"""Score documents with a hashed maximum-entropy language model.
+"""Score documents with a maximum-entropy language model over counted word pairs.
 
-Words are factored into classes by their last two bytes, so that a softmax
-over few classes stands for one over the whole vocabulary: P(word | history) =
+A distributed table counts every pair of neighbouring words, however many there
+are. After a word seen n times, P(word | history) is (pairs + PRIOR * p) /
+(n + PRIOR), where p comes from a class model that covers pairs never seen.
+
+In the class model words are factored into classes by their last two bytes, so that a softmax
+over few classes stands for one over the whole vocabulary: p =
 P(class | history) * P(word | class). The class weights belong to hashed
 features of the history: the last word, the last two, the word before the last
 alone (a skip), and the classes of the last three. Every task runs gradient
 steps over its part of the training documents, and the weights are averaged.
-Word counts come from all training documents.
+Word and pair counts come from all training documents.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.words import LOWER, Words, distinct, text_blocks
+from meterline.llm.words import LOWER, Words, distinct, mix, text_blocks
+from meterline.session import new_workspace
 
 #: Classes, of which the last is the end of a text and the one before it holds all rarer endings.
 CLASSES = 32
@@ -32,6 +37,9 @@ FREQUENT_POWER = 19
 #: Tokens of a gradient step, and its size.
 STEP_TOKENS, RATE = 8192, 0.3
 
+#: Weight of the class model against the pairs counted after a word, in pairs.
+PRIOR = 20.0
+
 #: Slots whose weights travel in one row while they are averaged.
 _CHUNK = 256
 
@@ -61,21 +69,31 @@ def text_scores(docs: DataFrame) -> DataFrame:
                       .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")).checkpoint())
     model = _Vocabulary.of(counts, training.count())
     model.weights = _train(training, model)
-    scanned = (docs.mapInArrow(model.scan, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
-                                           "score double, rare array<struct<word:long,known:float,unknown:float>>")
-                   .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    seen = F.col("n").isNotNull()
-    rare = (scanned.select("row", F.explode("rare").alias("x")).select("row", "x.*")
-                   .join(counts.select("word", "n"), "word", "left").groupBy("row")
-                   .agg(F.count("n").alias("more_known"),
-                        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - model.log_total).alias("more_base"),
-                        F.sum(F.when(seen, F.col("known") + F.log10("n")).otherwise(F.col("unknown"))).alias("more")))
+    pairs = (training.mapInArrow(model.pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("together")))
+    path = new_workspace(docs.sparkSession, "language_model")
+    (docs.mapInArrow(model.scan, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, less double, "
+                                 "pair array<long>, prior array<float>, rare array<struct<pair:long,word:long,"
+                                 "before:long,n_before:long,is_rare:boolean,known:float,unknown:float>>")
+         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+    scanned = docs.sparkSession.read.parquet(path)
     none = F.lit(0)
-    return scanned.join(rare, "row", "left").select(
+    n_before = F.coalesce("n_before", "n_first", none)
+    rare = (scanned.select("row", F.explode("rare").alias("x")).select("row", "x.*")
+                   .join(counts.select("word", "n"), "word", "left")
+                   .join(counts.select(F.col("word").alias("before"), F.col("n").alias("n_first")), "before", "left")
+                   .select("row", "pair", F.pow(F.lit(10.0), F.coalesce(F.col("known") + F.log10("n"), "unknown")).alias("prior"),
+                           F.log10(n_before + PRIOR).alias("less"), F.when(F.col("is_rare"), F.coalesce("n", none)).alias("n")))
+    sure = (scanned.select("row", F.explode(F.arrays_zip("pair", "prior")).alias("x"))
+                   .select("row", "x.pair", F.col("x.prior").cast("double").alias("prior"), F.lit(0.0).alias("less"),
+                           F.lit(None).cast("long").alias("n")))
+    scores = (sure.union(rare).join(pairs, "pair", "left").groupBy("row")
+                  .agg(F.count_if(F.col("n") > 0).alias("more_known"),
+                       F.sum(F.log10(F.col("n") + 1) - model.log_total).alias("more_base"),
+                       F.sum(F.log10(F.coalesce("together", none) + PRIOR * F.col("prior")) - F.col("less")).alias("more")))
+    return scanned.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base", "less").join(scores, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", none)).alias("base_score"),
-        (F.col("score") + F.coalesce("more", none)).alias("score"))
+        (F.col("base") + F.coalesce("more_base", none)).alias("base_score"), (F.col("more") - F.col("less")).alias("score"))
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -85,6 +103,17 @@ def _endings(words: Words) -> np.ndarray:
     return last + 256 * np.where(words.end - words.start > 1, before, 0)
 
 
+def _before(values: np.ndarray, text: np.ndarray, start: np.uint64 | int | bool) -> np.ndarray:
+    """The value of the token before each one, and ``start`` for the first of a text."""
+    moved = np.roll(values, 1)
+    moved[np.append(True, text[1:] != text[:-1])[: len(text)]] = start
+    return moved
+
+
+def _pairs(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return mix(before * _FACTORS[0] + token * _FACTORS[1])
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
         words = Words(batch.column("text"))
@@ -164,8 +193,17 @@ class _Vocabulary:
         score /= score.sum(axis=1, keepdims=True)
         return score
 
+    def pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count the pairs of neighbouring tokens, text starts and ends included."""
+        for batch in text_blocks(batches):
+            text, token, _, _ = self.tokens_of(Words(batch.column("text")))
+            pairs = np.sort(_pairs(_before(token, text, _START), token))
+            head = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[head].view(np.int64)), pa.array(np.diff(np.append(head, len(pairs))))], ["pair", "n"])
+
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score ends and frequent words; list the others with what the join with their counts will need."""
+        """List each token's pair with its class model's probability, or what the joins with word counts need for it."""
         for batch in text_blocks(batches):
             text, token, kind, slots = self.tokens_of(Words(batch.column("text")))
             own, unknown = np.zeros(len(text)), np.zeros(len(text))
@@ -180,22 +218,31 @@ class _Vocabulary:
             end = kind == CLASSES - 1
             count = np.where(end, self.texts, np.where(self.words[slot] == token.view(np.int64), self.counts[slot], 0))
             sure = end | (count > 0)
-            score = np.where(count > 0, known + np.log10(np.maximum(count, 1)), unknown)
+            prior = np.where(count > 0, known + np.log10(np.maximum(count, 1)), unknown)
+            before, pair = _before(token, text, _START), _pairs(_before(token, text, _START), token).view(np.int64)
+            n_before, sure_before = _before(count, text, self.texts), _before(sure, text, True)
+            rows = np.arange(batch.num_rows + 1)
 
-            def total(values: np.ndarray, rows: int = batch.num_rows, text: np.ndarray = text,
-                      sure: np.ndarray = sure) -> pa.Array:
-                return pa.array(np.bincount(text[sure], values[sure], rows))
+            def total(values: np.ndarray, chosen: np.ndarray, text: np.ndarray = text, size: int = batch.num_rows) -> pa.Array:
+                return pa.array(np.bincount(text[chosen], values[chosen], size))
 
-            rest = np.flatnonzero(~sure)
+            both = sure & sure_before
+            whole, rest = np.flatnonzero(both), np.flatnonzero(~both)
+            # The pair stands in for a word whose count is known: it finds no word, and no task gets all of a frequent one.
             rare = pa.StructArray.from_arrays(
-                [pa.array(token[rest].view(np.int64)), pa.array(known[rest].astype(np.float32)),
-                 pa.array(unknown[rest].astype(np.float32))], ["word", "known", "unknown"])
-            bounds = np.searchsorted(text[rest], np.arange(batch.num_rows + 1)).astype(np.int32)
+                [pa.array(pair[rest]), pa.array(np.where(sure, pair, token.view(np.int64))[rest]),
+                 pa.array(np.where(sure_before, pair, before.view(np.int64))[rest]),
+                 pa.array(n_before[rest], mask=~sure_before[rest]), pa.array(~sure[rest]),
+                 pa.array(known[rest].astype(np.float32)), pa.array(np.where(sure, prior, unknown)[rest].astype(np.float32))],
+                ["pair", "word", "before", "n_before", "is_rare", "known", "unknown"])
+            bounds = np.searchsorted(text[whole], rows).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(text, minlength=batch.num_rows)),
-                 total(count > 0).cast(pa.int64()), total(np.log10(count + 1) - self.log_total), total(score),
-                 pa.ListArray.from_arrays(bounds, rare)],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                 total(count > 0, sure).cast(pa.int64()), total(np.log10(count + 1) - self.log_total, sure),
+                 total(np.log10(n_before + PRIOR), both), pa.ListArray.from_arrays(bounds, pa.array(pair[whole])),
+                 pa.ListArray.from_arrays(bounds, pa.array((10.0 ** prior[whole]).astype(np.float32))),
+                 pa.ListArray.from_arrays(np.searchsorted(text[rest], rows).astype(np.int32), rare)],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base", "less", "pair", "prior", "rare"])
 
     def fit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Gradient steps over one part of the texts; yields its weights times the uses of their slots."""

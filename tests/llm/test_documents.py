@@ -165,6 +165,15 @@ def test_language_model_counts_and_gain(spark, docs, rows):
     assert unseen.score.sum() > 0.9 * unseen.base_score.sum()
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    ids = range(200)
+    unseen = [i for i in ids if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    texts = {i: "red walking" if i % 2 else "blue talking" for i in ids} | dict(zip(unseen, ["red walking", "red talking"]))
+    scores = {r.doc_id: r.score for r in text_scores(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert scores[unseen[0]] > scores[unseen[1]] + 0.5
+
+
 @pytest.mark.parametrize("score, label, least", [(toxicity_scores, "toxic", 0.85), (quality_scores, "quality", 0.95)])
 def test_classifiers_on_held_out_documents(spark, score, label, least):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
