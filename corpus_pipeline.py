@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the words to take of each in ``taken``."""
+    """The mix, one row per pass over a document, with the words to take in it in ``taken``."""
     limit_batches(spark)
     return mixed_documents(docs)
 

@@ -46,14 +46,17 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, all their columns, with ``taken``: the words to take of each.
+    """The documents of the mix, all their columns, one row per pass over a document.
 
-    ``taken`` above a document's size means that it is read again from its
-    start. A column ``taken`` of the input is replaced.
+    ``taken`` has the words to take in that pass, from the start: all of them,
+    but for one document of a source, in which its budget ends. A column
+    ``taken`` of the input is replaced.
     """
     drawn = _drawn(docs)
-    mixed = _taken(drawn, _cuts(drawn.select("source", "_size", "_key", "_bin").checkpoint()))
-    return mixed.filter("taken > 0").select(*(c for c in docs.columns if c.lower() != "taken"), "taken")
+    mixed = _taken(drawn, _cuts(drawn.select("source", "_size", "_key", "_bin").checkpoint())).filter("taken > 0")
+    whole = F.floor(F.col("taken") / F.col("_size")).cast("int")
+    passes = F.filter(F.concat(F.array_repeat("_size", whole), F.array(F.col("taken") % F.col("_size"))), lambda n: n > 0)
+    return mixed.select(*(c for c in docs.columns if c.lower() != "taken"), F.explode(passes).alias("taken"))
 
 
 def _drawn(docs: DataFrame) -> DataFrame:

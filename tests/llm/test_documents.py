@@ -17,7 +17,7 @@ import corpus_pipeline
 from meterline.llm import personal_data, repeated_passages, token_counts
 from meterline.llm.contamination import benchmark_overlap
 from meterline.llm.language_model import text_scores
-from meterline.llm.mixing import mix_sources
+from meterline.llm.mixing import mix_sources, mixed_documents
 from meterline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from meterline.llm.nearest_vectors import nearest_vectors
 from meterline.llm.quality import quality_scores
@@ -146,6 +146,17 @@ def test_mix_meets_its_targets(docs, rows):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs).collect()))
 
 
+def test_the_mix_has_a_row_for_each_pass(docs):
+    wanted, got = collections.Counter(), collections.Counter()
+    for row in mix_sources(docs).collect():
+        wanted[row.doc_id] += row.taken
+    rows = mixed_documents(docs).collect()
+    for row in rows:
+        got[row.doc_id] += row.taken
+        assert 0 < row.taken <= len(row.text.split())
+    assert got == +wanted and len(rows) > len(got)
+
+
 def test_language_model_counts_and_gain(spark, docs, rows):
     def tokens(text):
         return [*(text or "").lower().split(), None]
@@ -271,4 +282,5 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
     mixed = corpus_pipeline.run(spark, folder)
-    assert mixed.columns[-1] == "taken" and 0 < mixed.count() <= 200
+    passes = mixed.groupBy("doc_id").count().toPandas()["count"]
+    assert mixed.columns[-1] == "taken" and 0 < len(passes) <= 200 and passes.max() <= 2
