@@ -10,6 +10,7 @@ from meterline.llm.mixing import mix_sources
 from meterline.llm.near_duplicates import near_duplicates as group_near_duplicates
 from meterline.llm.nearest_vectors import nearest_vectors
 from meterline.llm.personal_data import personal_data as find_personal_data
+from meterline.llm.phrases import phrases as mine_phrases
 from meterline.llm.quality import quality_scores
 from meterline.llm.repeated_passages import repeated_passages as find_repeated_passages
 from meterline.llm.toxicity import toxicity_scores
@@ -65,3 +66,8 @@ def language_model(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that documents share with earlier ones."""
     return find_repeated_passages(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, folder, "documents"))
