@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,9 +154,10 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
             for size in range(2, LONGEST + 1):
                 places = x.places(fits, size)
                 found, first = np.unique(x.hashed(places, size), return_index=True)
-                new = frequent.may_hold(found) & ~np.isin(found, seen)
+                at = np.searchsorted(seen, found)
+                new = frequent.may_hold(found) & (np.append(seen, np.uint64(0))[at] != found)
+                seen = np.insert(seen, at[new], found[new])  # in order, so a task names each phrase once
                 found, places = found[new], places[first[new]]
-                seen = np.union1d(seen, found)
                 last = places + size - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.view(np.int64)), x.languages.dictionary.take(pa.array(x.language[x.text_of[places]])),
@@ -181,51 +181,44 @@ def count_phrases(docs: DataFrame, wanted: DataFrame, trie_bytes: int = TRIE_BYT
 
     Returns ``lang``, ``phrase`` and ``n``; the empty phrase stands for all words of a language.
     """
+    wanted = wanted.union(wanted.select("lang", F.lit("").alias("phrase")).distinct())
     keyed = wanted.select(F.concat("lang", F.lit("\n"), "phrase").alias("key")).checkpoint()
     size = keyed.agg(F.sum(F.octet_length("key"))).first()[0] or 0
     tries = int(size // trie_bytes) + 1
     counted = None
     for part in range(tries):
-        keys = keyed.filter(F.pmod(F.xxhash64("key"), F.lit(tries)) == part).orderBy("key").toArrow()["key"]
-        found = docs.mapInArrow(_counter(keys.combine_chunks(), with_totals=part == 0), "lang string, phrase string, n long")
+        keys = keyed.filter(F.pmod(F.xxhash64("key"), F.lit(tries)) == part).orderBy("key").toArrow()["key"].combine_chunks()
+        numbered = docs.sparkSession.createDataFrame(pa.table({"key": keys, "number": pa.array(range(len(keys)), pa.int32())}))
+        found = (docs.mapInArrow(_counter(keys), "number int, n long").groupBy("number").agg(F.sum("n").alias("n"))
+                     .join(numbered, "number").select("key", "n"))
         counted = found if counted is None else counted.union(found)
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counted.select(F.expr("substring_index(key, '\\n', size(split(key, '\\n')) - 1)").alias("lang"),
+                          F.substring_index("key", "\n", -1).alias("phrase"), "n")
 
 
-def _counter(keys: pa.Array, with_totals: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count keys (a language, a line end and a phrase) in batches of texts, one row per key and task."""
+def _counter(keys: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count keys (a language, a line end and a phrase) in batches of texts: each one's number and count, once a task."""
     keys = keys.cast(pa.large_string())
     offsets = np.frombuffer(keys.buffers()[1], np.int64)[keys.offset : keys.offset + len(keys) + 1]
     data = np.frombuffer(keys.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     trie = DoubleArrayTrie(data, offsets[1:] - offsets[0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = np.zeros(len(keys), np.int64), {}
+        counts = np.zeros(trie.size + 1, np.int64)  # the last one is for languages that are no key here
         for batch in text_blocks(batches):
             x = _Pieces(batch)
-            languages = x.languages.dictionary.to_pylist()
-            begin = np.array([trie.walk(f"{lang}\n".encode()) for lang in languages], np.int32)
+            begin = np.array([trie.walk(f"{lang}\n".encode()) for lang in x.languages.dictionary.to_pylist()], np.int32)
             state = begin[x.language][x.text_of]
             spaced, starts = x.spaced()
             known = state >= 0
-            counts += trie.count(spaced, starts[known], state[known], _ENDS_WORD)
-            words = np.bincount(x.language, x.counts, len(languages)).astype(np.int64)
-            for lang, n in zip(languages, words.tolist()):
-                totals[lang] = totals.get(lang, 0) + n
-        some = np.flatnonzero(counts)
-        parts = pc.split_pattern(keys.take(pa.array(some)), "\n", max_splits=1, reverse=True)
-        yield _rows(pc.list_element(parts, 0), pc.list_element(parts, 1), counts[some])
-        if with_totals:
-            yield _rows(pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()), totals.values())
+            counts[:-1] += trie.count(spaced, starts[known], state[known], _ENDS_WORD)
+            np.add.at(counts, np.where(begin >= 0, trie.key[begin] - 1, -1)[x.language], x.counts)
+        some = np.flatnonzero(counts[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["number", "n"])
 
     return count
 
 
-def _rows(lang: pa.Array, phrase: pa.Array, n) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(n, pa.int64())],
-                                      ["lang", "phrase", "n"])
-
-
 def _scored(counts: DataFrame) -> DataFrame:
     """Phrases of two words and more with the score and parts' counts of their weakest cut."""
     words = F.split("phrase", " ")

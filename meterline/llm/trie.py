@@ -31,6 +31,7 @@ class DoubleArrayTrie:
             new = np.append(True, (parent[1:] != parent[:-1]) | (byte[1:] != byte[:-1]))
             state[going] = self._placed(parent[new], byte[new])[np.cumsum(new) - 1]
             depth += 1
+        self.size = len(ends)
         #: The number of the key that ends in a state, from 1; 0 for none.
         self.key = np.zeros(len(self.base), np.int32)
         self.key[state] = np.arange(1, len(ends) + 1)
@@ -91,4 +92,4 @@ class DoubleArrayTrie:
             state, at = state[exists], at[exists] + 1
             key = self.key[state]
             found.append(key[(key > 0) & ends_key[data[at]]] - 1)
-        return np.bincount(np.concatenate(found), minlength=self.key.max(initial=0))
+        return np.bincount(np.concatenate(found), minlength=self.size)
