@@ -31,6 +31,12 @@ TRIE_BYTES = 1 << 23
 #: Hashes that a task collects before it passes their counts on.
 HASHES_AT_ONCE = 1 << 20
 
+#: Occurrences of a phrase in which it is spelt out, at least and on average; what is missed by chance is made good.
+OCCURRENCES_SPELT = 4
+
+#: Tells hashes of phrases apart by how often their occurrences are halved.
+_HALVING = 0x51ED27
+
 #: Bytes that end a piece of text, which no phrase crosses, and bytes of words.
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -98,7 +104,7 @@ class _Pieces(Words):
 
 
 def _counted(docs: DataFrame, found: Callable[[_Pieces], list[np.ndarray]], least: int) -> DataFrame:
-    """Hashes that ``found`` returns for the texts at least ``least`` times in all."""
+    """Hashes that ``found`` returns for the texts at least ``least`` times in all, with their number ``n``."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for batch in text_blocks(batches):
@@ -115,7 +121,7 @@ def _counted(docs: DataFrame, found: Callable[[_Pieces], list[np.ndarray]], leas
             [pa.array(hashes[first].view(np.int64)), pa.array(np.diff(np.append(first, len(hashes))))], ["hash", "n"])
 
     return (docs.mapInArrow(add_up, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= least).select("hash"))
+                .filter(F.col("n") >= least))
 
 
 def _candidates(docs: DataFrame, least: int) -> DataFrame:
@@ -123,14 +129,15 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
 
     Hashes may collide and filters let a few others through, so some are rarer; none that is frequent is missing.
     """
-    words = MembershipFilter.of(_counted(docs, lambda x: [x.hashed(np.arange(len(x.start)), 1)], least).checkpoint())
+    words = MembershipFilter.of(
+        _counted(docs, lambda x: [x.hashed(np.arange(len(x.start)), 1)], least).select("hash").checkpoint())
 
     def frequent_words(x: _Pieces) -> np.ndarray:
         known = words.may_hold(x.hashed(np.arange(len(x.start)), 1))
         return known & np.append(known[1:], False)[: len(known)]
 
     pair_hashes = _counted(docs, lambda x: [x.hashed(x.places(frequent_words(x), 2), 2)], least).checkpoint()
-    pairs = MembershipFilter.of(pair_hashes)
+    pairs = MembershipFilter.of(pair_hashes.select("hash"))
 
     def frequent_pairs(x: _Pieces) -> np.ndarray:
         fits = np.zeros(len(x.start), bool)
@@ -143,30 +150,41 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
         return [x.hashed(x.places(fits, size), size) for size in range(3, LONGEST + 1)]
 
     hashes = pair_hashes.union(_counted(docs, longer, least)).checkpoint()
-    frequent = MembershipFilter.of(hashes)
+    # A frequent phrase is in nearly every task; that each should name it would take tasks times phrases
+    # rows. So its occurrences are thinned out, the more the more there are, and the few left out get a second pass.
+    thinned = F.greatest(F.floor(F.log2(F.col("n") / OCCURRENCES_SPELT)), F.lit(0)).cast("long")
+    spelt = _spelt(docs, frequent_pairs, hashes.select("hash", thinned.alias("halvings"))).checkpoint()
+    missed = hashes.select("hash", F.lit(0).cast("long").alias("halvings")).join(spelt, "hash", "left_anti").checkpoint()
+    runs = spelt.union(_spelt(docs, frequent_pairs, missed)).select("lang", "phrase")
+    parts = runs.select("lang", F.explode(F.split("phrase", " ")).alias("phrase"))
+    return runs.union(parts).distinct()
 
-    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+
+def _spelt(docs: DataFrame, frequent_pairs: Callable[[_Pieces], np.ndarray], hashes: DataFrame) -> DataFrame:
+    """``hash``, ``lang`` and ``phrase`` of those ``hashes`` found in every 2**``halvings``-th of their occurrences."""
+    wanted = MembershipFilter.of(hashes.select(F.col("hash").bitwiseXOR(F.col("halvings") * _HALVING)))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             x = _Pieces(batch)
             fits = frequent_pairs(x)
             data, starts = x.spaced()
+            chance = mix(x.hashes + np.arange(len(x.hashes), dtype=np.uint64))
             for size in range(2, LONGEST + 1):
-                places = x.places(fits, size)
-                found, first = np.unique(x.hashed(places, size), return_index=True)
-                at = np.searchsorted(seen, found)
-                new = frequent.may_hold(found) & (np.append(seen, np.uint64(0))[at] != found)
-                seen = np.insert(seen, at[new], found[new])  # in order, so a task names each phrase once
-                found, places = found[new], places[first[new]]
+                places, halvings, found = x.places(fits, size), 0, []
+                while len(places):
+                    found.append(places[wanted.may_hold(x.hashed(places, size) ^ np.uint64(halvings * _HALVING))])
+                    places = places[chance[places] >> np.uint64(halvings) & np.uint64(1) == 0]
+                    halvings += 1
+                places = np.concatenate([*found, places])
+                hashed, first = np.unique(x.hashed(places, size), return_index=True)
+                places = places[first]
                 last = places + size - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), x.languages.dictionary.take(pa.array(x.language[x.text_of[places]])),
+                    [pa.array(hashed.view(np.int64)), x.languages.dictionary.take(pa.array(x.language[x.text_of[places]])),
                      _cut_out(data, starts[places], starts[last] + (x.end - x.start)[last])], ["hash", "lang", "phrase"])
 
-    runs = (docs.mapInArrow(spelt, "hash long, lang string, phrase string").distinct()
-                .join(hashes, "hash").select("lang", "phrase"))
-    parts = runs.select("lang", F.explode(F.split("phrase", " ")).alias("phrase"))
-    return runs.union(parts).distinct()
+    return docs.mapInArrow(named, "hash long, lang string, phrase string").distinct().join(hashes.select("hash"), "hash")
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
