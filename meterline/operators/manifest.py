@@ -47,14 +47,14 @@ class ManifestTable:
     def _path(self, *names: str):
         return self._hadoop.Path("/".join(names))
 
-    def version(self) -> Version:
-        """The latest version; number 0, without parts, before the first change."""
+    def version(self, number: int | None = None) -> Version:
+        """A version by number, or the latest; number 0, without parts, before the first change."""
         folder = self._path(self.root, "_versions")
         names = [x.getPath().getName() for x in self._files.listStatus(folder)] if self._files.exists(folder) else []
-        latest = max((x for x in names if x.endswith(".json")), default=None)
-        if latest is None:
+        name = max((x for x in names if x.endswith(".json")), default=None) if number is None else f"{number:012d}.json"
+        if name is None:
             return Version()
-        stream = self._files.open(self._path(self.root, "_versions", latest))
+        stream = self._files.open(self._path(self.root, "_versions", name))
         try:
             text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:

@@ -9,6 +9,9 @@ shuffle) before rows meet by device.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from meterline.operators.incremental import (
     read_published,
     write_partitioned,
 )
+from meterline.operators.manifest import ManifestTable
 
 PAIR = ["maid", "device_model"]
 
@@ -87,17 +91,18 @@ def reaggregate_totals(totals: DataFrame, activity: DataFrame) -> DataFrame:
                   .groupBy(*PAIR).agg(F.sum("total_days").alias("total_days")))
 
 
-def _pair_match(left: str, right: str) -> Column:
-    return ((F.col(f"{left}.maid") == F.col(f"{right}.maid"))
-            & (F.col(f"{left}.device_model") == F.col(f"{right}.device_model")))
-
-
 def batch_day_counts(activity: DataFrame) -> DataFrame:
     """Distinct active days per load batch and (device, model) pair."""
     return (activity.groupBy("load_week", *PAIR)
                     .agg(F.count_distinct("activity_date").alias("day_count")))
 
 
+#: Pairs in a bucket of a stored table, about. A batch rewrites only the buckets that it has pairs of.
+BUCKET_PAIRS = 500_000
+
+CLOSED = "-closed"
+
+
 def accumulate_batch(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """Apply one batch's day counts to running totals, replacing rows by key.
 
@@ -105,59 +110,107 @@ def accumulate_batch(totals: DataFrame, counts: DataFrame) -> DataFrame:
     one carrying the stored total plus the batch count; a batch pair with no
     stored row is inserted; other stored rows stay as they are. Keys compare
     with SQL equality, so a pair with a NULL part never matches a stored row
-    and is inserted as a new row. One full outer join does the delete and the
-    insert, reading the stored table once.
+    and is inserted as a new row.
+    """
+    rows = totals.select(*PAIR, "total_days").unionByName(
+        counts.select(*PAIR, F.col("day_count").cast("long").alias("total_days")))
+    unmatched = F.col("maid").isNull() | F.col("device_model").isNull()
+    return (rows.withColumn("_own", F.when(unmatched, F.monotonically_increasing_id()))
+                .groupBy(*PAIR, "_own").agg(F.sum("total_days").alias("total_days")).drop("_own"))
+
+
+def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                  closed: Column | None = None, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
+    """Apply weekly batches to the table below ``root`` one at a time, each once, in ``load_week`` order.
+
+    ``merge`` makes the new rows of the buckets that a batch touches from their
+    stored rows and the batch. They are published together with the week, so a
+    run after a stop goes on with the first batch not yet applied. Rows marked
+    by ``closed`` lie apart and are not read again; new ones are added to them.
+    ``start`` fills a table that does not exist yet, whose number of buckets follows from the pairs to come.
     """
-    batch = counts.select(*PAIR, "day_count").alias("b")
-    stored = totals.select(*PAIR, "total_days").alias("t")
-    merged = stored.join(batch, _pair_match("t", "b"), "full_outer")
-    return merged.select(
-        F.coalesce(F.col("b.maid"), F.col("t.maid")).alias("maid"),
-        F.when(F.col("b.day_count").isNotNull(), F.col("b.device_model"))
-         .otherwise(F.col("t.device_model")).alias("device_model"),
-        (F.coalesce(F.col("t.total_days"), F.lit(0))
-         + F.coalesce(F.col("b.day_count"), F.lit(0))).cast("long").alias("total_days"))
-
-
-def replay_batches(totals: DataFrame, activity: DataFrame, root: str) -> DataFrame:
-    """Apply every load batch to running totals one at a time, in ``load_week`` order.
-
-    This is the weekly job (:func:`accumulate_batch`) run once per batch. Each
-    run writes the table after its batch to ``root/after/<week>``, which the
-    next one reads. Each batch costs a shuffle of the whole totals table, so a
-    backfill over many batches should use :func:`accumulate_totals`.
+    spark = start.sparkSession
+    path = f"{root}/batches/{uuid.uuid4().hex}"
+    write_partitioned(batches, path, "load_week", "errorifexists")
+    batches = spark.read.schema(batches.schema).parquet(path)
+    table = ManifestTable(spark, root, F.lit(""))
+    buckets = table.version().facts.get("buckets")
+    if buckets is None:
+        pairs = start.select(*PAIR).union(batches.select(*PAIR)).agg(F.approx_count_distinct(F.struct(*PAIR))).first()[0]
+        buckets = pairs // bucket_pairs + 1
+    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("string")
+    table.part = bucket if closed is None else F.concat(bucket, F.when(closed, F.lit(CLOSED)).otherwise(""))
+    if table.version().number == 0:
+        table.replace(start, buckets=buckets)
+    for week, touched in batches.groupBy("load_week").agg(F.collect_set(bucket)).orderBy("load_week").collect():
+        base = table.version()
+        if str(week) <= base.facts.get("load_week", ""):
+            continue
+        merged = merge(table.read(base, touched), batches.filter(F.col("load_week") == F.lit(week)))
+        new = {part: (base.parts.get(part, []) if part.endswith(CLOSED) else []) + folders
+               for part, folders in table.write(merged).items()}
+        table.publish(base, base.parts | new, merged.schema, load_week=str(week))
+    return table.read()
+
+
+def replay_batches(totals: DataFrame, activity: DataFrame, root: str, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
+    """Apply every load batch to the running totals stored below ``root``, starting from ``totals``.
+
+    This is the weekly job (:func:`accumulate_batch`) run once per batch that
+    the stored table lacks. A long backfill can use :func:`accumulate_totals`.
     """
-    spark = totals.sparkSession
-    write_partitioned(batch_day_counts(activity), f"{root}/counts", "load_week", "errorifexists")
-    counts = spark.read.parquet(f"{root}/counts")
-    weeks = [r[0] for r in counts.select("load_week").distinct().orderBy("load_week").collect()]
-    state = totals.select(*PAIR, F.col("total_days").cast("long"))
-    for week in weeks:
-        path = f"{root}/after/{week}"
-        accumulate_batch(state, counts.filter(F.col("load_week") == F.lit(week))).write.parquet(path)
-        state = spark.read.schema(state.schema).parquet(path)
-    return state
+    return apply_batches(root, totals.select(*PAIR, F.col("total_days").cast("long")), batch_day_counts(activity),
+                         accumulate_batch, bucket_pairs=bucket_pairs)
+
+
+def accumulate_exact_days(totals: DataFrame, activity: DataFrame, root: str) -> DataFrame:
+    """Running totals below ``root`` that count a day once, even if several batches bring it.
+
+    Each pair is stored with the days already counted, so a batch is told from
+    those alone what is new. ``repeated_days`` counts days that a later batch
+    brought again. Pairs with a NULL part are left out. ``totals`` is taken as
+    it is, since it does not say which days it covers.
+    """
+    no_days = F.array().cast("array<date>")
+    start = totals.dropna(subset=PAIR).select(*PAIR, F.col("total_days").cast("long"), F.lit(0).cast("long").alias("repeated_days"),
+                                              no_days.alias("days"))
+    batches = activity.dropna(subset=PAIR).groupBy("load_week", *PAIR).agg(F.collect_set("activity_date").alias("found"))
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        known, found = F.coalesce("days", no_days), F.coalesce("found", no_days)
+        new = F.array_except(found, known)
+        return stored.join(batch.drop("load_week"), PAIR, "full_outer").select(
+            *PAIR, (F.coalesce("total_days", F.lit(0)) + F.size(new)).cast("long").alias("total_days"),
+            (F.coalesce("repeated_days", F.lit(0)) + F.size(found) - F.size(new)).cast("long").alias("repeated_days"),
+            F.concat(known, new).alias("days"))
+
+    return apply_batches(root, start, batches, merge).drop("days")
 
 
-def totals_history(totals: DataFrame, activity: DataFrame) -> DataFrame:
-    """Every total that a pair ever had, with the batches that set and replaced it.
+def totals_history(totals: DataFrame, activity: DataFrame, root: str) -> DataFrame:
+    """Every total that a pair ever had, stored below ``root``, with the batches that set and replaced it.
 
     Each batch that holds a pair closes its current version and opens the
     next. ``valid_from`` is NULL for totals stored before the first batch,
     ``valid_to`` for current ones, so the totals of a past week are the rows
     with ``valid_from`` up to it and ``valid_to`` after it. Pairs with a NULL
-    part have no history. Activity is counted per pair and batch first, so a
-    pair brings one row per batch to the window, however busy it is.
+    part have no history. Closed versions lie apart from current ones and are not read again.
     """
-    steps = (totals.select(*PAIR, F.col("total_days").cast("long"), F.lit(None).cast("date").alias("valid_from"))
-             .unionByName(batch_day_counts(activity).select(
-                 *PAIR, F.col("day_count").cast("long").alias("total_days"),
-                 F.col("load_week").alias("valid_from")))
-             .dropna(subset=PAIR))
-    in_order = Window.partitionBy(*PAIR).orderBy(F.col("valid_from").asc_nulls_first())
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.select(*PAIR, F.sum("total_days").over(so_far).alias("total_days"), "valid_from",
-                        F.lead("valid_from").over(in_order).alias("valid_to"))
+    never = F.lit(None).cast("date")
+    start = totals.dropna(subset=PAIR).select(*PAIR, F.col("total_days").cast("long"), never.alias("valid_from"),
+                                              never.alias("valid_to"))
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        both = stored.join(batch, PAIR, "full_outer")
+        current = F.struct((F.coalesce("total_days", F.lit(0)) + F.coalesce("day_count", F.lit(0))).alias("total_days"),
+                           F.coalesce("load_week", "valid_from").alias("valid_from"), never.alias("valid_to"))
+        closed = F.when(F.col("total_days").isNotNull() & F.col("day_count").isNotNull(),
+                        F.struct("total_days", "valid_from", F.col("load_week").alias("valid_to")))
+        versions = F.filter(F.array(current, closed), lambda x: x.isNotNull())
+        return both.select(*PAIR, F.explode(versions).alias("version")).select(*PAIR, "version.*")
+
+    return apply_batches(root, start, batch_day_counts(activity.dropna(subset=PAIR)), merge,
+                         closed=F.col("valid_to").isNotNull())
 
 
 def accumulate_totals(totals: DataFrame, activity: DataFrame) -> DataFrame:

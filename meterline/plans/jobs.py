@@ -576,16 +576,31 @@ def reaggregate_device_day_totals(spark: SparkSession, folder: str) -> DataFrame
     return devices.reaggregate_totals(_totals(spark, folder), _activity(spark, folder))
 
 
-def accumulate_device_day_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored totals after merging every weekly batch's distinct-day counts in order."""
+def accumulate_device_day_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stored totals after merging every weekly batch's distinct-day counts in order.
+
+    With a lasting ``target`` folder, later runs apply only batches it lacks.
+    """
     return devices.replay_batches(_totals(spark, folder), _activity(spark, folder),
-                                  new_workspace(spark, "device_totals"))
+                                  target or new_workspace(spark, "device_totals"))
+
+
+def accumulate_exact_device_days(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Running totals that count each active day once, and how often batches repeated one.
+
+    With a lasting ``target`` folder, later runs apply only batches it lacks.
+    """
+    return devices.accumulate_exact_days(_totals(spark, folder), _activity(spark, folder),
+                                         target or new_workspace(spark, "exact_device_days"))
 
 
-def snapshot_device_day_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every total each device and model ever had, with the weeks it was valid; stored as a table."""
-    return publish_table(devices.totals_history(_totals(spark, folder), _activity(spark, folder)),
-                         f"{new_workspace(spark, 'device_totals_history')}/history")
+def snapshot_device_day_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every total each device and model ever had, with the weeks it was valid.
+
+    With a lasting ``target`` folder, later runs apply only batches it lacks.
+    """
+    return devices.totals_history(_totals(spark, folder), _activity(spark, folder),
+                                  target or new_workspace(spark, "device_totals_history"))
 
 
 def audit_and_swap_device_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Device telemetry jobs against brute-force answers computed in pandas."""
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.operators.manifest import ManifestTable
 from meterline.plans import devices
 from meterline.session import new_workspace
 from tests.oracle import data_dir, rows_match
@@ -42,19 +45,54 @@ def test_accumulate_equals_batch_by_batch_replay(spark, tables):
     got = [tuple(r) for r in devices.accumulate_totals(totals, activity).collect()]
     assert rows_match(got, expected) is None
     root = new_workspace(spark, "tests")
-    replayed = [tuple(r) for r in devices.replay_batches(totals, activity, root).collect()]
-    assert rows_match(replayed, expected) is None
     weeks = [r[0] for r in activity.select("load_week").distinct().orderBy("load_week").collect()]
-    half = weeks[len(weeks) // 2]  # the table after each batch stays readable
-    expected = _brute_force_accumulate(_none(activity.filter(activity.load_week <= half).toPandas()),
-                                       _none(totals.toPandas()))
-    after_half = [tuple(r) for r in spark.read.parquet(f"{root}/after/{half}").collect()]
-    assert rows_match(after_half, expected) is None
+    half = weeks[len(weeks) // 2]
+    landed = activity.filter(activity.load_week <= half)
+    after_half = [tuple(r) for r in devices.replay_batches(totals, landed, root).collect()]
+    assert rows_match(after_half, _brute_force_accumulate(_none(landed.toPandas()), _none(totals.toPandas()))) is None
+    for _ in range(2):  # goes on with the weeks not yet applied, then has nothing to do
+        replayed = [tuple(r) for r in devices.replay_batches(totals, activity, root).collect()]
+        assert rows_match(replayed, expected) is None
+
+
+def test_a_small_batch_leaves_other_buckets_as_they_are(spark):
+    root = new_workspace(spark, "tests")
+    # Made-up devices.
+    totals = spark.createDataFrame([(f"d{i}", "m", 1) for i in range(200)], "maid string, device_model string, total_days long")
+    ping = spark.createDataFrame([("d7", "m", dt.date(2025, 1, 6), dt.date(2025, 1, 6))],
+                                 "maid string, device_model string, activity_date date, load_week date")
+    devices.replay_batches(totals, ping.limit(0), root, bucket_pairs=20)
+    table = ManifestTable(spark, root, F.lit(""))
+    before = table.version().parts
+    rows = {r.maid: r.total_days for r in devices.replay_batches(totals, ping, root).collect()}
+    assert rows == {f"d{i}": 1 + (i == 7) for i in range(200)}
+    after = table.version().parts
+    assert len(before) == len(after) > 5 and sum(before[x] != after[x] for x in before) == 1
+
+
+def test_exact_days_count_each_day_once(spark, tables):
+    activity, totals = tables
+    expected = {(r.maid, r.device_model): [r.total_days, 0] for r in totals.collect() if r.maid and r.device_model}
+    seen = set()
+    for r in activity.select("load_week", "maid", "device_model", "activity_date").distinct().orderBy("load_week").collect():
+        if r.maid is not None and r.device_model is not None:
+            total = expected.setdefault((r.maid, r.device_model), [0, 0])
+            total[tuple(r[1:]) in seen] += 1
+            seen.add(tuple(r[1:]))
+    half = activity.filter("load_week < '2025-08-01'")
+    root = new_workspace(spark, "tests")
+    devices.accumulate_exact_days(totals, half, root)
+    got = devices.accumulate_exact_days(totals, activity, root)
+    assert got.columns == ["maid", "device_model", "total_days", "repeated_days"]
+    assert rows_match([tuple(r) for r in got.collect()], [(*pair, *n) for pair, n in expected.items()]) is None
+    assert any(n for _, n in expected.values())
 
 
 def test_history_holds_every_total(spark, tables):
     activity, totals = tables
-    history = devices.totals_history(totals, activity).toPandas()
+    root = new_workspace(spark, "tests")
+    devices.totals_history(totals, activity.filter("load_week < '2025-08-01'"), root)
+    history = devices.totals_history(totals, activity, root).toPandas()
     weeks = sorted(activity.select("load_week").distinct().toPandas()["load_week"])
     for week in (None, weeks[0], weeks[len(weeks) // 2], weeks[-1]):
         seen = _none(activity.filter(F.col("load_week") <= F.lit(week)).toPandas())
