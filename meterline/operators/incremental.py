@@ -1,5 +1,5 @@
-"""Table maintenance on plain Parquet: incremental loads, keyed upserts,
-schema evolution, full refreshes and versioned audit-and-publish.
+"""Table maintenance on plain Parquet: incremental loads, schema evolution,
+full refreshes and versioned audit-and-publish.
 
 Tables are folders of Parquet files, partitioned where a job names a
 partition column. Writes go through Spark's committer, so a failed job leaves
@@ -100,39 +100,6 @@ def full_refresh(df: DataFrame, path: str, partition_col: str, partition_expr) -
        .parquet(path))
 
 
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                  partition_col: str, partition_expr, staging_path: str) -> list:
-    """Delete stored rows whose key is in ``batch``, then insert the batch.
-
-    Only touched partitions are rewritten: those receiving batch rows and
-    those holding a stored row whose key the batch moves elsewhere. The
-    merged partitions are staged under ``staging_path`` (a table cannot be
-    overwritten while it is read), then swapped in by dynamic partition
-    overwrite; a touched partition left with no rows is overwritten with an
-    empty file so its old rows disappear. Returns the touched partition values.
-    """
-    stored = read_table(spark, path)
-    batch = batch.withColumn(partition_col, partition_expr)
-    batch_keys = batch.select(*keys).distinct()
-    moved_from = stored.join(batch_keys, list(keys), "left_semi").select(partition_col)
-    touched_df = batch.select(partition_col).union(moved_from).distinct()
-    touched = [r[0] for r in touched_df.collect()]
-    if not touched:
-        return []
-    in_touched = F.col(partition_col).isin(touched)
-    kept = stored.filter(in_touched).join(batch_keys, list(keys), "left_anti")
-    merged = kept.unionByName(batch.select(*stored.columns))
-    write_partitioned(merged, staging_path, partition_col, "overwrite")
-    staged = read_table(spark, staging_path)
-    write_partitioned(staged, path, partition_col, "overwrite")
-    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    for value in touched:
-        if value not in present:
-            empty = spark.createDataFrame([], stored.drop(partition_col).schema)
-            empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
-    return touched
-
-
 def append_with_new_columns(batch: DataFrame, path: str, partition_col: str,
                             partition_expr) -> None:
     """Append a batch whose columns may differ from the stored ones.

@@ -148,7 +148,7 @@ def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callab
             continue
         merged = merge(table.read(base, touched), batches.filter(F.col("load_week") == F.lit(week)))
         new = {part: (base.parts.get(part, []) if part.endswith(CLOSED) else []) + folders
-               for part, folders in table.write(merged).items()}
+               for part, folders in table.write(merged, one_part=len(touched) == 1).items()}
         table.publish(base, base.parts | new, merged.schema, load_week=str(week))
     return table.read()
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import month_start, to_money
@@ -22,8 +22,8 @@ from meterline.operators.incremental import (
     incremental_load,
     read_evolved,
     read_table,
-    upsert_by_key,
 )
+from meterline.operators.manifest import ManifestTable
 from meterline.operators.relational import enforce_not_null
 from meterline.plans import analytics, devices, landed_fact, models, operations, quality, reports
 from meterline.session import checkpoint_root, new_workspace
@@ -103,21 +103,26 @@ def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     return models.enriched_trips(trips, s.payments)
 
 
-def build_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the zone dimension as a table, replacing the previous version."""
-    path = f"{new_workspace(spark, 'dim_locations')}/dim_locations"
-    models.location_dimension(read_source(spark, folder, ZONES)) \
-        .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _replaced(spark: SparkSession, rows: DataFrame, name: str, target: str | None, part: Column | None = None) -> DataFrame:
+    """Replace the stored table ``name`` in one step; without a lasting ``target`` folder it is new."""
+    table = ManifestTable(spark, f"{target or new_workspace(spark, name)}/{name}", F.lit("all") if part is None else part)
+    table.replace(rows)
+    return table.read()
 
 
-def build_vendor_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the vendor dimension as a table; ``vendor_id`` must be a non-null int."""
-    path = f"{new_workspace(spark, 'dim_vendors')}/dim_vendors"
+def build_location_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the zone dimension as a table; in a lasting ``target`` folder it replaces the previous version."""
+    return _replaced(spark, models.location_dimension(read_source(spark, folder, ZONES)), "dim_locations", target)
+
+
+def build_vendor_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the vendor dimension as a table; ``vendor_id`` must be a non-null int.
+
+    In a lasting ``target`` folder it replaces the previous version.
+    """
     dim = models.vendor_dimension_from_raw(_sources(spark, folder))
     dim = enforce_not_null(dim.withColumn("vendor_id", F.col("vendor_id").cast("int")), "vendor_id")
-    dim.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _replaced(spark, dim, "dim_vendors", target)
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
@@ -125,11 +130,12 @@ def write_fact(fact: DataFrame, path: str) -> None:
     full_refresh(fact, path, FACT_PARTITION, _month_of_pickup())
 
 
-def build_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fully rebuild the fact table, partitioned by pickup month."""
-    path = f"{new_workspace(spark, 'fct_trips')}/fct_trips"
-    write_fact(_fact(spark, folder), path)
-    return _read_fact(spark, path)
+def build_trip_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Fully rebuild the fact table, partitioned by pickup month.
+
+    In a lasting ``target`` folder it replaces the previous contents.
+    """
+    return _replaced(spark, _fact(spark, folder), "fct_trips", target, _month_of_pickup())
 
 
 def daily_avg_fares(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,20 +262,15 @@ def full_refresh_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_trip_facts_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert March and April 2025 trips, with corrected charges, into a fact lacking April."""
-    root = new_workspace(spark, "fct_upsert")
-    fact_path = f"{root}/fct_full"
-    write_fact(_fact(spark, folder), fact_path)
-    fact = _read_fact(spark, fact_path)
+    fact = _stored_fact(spark, folder)
     month = _month_of_pickup()
     april, march = F.lit("2025-04-01").cast("date"), F.lit("2025-03-01").cast("date")
-    path = f"{root}/fct_trips"
-    write_fact(fact.filter(month != april), path)
-    batch = (fact.filter(month.isin(march, april))
-                 .withColumn("fare_amount", to_money(F.col("fare_amount") + F.lit(1)))
-                 .withColumn("total_amount", to_money(F.col("total_amount") + F.lit(1))))
-    upsert_by_key(spark, batch, path, ["trip_id"], FACT_PARTITION, _month_of_pickup(),
-                  staging_path=f"{root}/_upsert_staging")
-    return _read_fact(spark, path)
+    table = ManifestTable(spark, f"{new_workspace(spark, 'fct_upsert')}/fct_trips", month)
+    table.replace(fact.filter(month != april))
+    table.upsert(fact.filter(month.isin(march, april))
+                     .withColumn("fare_amount", to_money(F.col("fare_amount") + F.lit(1)))
+                     .withColumn("total_amount", to_money(F.col("total_amount") + F.lit(1))), ["trip_id"])
+    return table.read()
 
 
 def evolve_fact_schema(spark: SparkSession, folder: str) -> DataFrame:

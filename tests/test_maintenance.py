@@ -60,23 +60,13 @@ def test_empty_table_is_a_first_load(spark):
     assert _keys(spark, path) == ["a"]
 
 
-def test_upsert_replaces_by_key_and_drops_moved_rows(spark):
-    path = _path(spark, "upsert")
-    month = month_start("pickup_datetime")
-    inc.full_refresh(_rows(spark, [("a", "2025-01-10 00:00:00", 1.0),
-                                   ("b", "2025-02-10 00:00:00", 1.0),
-                                   ("c", "2025-02-11 00:00:00", 1.0),
-                                   ("m", "2025-04-01 00:00:00", 1.0)]),
-                     path, "pickup_month", month)
-    batch = _rows(spark, [("b", "2025-02-10 00:00:00", 5.0),
-                          ("n", "2025-02-12 00:00:00", 5.0),
-                          ("m", "2025-03-05 00:00:00", 5.0)])
-    for _ in range(2):
-        inc.upsert_by_key(spark, batch, path, ["trip_id"], "pickup_month", month,
-                          staging_path=_path(spark, "staging"))
-        got = {r.trip_id: (r.fare, r.pickup_month.month)
-               for r in spark.read.parquet(path).collect()}
-        assert got == {"a": (1.0, 1), "b": (5.0, 2), "c": (1.0, 2), "n": (5.0, 2), "m": (5.0, 3)}
+def test_builds_replace_the_tables_of_a_lasting_folder(spark):
+    root = _path(spark, "models")
+    for build in (jobs.build_location_dimension, jobs.build_vendor_dimension, jobs.build_trip_facts):
+        old = build(spark, data_dir("odd"), root).count()
+        new = build(spark, data_dir("sf0.001"), root)
+        assert old and new.exceptAll(build(spark, data_dir("sf0.001"))).count() == 0
+        assert new.count() == build(spark, data_dir("sf0.001")).count()
 
 
 def test_new_columns_join_the_table(spark):
