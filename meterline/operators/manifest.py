@@ -110,9 +110,7 @@ class ManifestTable:
     def append(self, rows: DataFrame, **facts) -> Version:
         """Add rows; no stored file is read or written again."""
         base = self.version()
-        new = self.write(rows)
-        parts = {k: base.parts.get(k, []) + new.get(k, []) for k in base.parts.keys() | new.keys()}
-        return self.publish(base, parts, rows.schema, **facts)
+        return self.publish(base, joined_parts(base.parts, self.write(rows)), rows.schema, **facts)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list[str]:
         """Delete stored rows whose key is in ``batch``, then insert the batch; returns the parts that changed.
@@ -162,6 +160,11 @@ class ManifestTable:
         return sorted(merged)
 
 
+def joined_parts(old: dict[str, list[str]], new: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The folders of both, part by part."""
+    return {part: old.get(part, []) + new.get(part, []) for part in old.keys() | new.keys()}
+
+
 def _digest(rows: DataFrame) -> tuple:
     """The number of rows and two sums over their hashes, equal for equal rows in any order."""
     values = [F.xxhash64(F.lit(seed), *map(F.col, rows.columns)).cast("decimal(38,0)") for seed in (1, 2)]

@@ -528,6 +528,20 @@ def load_landed_months_to_fact(spark: SparkSession, folder: str, target: str | N
         read_source(spark, folder, ZONES), target or new_workspace(spark, "landed_fact"))
 
 
+def backfill_late_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the landed months and add the trips that came too late for them; returns the repaired fact."""
+    root = target or new_workspace(spark, "landed_fact")
+    load_landed_months_to_fact(spark, folder, root)
+    return landed_fact.backfill_late(spark, read_source(spark, folder, PAYMENTS), read_source(spark, folder, ZONES), root)
+
+
+def compact_trip_fact_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the landed months and merge the small files this leaves; trips, charges and files per month."""
+    root = target or new_workspace(spark, "landed_fact")
+    load_landed_months_to_fact(spark, folder, root)
+    return landed_fact.compact_files(spark, root)
+
+
 def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup month that the month-by-month load misses because they landed too late."""
     root = new_workspace(spark, "landed_fact")

@@ -1,21 +1,21 @@
 """One lasting trip fact that grows as monthly files land.
 
 Below one root folder lie ``trips`` (each month's converted, de-duplicated
-trips, stored once), ``fact`` (one folder per load, partitioned by pickup
-month) and ``loads`` (one row per month loaded). A month belongs to the fact
-once its row in ``loads`` is written, which is a single file; what a stopped
-load left behind is never read, and the next run loads that month again.
+trips, stored once) and ``fact`` (parted by pickup month). Each version of the fact
+names the months loaded and the newest pickup along with its files, so a month is loaded
+wholly or not at all, and a run after a stop goes on with the next one.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import month_start, parse_day
-from meterline.operators.incremental import literal_of, read_table, table_exists, write_partitioned
+from meterline.operators.incremental import read_table, write_partitioned
+from meterline.operators.manifest import ManifestTable, joined_parts
 from meterline.plans import models
 from meterline.sources.landed import convert_lines, source_month_of, written_partitions
 
@@ -55,53 +55,76 @@ def store_new_months(spark: SparkSession, lines: DataFrame, root: str) -> None:
 
 
 def all_trips(spark: SparkSession, root: str, payments: DataFrame, zones: DataFrame,
-              month: str | None = None) -> DataFrame:
-    """Fact rows of every stored month, or of one, whether loaded or not."""
+              months: Collection[str] | None = None) -> DataFrame:
+    """Fact rows of every stored month, or of some, whether loaded or not."""
     trips = read_table(spark, f"{root}/trips")
-    if month is not None:
-        trips = trips.filter(F.col("source_month") == F.lit(month).cast("date"))
+    if months is not None:
+        trips = trips.filter(F.col("source_month").isin([F.lit(m).cast("date") for m in months]))
     return models.trip_facts(models.enriched_trips(trips, payments), models.location_dimension(zones))
 
 
+def fact_table(spark: SparkSession, root: str) -> ManifestTable:
+    """The stored fact below ``root``; its version's facts are ``months`` (loaded) and ``newest_pickup``."""
+    return ManifestTable(spark, f"{root}/fact", month_start("pickup_datetime"))
+
+
 def load_months(spark: SparkSession, lines: DataFrame, payments: DataFrame, zones: DataFrame,
                 root: str, most: int | None = None) -> DataFrame:
     """Extend the fact below ``root`` by the landed months it lacks, in date order.
 
     Each month adds its trips picked up strictly after the newest pickup
-    stored before it; the first takes all. Trips that come too late stay out.
+    stored before it; the first takes all. Trips that come too late stay out
+    (:func:`backfill_late` adds them).
     ``most`` limits the months loaded in this call; a later call goes on.
     Months already loaded add nothing. Returns the whole fact.
     """
     store_new_months(spark, lines, root)
-    log = f"{root}/loads"
-    loads = read_table(spark, log).collect() if table_exists(spark, log) else []  # one row per month
-    loaded = {str(load.source_month) for load in loads}
-    mark = max((load.newest_pickup for load in loads if load.newest_pickup), default=None)
-    waiting = sorted(written_partitions(spark, f"{root}/trips", "source_month") - loaded)
-    for month in waiting[:most]:
-        trips = all_trips(spark, root, payments, zones, month)
+    table = fact_table(spark, root)
+    loaded = table.version().facts.get("months", [])
+    for month in sorted(written_partitions(spark, f"{root}/trips", "source_month") - set(loaded))[:most]:
+        base = table.version()
+        mark = base.facts.get("newest_pickup")
+        trips = all_trips(spark, root, payments, zones, [month]).select(*models.FACT_COLUMNS)
         if mark is not None:
-            trips = trips.filter(F.col("pickup_datetime") > literal_of(mark))
-        path = f"{root}/fact/load={uuid.uuid4().hex}"
-        write_partitioned(trips.withColumn("pickup_month", month_start("pickup_datetime")), path,
-                          "pickup_month", "errorifexists")
-        newest = spark.read.schema(trips.schema).parquet(path).agg(F.max("pickup_datetime")).first()[0]
-        (spark.range(1, numPartitions=1)
-              .select(F.lit(month).cast("date").alias("source_month"), F.lit(path).alias("path"),
-                      literal_of(newest).cast("timestamp_ntz").alias("newest_pickup"))
-              .write.mode("append").parquet(log))
-        mark = newest or mark
-    return read_fact(spark, root, all_trips(spark, root, payments, zones).schema)
-
-
-def read_fact(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The trips of all loads that were finished."""
-    log = f"{root}/loads"
-    paths = [load.path for load in read_table(spark, log).collect()] if table_exists(spark, log) else []
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("basePath", f"{root}/fact").parquet(*paths)
-                 .select(*models.FACT_COLUMNS))
+            trips = trips.filter(F.col("pickup_datetime") > F.lit(mark).cast("timestamp_ntz"))
+        new = table.write(trips)
+        if new:
+            written = spark.read.schema(trips.schema).parquet(*(f"{table.root}/{x}" for folders in new.values() for x in folders))
+            mark = written.agg(F.max("pickup_datetime").cast("string")).first()[0]
+        table.publish(base, joined_parts(base.parts, new), trips.schema,
+                      months=[*base.facts.get("months", []), month], newest_pickup=mark)
+    if table.version().schema is None:  # nothing has landed yet
+        return all_trips(spark, root, payments, zones).select(*models.FACT_COLUMNS)
+    return table.read()
+
+
+def backfill_late(spark: SparkSession, payments: DataFrame, zones: DataFrame, root: str) -> DataFrame:
+    """Add the trips of loaded months that the fact lacks because they landed too late; returns the whole fact.
+
+    They are added to their pickup months; other months' files stay, and so do
+    all stored trips. No late trip is newer than the newest pickup, so the next load is not affected.
+    """
+    table = fact_table(spark, root)
+    version = table.version()
+    late = (all_trips(spark, root, payments, zones, version.facts.get("months", []))
+            .join(table.read(version).select("trip_id"), "trip_id", "left_anti").select(*models.FACT_COLUMNS))
+    new = table.write(late)
+    if new:
+        table.publish(version, joined_parts(version.parts, new), late.schema)
+    return table.read()
+
+
+def compact_files(spark: SparkSession, root: str) -> DataFrame:
+    """Merge small files of the fact; returns each pickup month's trips, exact charges and number of files."""
+    table = fact_table(spark, root)
+    table.compact()
+    version = table.version()
+    files = spark.createDataFrame([(month, len(sizes)) for month, sizes in table.data_files(version).items()],
+                                  "month string, files long")
+    return (table.read(version).groupBy(month_start("pickup_datetime").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("trips"),
+                      F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,3)").alias("total_amount"))
+                 .join(files.withColumn("month", F.col("month").cast("date")), "month"))
 
 
 def late_arrivals(every_trip: DataFrame, fact: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.plans import landed_fact
 from meterline.session import new_workspace
@@ -91,14 +92,43 @@ def test_loading_goes_on_after_a_stop(spark, lookups):
     early = {name: lines for name, lines in FILES.items() if "2020-03" not in name}
     first = landed_fact.load_months(spark, _lines(spark, early), *lookups, root, most=1)
     assert first.count() == 2
-    # What a load leaves behind that stops before it is recorded: rows in a folder of their own.
-    first.limit(1).write.parquet(f"{root}/fact/load=stopped/pickup_month=2020-02-01")
+    landed_fact.fact_table(spark, root).write(first.limit(1))  # what a load leaves that stops before it is published
     lines = _lines(spark, FILES)
     for _ in range(2):  # the second time there is nothing left to load
         fact = landed_fact.load_months(spark, lines, *lookups, root)
         assert _keys(fact) == _replay(spark, lines)[0]
 
 
+def test_late_trips_are_added_to_their_months_alone(spark, lookups):
+    root, lines = new_workspace(spark, "tests"), _lines(spark, FILES)
+    table = landed_fact.fact_table(spark, root)
+    landed_fact.load_months(spark, lines, *lookups, root, most=2)
+    mark = table.version().facts["newest_pickup"]
+    landed_fact.backfill_late(spark, *lookups, root)
+    assert table.version().facts["newest_pickup"] == mark
+    landed_fact.load_months(spark, lines, *lookups, root)
+    before = table.version()
+    assert _keys(landed_fact.backfill_late(spark, *lookups, root)) == _replay(spark, lines)[1]
+    after = table.version()
+    assert after.number == before.number + 1 and after.parts["2021-01-01"] == before.parts["2021-01-01"]
+    landed_fact.backfill_late(spark, *lookups, root)
+    assert table.version().number == after.number
+
+
+def test_compacting_leaves_one_file_a_month(spark, lookups):
+    lines, root = spark.read.parquet(f"{data_dir('sf0.001')}/landed_csv_lines.parquet"), new_workspace(spark, "tests")
+    landed_fact.load_months(spark, lines, *lookups, root)
+    fact = landed_fact.backfill_late(spark, *lookups, root)
+    months = landed_fact.compact_files(spark, root).collect()
+    table = landed_fact.fact_table(spark, root)
+    assert sum(r.trips for r in months) == fact.count() and {r.files for r in months} == {1}
+    assert sum(r.total_amount for r in months) == fact.agg(F.sum("total_amount")).first()[0]
+    assert table.read().exceptAll(fact).count() == 0
+    version = table.version().number
+    landed_fact.compact_files(spark, root)
+    assert table.version().number == version
+
+
 def test_landed_tables(spark, lookups):
     lines = spark.read.parquet(f"{data_dir('sf0.01')}/landed_csv_lines.parquet")
     fact = landed_fact.load_months(spark, lines, *lookups, new_workspace(spark, "tests"))
