@@ -46,7 +46,8 @@ class QualityModel:
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
         # A steep power of the cosine, plus a trace so that a text like no other still gets a vote.
         weight = np.take_along_axis(near, best, axis=1).astype(float) ** 8 + 1e-6
-        return (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
+        votes = (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
+        return np.where(near.any(axis=1), votes, self.labels.mean())
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``quality`` (0 or 1). At most ``TRAINING_DOCUMENTS`` labelled documents
     outside the held-out fold vote. Returns one row per input row: ``doc_id``,
     ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on). Null
-    and empty texts are like no other text, so the vote is even among
-    neighbours; without labels every score is 0.5.
+    and empty texts are like no other text, so all labelled documents vote
+    alike; without labels every score is 0.5.
     """
     model = fit(training_rows(docs, labels, "quality", TRAINING_DOCUMENTS))
 
@@ -82,7 +83,9 @@ def describe(texts: pa.Array) -> np.ndarray:
                      >> np.uint32(20)) % SLOTS
     lengths = np.diff(words.first_byte)
     row = np.repeat(np.arange(len(texts)) * SLOTS, lengths)
-    counts = np.bincount(row + slot, minlength=len(texts) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
+    # Trigrams that would reach into the next text don't count.
+    within = np.arange(len(data)) + 2 < np.repeat(words.first_byte[1:], lengths)
+    counts = np.bincount((row + slot)[within], minlength=len(texts) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
     again = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(words.hashes)]
     repeats = np.diff(np.append(0, np.cumsum(again))[words.bounds]) / np.maximum(words.counts, 1)
     shares = counts / np.maximum(lengths, 1).astype(np.float32)[:, None]
