@@ -109,10 +109,11 @@ def _cuts(sized: DataFrame) -> DataFrame:
     """Per source its target, its complete passes, and the key at which its sample ends."""
     bins = sized.groupBy("source", "_bin").agg(F.sum("_size").alias("_bin_size"))
     targets = source_targets(bins.groupBy("source").agg(F.sum("_bin_size").alias("source_size")))
-    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    wanted = F.round("target").cast("long")  # rounded first, so that what remains is less than a pass
+    passes = F.coalesce(F.floor(F.try_divide(wanted, F.col("source_size"))), F.lit(0))
     targets = targets.select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
-        passes.alias("_passes"), F.round(F.col("target") - passes * F.col("source_size")).cast("long").alias("_budget")
+        passes.alias("_passes"), (wanted - passes * F.col("source_size")).alias("_budget")
     ).checkpoint()
 
     def last_within(rows: DataFrame, order: str, size: str) -> DataFrame:
