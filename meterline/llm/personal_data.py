@@ -37,6 +37,9 @@ MOST_BITS = 1.0
 #: interval, and the normal quantile of that interval (90 %). Few surroundings make it wide.
 MOST_BITS_SURE, QUANTILE = 2.0, 1.2816
 
+#: Occurrences of terms that a task collects before it passes their counts on.
+OCCURRENCES_AT_ONCE = 1 << 21
+
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
@@ -183,10 +186,19 @@ def _digest(text: str) -> int:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], candidates: MembershipFilter) -> Iterator[pa.RecordBatch]:
+    """How often each candidate term occurs, added up over many texts of a task."""
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        terms, counts = np.unique(np.concatenate([*waiting, np.zeros(0, np.uint64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+
+    waiting: list[np.ndarray] = []
     for batch in text_blocks(batches):
         hashes = Words(batch.column("text"), LETTERS).hashes
-        terms, counts = np.unique(hashes[candidates.may_hold(hashes)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+        waiting.append(hashes[candidates.may_hold(hashes)])
+        if sum(map(len, waiting)) > OCCURRENCES_AT_ONCE:
+            yield counted(waiting)
+            waiting = []
+    yield counted(waiting)
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
