@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.membership import MembershipFilter, split_by
@@ -43,60 +44,91 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     A document of fewer words than a shingle has its whole sequence as its
     only shingle. Null, empty and blank texts have none and link with nothing,
     so each stays. A row with a null ``doc_id`` links with nothing either; its
-    ``component_id`` is null and it is kept. Rows that repeat a ``doc_id``
-    count as one document with all their texts.
+    ``component_id`` is null and it is kept. Where a ``doc_id`` is repeated
+    with different texts, each text is grouped on its own, so such an id may
+    have rows in several groups.
     """
-    sketches = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _sketch(batches, shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+    return _grouped_rows(docs, shingle_words, percent).drop("row_id")
+
+
+def _grouped_rows(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of :func:`near_duplicates`, with a ``row_id`` that tells the texts of one ``doc_id`` apart.
+
+    A text's node in the graph of links is its ``doc_id``, or the ``row_id`` where that id is repeated.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), _row_id("doc_id", "text").alias("row_id"), "text")
+    repeated = MembershipFilter.of(_repeated_ids(docs))
+    sketches = texts.mapInArrow(
+        lambda batches: _sketch(batches, shingle_words, repeated),
+        "doc_id long, row_id long, node long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     classes = (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                       .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"),
+                       .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"),
                             F.first("bands").alias("bands")))
     groups = connected_components(_shared_bands(classes)).checkpoint()
-    sets = _candidate_sets(docs, groups, shingle_words)
+    sets = _candidate_sets(texts, groups, shingle_words, repeated)
     links = (_blocks(sets).groupBy("component", "left", "right")
                           .applyInArrow(lambda table: _confirmed_links(table, percent), "src long, dst long"))
-    found = connected_components(links.checkpoint())
-    labelled = (classes.select("set_a", "set_b", "first_id")
-                       .join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
-                       .select("set_a", "set_b", F.coalesce("component", "first_id").alias("component")))
-    # Rows of one repeated id belong together even where their texts differ.
+    names = classes.select("set_a", "set_b", "node", "first_id").checkpoint()
+    found = connected_components(links.checkpoint()).join(names, "node").checkpoint()
+    smallest = found.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    linked = found.join(smallest, "component").select("node", "smallest")
+    labelled = names.join(linked, "node", "left").select(
+        "set_a", "set_b", F.coalesce("smallest", "first_id").alias("component"))
     joined = sketches.drop("bands").join(labelled, ["set_a", "set_b"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"), "row_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, all its columns: that of the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows with a null ``doc_id`` stay.
+    Of rows equal in ``doc_id`` and text one stays; different texts under one
+    ``doc_id`` are judged each on its own. Rows with a null ``doc_id`` stay.
     """
-    groups = near_duplicates(docs).checkpoint()
-    dropped = groups.filter("not kept").select("doc_id").distinct()
-    repeated = groups.dropna(subset=["doc_id"]).groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    surely_kept, others = split_by(docs, F.col("doc_id"), dropped.union(repeated).checkpoint())
-    one_each = Window.partitionBy("key").orderBy(F.xxhash64("row.text"))
-    rest = (others.join(dropped.toDF("key"), "key", "left_anti")
+    dropped = _grouped_rows(docs).filter("not kept").select(
+        F.col("doc_id").alias("key"), "row_id").distinct().checkpoint()
+    touched = dropped.select("key").union(_repeated_ids(docs)).checkpoint()
+    surely_kept, others = split_by(docs, F.col("doc_id"), touched)
+    one_each = Window.partitionBy("key", "row_id").orderBy(F.to_json("row"))
+    rest = (others.withColumn("row_id", _row_id("key", "row.text"))
+                  .join(dropped, ["key", "row_id"], "left_anti")
                   .withColumn("place", F.row_number().over(one_each)).filter("place = 1"))
     return surely_kept.union(rest.select("row.*"))
 
 
+def _row_id(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text))
+
+
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` of more than one row."""
+    return (docs.select(F.col("doc_id").cast("long").alias("key")).dropna()
+                .groupBy("key").count().filter("count > 1").select("key"))
+
+
+def _nodes(batch: pa.RecordBatch, repeated: MembershipFilter) -> pa.Array:
+    """Each row's node; an id that only seems repeated gets its ``row_id`` too, which serves as well."""
+    ids = pc.fill_null(batch.column("doc_id"), 0)
+    return pc.if_else(pa.array(repeated.may_hold(ids.to_numpy())), batch.column("row_id"), ids)
+
+
 def _shared_bands(classes: DataFrame) -> DataFrame:
     """Link every class to the first class of each band it shares."""
-    bands = classes.select("first_id", F.explode("bands").alias("band"))
-    heads = (bands.groupBy("band").agg(F.min("first_id").alias("head"), F.max("first_id").alias("last"))
+    bands = classes.select("node", F.explode("bands").alias("band"))
+    heads = (bands.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last"))
                   .filter("head < last").select("band", "head"))
-    return (bands.join(heads, "band").filter("first_id <> head")
-                 .select(F.col("first_id").alias("src"), F.col("head").alias("dst")).distinct())
+    return (bands.join(heads, "band").filter("node <> head")
+                 .select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct())
 
 
-def _candidate_sets(docs: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
+def _candidate_sets(texts: DataFrame, groups: DataFrame, shingle_words: int,
+                    repeated: MembershipFilter) -> DataFrame:
     """The full shingle set of each class in a candidate group."""
     wanted = MembershipFilter.of(groups.select("node"))
-    sets = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(
-        lambda batches: _shingle_sets(batches, shingle_words, wanted), "doc_id long, shingles array<long>")
-    return sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    sets = texts.filter("doc_id is not null").mapInArrow(
+        lambda batches: _shingle_sets(batches, shingle_words, wanted, repeated), "node long, shingles array<long>")
+    return sets.join(groups, "node")
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
@@ -105,10 +137,10 @@ def _blocks(sets: DataFrame) -> DataFrame:
     blocks = sets.groupBy("component").agg(
         F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = (sets.join(blocks, "component")
-                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+                  .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return placed.select("component", F.least("block", "other").alias("left"),
-                         F.greatest("block", "other").alias("right"), "block", "doc_id", "shingles")
+                         F.greatest("block", "other").alias("right"), "block", "node", "shingles")
 
 
 def _distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +178,8 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return filled.reshape(-1, REGISTERS)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], size: int,
+            repeated: MembershipFilter) -> Iterator[pa.RecordBatch]:
     n_bands = REGISTERS // BAND_SIZE
     for batch in text_blocks(batches):
         shingles, counts = _distinct_shingles(Words(batch.column("text")), size)
@@ -164,19 +197,21 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(some * n_bands)]).astype(np.int32),
                                          pa.array(bands[some].ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts), *(pa.array(x.view(np.int64)) for x in sums), lists],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            [batch.column("doc_id"), batch.column("row_id"), _nodes(batch, repeated), pa.array(counts),
+             *(pa.array(x.view(np.int64)) for x in sums), lists],
+            ["doc_id", "row_id", "node", "n_shingles", "set_a", "set_b", "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int,
-                  wanted: MembershipFilter) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int, wanted: MembershipFilter,
+                  repeated: MembershipFilter) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.filter(pa.array(wanted.may_hold(batch.column("doc_id").to_numpy())))
+        batch = pa.RecordBatch.from_arrays([_nodes(batch, repeated), batch.column("text")], ["node", "text"])
+        batch = batch.filter(pa.array(wanted.may_hold(batch.column("node").to_numpy())))
         for part in text_blocks(iter([batch])):
             shingles, counts = _distinct_shingles(Words(part.column("text")), size)
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
                                              pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("node"), lists], ["node", "shingles"])
 
 
 def _confirmed_links(table: pa.Table, percent: int) -> pa.Table:
@@ -188,7 +223,7 @@ def _confirmed_links(table: pa.Table, percent: int) -> pa.Table:
     """
     table = table.combine_chunks()
     lists = table["shingles"].combine_chunks()
-    ids, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+    ids, block = table["node"].to_numpy(), table["block"].to_numpy()
     within = table["left"][0].as_py() == table["right"][0].as_py()
     _, value, often = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
     sizes = lists.value_lengths().to_numpy().astype(np.int64)

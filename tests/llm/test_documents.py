@@ -66,6 +66,16 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert sorted(x for x in kept if x is not None) == sorted({i for i in ids if group[i] == i})
 
 
+def test_no_text_is_lost_where_ids_repeat(spark):
+    x, y, z = (" ".join(passage(i, 40)) for i in (21, 22, 23))
+    rows = [(5, x), (5, y), (3, y), (7, x), (5, z), (5, z), (9, None), (9, None), (9, z + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, without_near_duplicates(docs).collect()), key=str) == sorted(
+        [(5, x), (3, y), (5, z), (9, None)], key=str)
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {
+        (5, 5), (5, 3), (3, 3), (7, 5), (9, 9), (9, 5)}
+
+
 def test_a_group_of_near_copies_stays_whole(spark):
     base = passage(9, 150)
     edited = []
