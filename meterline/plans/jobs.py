@@ -25,7 +25,7 @@ from meterline.operators.incremental import (
 )
 from meterline.operators.manifest import ManifestTable
 from meterline.operators.relational import enforce_not_null
-from meterline.plans import analytics, devices, landed_fact, models, operations, quality, reports
+from meterline.plans import analytics, devices, landed_fact, models, operations, quality, release, reports
 from meterline.session import checkpoint_root, new_workspace
 from meterline.sources import landed
 from meterline.sources.files import publish_table
@@ -495,6 +495,38 @@ def location_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.location_coverage_gaps(_sources(spark, folder))
 
 
+def quarantine_faulty_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Set raw trips aside that the models drop or the tests reject, with every reason, and store the rest for the models."""
+    _, faulty = release.split_faulty(spark, _sources(spark, folder), target or new_workspace(spark, "quarantine"))
+    return release.faulty_trips(faulty)
+
+
+def publish_models_after_tests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Release the models twice, from sound trips and then from all, publishing only tables that pass their tests.
+
+    One row per run and relation: whether the run replaced it, and the rows readers then find.
+    """
+    root = target or new_workspace(spark, "release")
+    sources = _sources(spark, folder)
+    sound, _ = release.split_faulty(spark, sources, new_workspace(spark, "quarantine"))
+    rows = []
+    for run, trips in enumerate((sound, sources), start=1):
+        published = release.release_models(spark, trips, root)
+        rows += [(run, name, published.get(name), n) for name, n in release.readable_rows(spark, root).items()]
+    return spark.createDataFrame(rows, "run int, relation string, published boolean, row_count long")
+
+
+def vendor_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a vendor sent no trips while its feed was running."""
+    checkpoint_root(spark)
+    return operations.vendor_gaps(models.window_trip_keys(_sources(spark, folder)))
+
+
+def pooled_ride_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides that pooling would save between every two zones."""
+    return operations.pooled_ride_savings(models.window_trip_keys(_sources(spark, folder)).distinct())
+
+
 # --- landed CSV files ----------------------------------------------------------
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,6 +583,13 @@ def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return landed_fact.late_arrivals(every_trip, fact)
 
 
+def monthly_revenue_as_reported(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How each month's trips and revenue grew as later landed months brought trips it had missed."""
+    root = target or new_workspace(spark, "landed_fact")
+    landed_fact.store_new_months(spark, read_source(spark, folder, LANDED_CSV), root)
+    return landed_fact.revenue_as_reported(read_table(spark, f"{root}/trips"))
+
+
 # --- device telemetry ------------------------------------------------------------
 
 def _activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import month_start, parse_day
@@ -136,3 +136,20 @@ def late_arrivals(every_trip: DataFrame, fact: DataFrame) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("trips"),
                            F.count_if(F.col("present").isNull()).alias("late_trips"))
                       .withColumn("late_share", F.col("late_trips") / F.col("trips")))
+
+
+def revenue_as_reported(trips: DataFrame) -> DataFrame:
+    """Each pickup month's trips and revenue as known after every later landed month that changed them.
+
+    ``trips`` are the stored trips of all landed months, however late. Sums per
+    pickup month and landed month are taken first, then added up in order.
+    """
+    month = ["revenue_month", "taxi_type"]
+    landed = (trips.filter(F.col("payment_type").isNotNull() & F.col("trip_distance").isNotNull())
+                   .groupBy(month_start("pickup_datetime").alias("revenue_month"), "taxi_type",
+                            F.col("source_month").cast("date").alias("as_of_month"))
+                   .agg(F.count(F.lit(1)).alias("new_trips"),
+                        F.sum(F.coalesce("total_amount", F.lit(0))).alias("new_revenue")))
+    so_far = Window.partitionBy(*month).orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return landed.select(*month, "as_of_month", "new_trips", F.sum("new_trips").over(so_far).alias("trips"),
+                         F.sum("new_revenue").over(so_far).cast("decimal(38,3)").alias("revenue"))

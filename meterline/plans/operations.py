@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import duration_minutes, exact_sum, month_start, to_money
 from meterline.operators.relational import has_column, resolve_column
-from meterline.plans.models import UNION_TRIPS_SQL
+from meterline.plans.models import UNION_TRIPS_SQL, WINDOW_END
 from meterline.sources.feeds import TripSources
 
 #: Charges that the trip fact holds, and fees that it lacks.
@@ -21,6 +21,9 @@ DROPPED_FEES = ("congestion_surcharge", "Airport_fee", "cbd_congestion_fee")
 #: Trips outside these minutes are meter errors or cabs left running.
 SHORTEST_TRIP, LONGEST_TRIP = 1, 180
 
+#: Two trips can share a cab if their pickups are at most this many minutes apart.
+POOLING_MINUTES = 5
+
 
 def charge_balance(sources: TripSources) -> DataFrame:
     """Per feed and pickup month, what trips were charged against the sum of their charges.
@@ -94,6 +97,49 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
                            F.col("peak.at").alias("peak_at")))
 
 
+def vendor_gaps(trips: DataFrame, before: str = WINDOW_END) -> DataFrame:
+    """Longest runs of days on which a vendor sent no trips although its feed was running.
+
+    A feed runs from its first to its last pickup before ``before``. Silence
+    before a vendor's first trip and after its last counts. Trips are reduced
+    to one row per vendor and day first.
+    """
+    days = (trips.filter(F.col("pickup_datetime") < F.lit(before).cast("timestamp_ntz"))
+                 .select("taxi_type", "vendor_id", F.to_date("pickup_datetime").alias("day")).distinct().checkpoint())
+    period = days.groupBy("taxi_type").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    # The days around the period bound the silence at either end.
+    around = (days.select("taxi_type", "vendor_id").distinct().join(period, "taxi_type")
+                  .select("taxi_type", "vendor_id", F.explode(F.array(
+                      F.date_sub("first_day", 1), F.date_add("last_day", 1))).alias("day")))
+    previous = F.lag("day").over(Window.partitionBy("taxi_type", "vendor_id").orderBy("day"))
+    return (days.unionByName(around).withColumn("previous", previous).filter(F.datediff("day", "previous") > 1)
+                .join(period, "taxi_type")
+                .select("taxi_type", "vendor_id", F.date_add("previous", 1).alias("gap_start"),
+                        F.date_sub("day", 1).alias("gap_end"),
+                        (F.datediff("day", "previous") - 1).cast("long").alias("gap_days"),
+                        (F.col("day") > F.col("last_day")).alias("still_open")))
+
+
+def pooled_ride_savings(trips: DataFrame, minutes: int = POOLING_MINUTES) -> DataFrame:
+    """The most rides that pairing off trips between the same two zones could save.
+
+    Pickups in order form runs in which each follows the last within
+    ``minutes``. Neighbours in a run can always share, and trips of different
+    runs never can, so a run saves half its trips, rounded down. Trips are
+    counted per instant first: however many two zones share, the rows put in
+    order are at most one for each second of the reporting window.
+    """
+    zones = ["pickup_location_id", "dropoff_location_id"]
+    instants = trips.groupBy(*zones, "pickup_datetime").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy(*zones).orderBy("pickup_datetime")
+    follows = F.col("pickup_datetime") <= F.lag("pickup_datetime").over(in_order) + F.expr(f"INTERVAL {minutes} MINUTES")
+    runs = (instants.withColumn("opens", F.when(follows, 0).otherwise(1))
+                    .withColumn("run", F.sum("opens").over(in_order))
+                    .groupBy(*zones, "run").agg(F.sum("n").alias("n")))
+    return (runs.groupBy(*zones).agg(F.sum("n").alias("trips"), F.sum(F.expr("n div 2")).alias("saved_rides"))
+                .withColumn("saved_share", F.col("saved_rides") / F.col("trips")))
+
+
 # --- the same reports as SQL, for comparison -----------------------------------
 
 def _amounts(names: tuple[str, ...]) -> str:
@@ -134,3 +180,16 @@ counted AS (SELECT i.taxi_type, i.moment, count(t.p) AS n
 SELECT taxi_type, CAST(moment AS DATE) AS pickup_date, n AS peak_trips, moment AS peak_at FROM counted
 QUALIFY row_number() OVER (PARTITION BY taxi_type, CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
 """
+
+VENDOR_GAPS_SQL = f"""
+WITH days AS (SELECT DISTINCT taxi_type, vendor_id, CAST(pickup_datetime AS DATE) AS day FROM ({UNION_TRIPS_SQL})
+              WHERE pickup_datetime < TIMESTAMP '{WINDOW_END}'),
+period AS (SELECT taxi_type, min(day) AS a, max(day) AS b FROM days GROUP BY ALL),
+silent AS (SELECT v.taxi_type, v.vendor_id, CAST(d.day AS DATE) AS day, p.b
+           FROM (SELECT DISTINCT taxi_type, vendor_id FROM days) v JOIN period p USING (taxi_type),
+                LATERAL (SELECT unnest(generate_series(p.a, p.b, INTERVAL 1 DAY)) AS day) d
+           WHERE (v.taxi_type, v.vendor_id, CAST(d.day AS DATE)) NOT IN (SELECT (taxi_type, vendor_id, day) FROM days)),
+islands AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY taxi_type, vendor_id ORDER BY day) AS INTEGER) AS island FROM silent)
+SELECT taxi_type, vendor_id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS gap_days, max(day) = max(b) AS still_open
+FROM islands GROUP BY taxi_type, vendor_id, island
+"""
