@@ -2,10 +2,11 @@
 
 A phrase can only be frequent if the shorter ones in it are. So hashes of
 words, then of pairs, then of longer runs are counted in turn, each only where
-the shorter ones proved frequent. The few candidates left go to every task as
-double-array tries, in which numpy moves all words of a block of texts ahead
-at once; the tasks' counts are added up. These counts of the phrases themselves,
-not of hashes, are what scores are made of.
+the shorter ones proved frequent. By these counts the first phrases of each
+language are chosen. They and their parts go to every task as double-array
+tries, in which numpy moves all words of a block of texts ahead at once; the
+tasks' counts are added up. So the tries stay small however many phrases are
+frequent, and counts of the phrases themselves, not of hashes, are returned.
 """
 
 from __future__ import annotations
@@ -64,12 +65,28 @@ def phrases(docs: DataFrame, least: int = 30, most: int = 2000, trie_bytes: int
     language) and ``score``.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = count_phrases(docs, _candidates(docs, least), trie_bytes).checkpoint()
+    chosen = _first(_without_parts(_scored(_candidates(docs, least))), most).select("lang", "phrase").checkpoint()
+    counts = count_phrases(docs, _with_parts(chosen), trie_bytes).checkpoint()
     totals = counts.filter("phrase = ''").select("lang", "n")
-    kept = _without_parts(_scored(counts.filter(f"phrase <> '' and n >= {least}").withColumnRenamed("n", "a")))
-    first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= most)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    scored = _scored(counts.filter(f"phrase <> '' and n >= {least}").withColumnRenamed("n", "a"))
+    return _first(scored.join(chosen, ["lang", "phrase"]), most).join(totals, "lang").select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def _first(scored: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` phrases of each language with their ``rank``."""
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+
+
+def _with_parts(phrases: DataFrame) -> DataFrame:
+    """``lang`` and ``phrase`` of the phrases and of what cutting them in two leaves."""
+    words = F.split("phrase", " ")
+    cut = F.explode(F.sequence(F.lit(1), F.size(words)))
+    return (phrases.select("lang", words.alias("words"), cut.alias("k"))
+                   .select("lang", F.explode(F.array(F.slice("words", 1, F.col("k")),
+                                                     F.slice("words", F.col("k"), F.size("words")))).alias("part"))
+                   .select("lang", F.array_join("part", " ").alias("phrase")).distinct())
 
 
 class _Pieces(Words):
@@ -125,12 +142,12 @@ def _counted(docs: DataFrame, found: Callable[[_Pieces], list[np.ndarray]], leas
 
 
 def _candidates(docs: DataFrame, least: int) -> DataFrame:
-    """``lang`` and ``phrase`` of every run of 1 to ``LONGEST`` words that may occur ``least`` times.
+    """``lang``, ``phrase`` and count ``a`` of every run of 2 to ``LONGEST`` words that occurs ``least`` times, and of its parts.
 
-    Hashes may collide and filters let a few others through, so some are rarer; none that is frequent is missing.
+    Runs are counted by their hashes. Should two collide, both get the count of both.
     """
-    words = MembershipFilter.of(
-        _counted(docs, lambda x: [x.hashed(np.arange(len(x.start)), 1)], least).select("hash").checkpoint())
+    word_hashes = _counted(docs, lambda x: [x.hashed(np.arange(len(x.start)), 1)], least).checkpoint()
+    words = MembershipFilter.of(word_hashes.select("hash"))
 
     def frequent_words(x: _Pieces) -> np.ndarray:
         known = words.may_hold(x.hashed(np.arange(len(x.start)), 1))
@@ -157,7 +174,16 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
     missed = hashes.select("hash", F.lit(0).cast("long").alias("halvings")).join(spelt, "hash", "left_anti").checkpoint()
     runs = spelt.union(_spelt(docs, frequent_pairs, missed)).select("lang", "phrase")
     parts = runs.select("lang", F.explode(F.split("phrase", " ")).alias("phrase"))
-    return runs.union(parts).distinct()
+    return (runs.union(parts).distinct().mapInArrow(_hashed, "lang string, phrase string, hash long")
+                .join(word_hashes.union(hashes).withColumnRenamed("n", "a"), "hash").select("lang", "phrase", "a").checkpoint())
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each phrase the hash that its occurrences in texts have."""
+    for batch in batches:
+        x = _Pieces(batch.rename_columns(["lang", "text"]))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(x.runs.of(x.bounds[:-1], x.bounds[1:]).view(np.int64))], ["lang", "phrase", "hash"])
 
 
 def _spelt(docs: DataFrame, frequent_pairs: Callable[[_Pieces], np.ndarray], hashes: DataFrame) -> DataFrame:
@@ -209,6 +235,7 @@ def count_phrases(docs: DataFrame, wanted: DataFrame, trie_bytes: int = TRIE_BYT
         numbered = docs.sparkSession.createDataFrame(pa.table({"key": keys, "number": pa.array(range(len(keys)), pa.int32())}))
         found = (docs.mapInArrow(_counter(keys), "number int, n long").groupBy("number").agg(F.sum("n").alias("n"))
                      .join(numbered, "number").select("key", "n"))
+        found = found.checkpoint()  # so that one trie at a time is held in memory
         counted = found if counted is None else counted.union(found)
     return counted.select(F.expr("substring_index(key, '\\n', size(split(key, '\\n')) - 1)").alias("lang"),
                           F.substring_index("key", "\n", -1).alias("phrase"), "n")

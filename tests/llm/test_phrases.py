@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from meterline.llm import phrases as module
 from meterline.llm.phrases import phrases
 from meterline.llm.trie import DoubleArrayTrie
 
@@ -53,6 +54,14 @@ def test_phrases_match_plain_counting(spark, rows, least, most, trie_bytes):
     assert got == sorted(expected(rows, least, most)) and len(got) > 20
 
 
+def test_tries_hold_only_chosen_phrases_and_their_parts(spark, rows, monkeypatch):
+    held, count = [], module.count_phrases
+    monkeypatch.setattr(module, "count_phrases", lambda docs, wanted, size: held.append(wanted.count()) or count(docs, wanted, size))
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = phrases(docs, 5, 2).collect()
+    assert len(found) > 5 and held[0] <= 7 * len(found)
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
