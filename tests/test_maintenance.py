@@ -12,6 +12,7 @@ from meterline.functions import month_start
 from meterline.operators import incremental as inc
 from meterline.plans import jobs, models, quality
 from meterline.session import checkpoint_root
+from tests.fixtures import golden_sources
 from tests.oracle import data_dir
 
 SCHEMA = "trip_id string, pickup_datetime timestamp_ntz, fare double"
@@ -137,3 +138,13 @@ def test_fact_jobs_obey_their_laws(spark):
     evolved = jobs.evolve_fact_schema(spark, folder)
     assert evolved.columns == [*models.FACT_COLUMNS, "pickup_hour"]
     assert evolved.count() == full.count()
+
+
+@pytest.mark.parametrize("job, replaced", [
+    (jobs.full_refresh_trip_facts, 1)])
+def test_the_fact_is_dealt_by_month_only_for_its_target(spark, monkeypatch, job, replaced):
+    writes, write = [], jobs.write_fact
+    monkeypatch.setattr(jobs, "_sources", lambda *_: golden_sources(spark))
+    monkeypatch.setattr(jobs, "write_fact", lambda fact, path: writes.append(path) or write(fact, path))
+    assert job(spark, "").count() > 0
+    assert len(writes) == replaced
