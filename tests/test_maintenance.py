@@ -141,7 +141,7 @@ def test_fact_jobs_obey_their_laws(spark):
 
 
 @pytest.mark.parametrize("job, replaced", [
-    (jobs.full_refresh_trip_facts, 1), (jobs.evolve_fact_schema, 0)])
+    (jobs.load_trip_facts_incremental, 0), (jobs.full_refresh_trip_facts, 1), (jobs.evolve_fact_schema, 0)])
 def test_the_fact_is_dealt_by_month_only_for_its_target(spark, monkeypatch, job, replaced):
     writes, write = [], jobs.write_fact
     monkeypatch.setattr(jobs, "_sources", lambda *_: golden_sources(spark))
