@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.words import LOWER, Words, distinct, mix, text_blocks
-from meterline.session import new_workspace
 
 #: Classes, of which the last is the end of a text and the one before it holds all rarer endings.
 CLASSES = 32
@@ -31,7 +31,8 @@ CLASSES = 32
 #: Feature slots as a power of two, and the features of a history.
 SLOT_POWER, FEATURES = 15, 4
 
-#: Slots of the table of frequent words, as a power of two; it is sent to every task. Other words are joined.
+#: Slots of the tables of frequent words and of frequent pairs, as a power of two; every task gets them.
+#: Other words and pairs are counted in groups.
 FREQUENT_POWER = 19
 
 #: Tokens of a gradient step, and its size.
@@ -40,8 +41,22 @@ STEP_TOKENS, RATE = 8192, 0.3
 #: Weight of the class model against the pairs counted after a word, in pairs.
 PRIOR = 20.0
 
-#: Slots whose weights travel in one row while they are averaged.
-_CHUNK = 256
+#: Groups in which tokens are counted, at least, and training tokens for each group beyond them.
+LEAST_GROUPS, GROUP_TOKENS = 32, 1 << 22
+
+#: Bytes and number of texts that are scored at once, unless one text is longer.
+SCAN_BYTES, SCAN_TEXTS = 1 << 21, 1 << 15
+
+#: Slots whose weights travel in one row while they are averaged, and those whose pair counts do.
+_CHUNK, _COUNTS = 256, 1 << 14
+
+#: A block's texts with their sums so far, or those of its tokens that one group counts.
+_PACKED = pa.schema([("goal", pa.int32()), ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), *(
+    (name, pa.binary()) for name in ("held_out", "n_tokens", "sums", "text", "pair", "prior",
+                                     "rare_text", "rare_pair", "word", "known", "unknown"))])
+
+#: A block's texts, or some of them by number, with sums: tokens known, base score and score.
+_SUMS = pa.schema([_PACKED.field(name) for name in ("block", "doc_id", "held_out", "n_tokens", "text", "sums")])
 
 _START, _FACTORS = np.uint64(0x2545F4914F6CDD1D), [np.uint64(x) for x in (
     0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -65,35 +80,21 @@ def text_scores(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
     training = docs.filter("not held_out").select("text")
-    counts = (training.mapInArrow(_counted, "word long, ending int, n long").groupBy("word")
-                      .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")).checkpoint())
+    counts = (training.mapInArrow(_counted, "token long, ending int, n long").groupBy("token", "ending")
+                      .agg(F.sum("n").alias("n")).checkpoint())
     model = _Vocabulary.of(counts, training.count())
-    model.weights = _train(training, model)
-    pairs = (training.mapInArrow(model.pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("together")))
-    path = new_workspace(docs.sparkSession, "language_model")
-    (docs.mapInArrow(model.scan, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, less double, "
-                                 "pair array<long>, prior array<float>, rare array<struct<pair:long,word:long,"
-                                 "before:long,n_before:long,is_rare:boolean,known:float,unknown:float>>")
-         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    scanned = docs.sparkSession.read.parquet(path)
-    none = F.lit(0)
-    n_before = F.coalesce("n_before", "n_first", none)
-    rare = (scanned.select("row", F.explode("rare").alias("x")).select("row", "x.*")
-                   .join(counts.select("word", "n"), "word", "left")
-                   .join(counts.select(F.col("word").alias("before"), F.col("n").alias("n_first")), "before", "left")
-                   .select("row", "pair", F.pow(F.lit(10.0), F.coalesce(F.col("known") + F.log10("n"), "unknown")).alias("prior"),
-                           F.log10(n_before + PRIOR).alias("less"), F.when(F.col("is_rare"), F.coalesce("n", none)).alias("n")))
-    sure = (scanned.select("row", F.explode(F.arrays_zip("pair", "prior")).alias("x"))
-                   .select("row", "x.pair", F.col("x.prior").cast("double").alias("prior"), F.lit(0.0).alias("less"),
-                           F.lit(None).cast("long").alias("n")))
-    scores = (sure.union(rare).join(pairs, "pair", "left").groupBy("row")
-                  .agg(F.count_if(F.col("n") > 0).alias("more_known"),
-                       F.sum(F.log10(F.col("n") + 1) - model.log_total).alias("more_base"),
-                       F.sum(F.log10(F.coalesce("together", none) + PRIOR * F.col("prior")) - F.col("less")).alias("more")))
-    return scanned.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base", "less").join(scores, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", none)).alias("base_score"), (F.col("more") - F.col("less")).alias("score"))
+    _train(training, model)
+    # Tokens travel packed, once: those of a pair or rare word meet in one group, which counts and scores them.
+    groups = max(LEAST_GROUPS, model.tokens // GROUP_TOKENS)
+    return (docs.mapInArrow(lambda batches: model.scan(batches, groups), _ddl(_PACKED)).repartitionById(groups, "goal")
+                .mapInArrow(model.score, _ddl(_SUMS)).groupBy("block")
+                .applyInArrow(lambda block: model.finish(block), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                            "base_score double, score double"))
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.int64()): "array<long>"}
+    return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -114,15 +115,52 @@ def _pairs(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * _FACTORS[0] + token * _FACTORS[1])
 
 
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token, ends included, its text and hash; and the places of the words among them."""
+    n_texts = len(words.counts)
+    text = np.repeat(np.arange(n_texts), words.counts + 1)
+    place = np.arange(len(words.hashes)) + np.repeat(np.arange(n_texts), words.counts)
+    token = np.full(len(text), _START)
+    token[place] = words.hashes
+    return text, token, place
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FREQUENT_POWER)).astype(np.int64)
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different value of an ordered array begins, and how often it occurs."""
+    head = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+    return head, np.diff(np.append(head, len(ordered)))
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words by their hash; then name likely frequent pairs, whose ending is -1.
+
+    In each slot pairs vote: one that comes up adds to its votes or takes away
+    from another's, and the one left at the end is named.
+    """
+    leader, votes = np.zeros(1 << FREQUENT_POWER, np.uint64), np.zeros(1 << FREQUENT_POWER, np.int64)
     for batch in text_blocks(batches):
         words = Words(batch.column("text"))
+        text, token, _ = _tokens(words)
+        pairs = np.sort(_pairs(_before(token, text, _START), token))
+        head, n = _runs(pairs)
+        pairs, slot = pairs[head], _slot(pairs[head])
+        votes[slot] += np.where(leader[slot] == pairs, n, -n)
+        lost = votes[slot] < 0
+        leader[slot[lost]], votes[slot[lost]] = pairs[lost], n[lost]
         order = np.argsort(words.hashes)
         ordered = words.hashes[order]
-        head = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+        head, n = _runs(ordered)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ordered[head].view(np.int64)), pa.array(_endings(words)[order[head]].astype(np.int32)),
-             pa.array(np.diff(np.append(head, len(ordered))))], ["word", "ending", "n"])
+            [pa.array(ordered[head].view(np.int64)), pa.array(_endings(words)[order[head]].astype(np.int32)), pa.array(n)],
+            ["token", "ending", "n"])
+    named = np.flatnonzero(votes > 2)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(leader[named].view(np.int64)), pa.array(np.full(len(named), -1, np.int32)), pa.array(votes[named])],
+        ["token", "ending", "n"])
 
 
 class _Vocabulary:
@@ -134,8 +172,9 @@ class _Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame, texts: int) -> _Vocabulary:
         self = cls()
+        words, pairs = counts.filter("ending >= 0"), counts.filter("ending < 0")
         # Two bytes make 65,536 endings at most.
-        endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"),
+        endings = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"),
                                                F.count_if(F.col("n") == 1).alias("once")).toPandas()
         endings = endings.sort_values(["n", "ending"], ascending=[False, True])
         self.class_of = np.full(1 << 16, CLASSES - 2, np.uint8)
@@ -152,23 +191,18 @@ class _Vocabulary:
         self.unknown[-1] = 0.0 if texts else 1.0
         self.log_share = np.log10(np.maximum(1 - self.unknown, 1e-300)) - np.log10(np.maximum(total, 1))
         self.texts = texts
-        # In each slot the most frequent word whose hash falls there.
-        slot = F.shiftrightunsigned("word", 64 - FREQUENT_POWER).cast("int")
-        frequent = (counts.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "word")).alias("top"))
-                          .select("slot", "top.*").toArrow())
-        self.words, self.counts = np.zeros((2, 1 << FREQUENT_POWER), np.int64)
-        at = frequent["slot"].to_numpy()
-        self.words[at], self.counts[at] = frequent["word"].to_numpy(), frequent["n"].to_numpy()
+        self.words, self.counts = _most_frequent(words)
+        # Votes choose the pairs; training counts them.
+        self.frequent_pairs, _ = _most_frequent(pairs)
+        self.pair_counts = np.zeros(1 << FREQUENT_POWER, np.int64)
         return self
 
     def tokens_of(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per token, ends included: its text, hash, class and feature slots."""
-        n_texts = len(words.counts)
-        text = np.repeat(np.arange(n_texts), words.counts + 1)
-        place = np.arange(len(words.hashes)) + np.repeat(np.arange(n_texts), words.counts)
-        token, kind = np.full(len(text), _START), np.full(len(text), CLASSES - 1, np.uint64)
-        token[place], kind[place] = words.hashes, self.class_of[_endings(words)]
-        first = words.bounds[:-1] + np.arange(n_texts)
+        text, token, place = _tokens(words)
+        kind = np.full(len(text), CLASSES - 1, np.uint64)
+        kind[place] = self.class_of[_endings(words)]
+        first = words.bounds[:-1] + np.arange(len(words.counts))
         into = np.arange(len(text)) - first[text]
 
         def earlier(values: np.ndarray, steps: int, start: np.uint64) -> np.ndarray:
@@ -193,18 +227,15 @@ class _Vocabulary:
         score /= score.sum(axis=1, keepdims=True)
         return score
 
-    def pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the pairs of neighbouring tokens, text starts and ends included."""
-        for batch in text_blocks(batches):
-            text, token, _, _ = self.tokens_of(Words(batch.column("text")))
-            pairs = np.sort(_pairs(_before(token, text, _START), token))
-            head = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs[head].view(np.int64)), pa.array(np.diff(np.append(head, len(pairs))))], ["pair", "n"])
-
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """List each token's pair with its class model's probability, or what the joins with word counts need for it."""
-        for batch in text_blocks(batches):
+    def scan(self, batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+        """Score the tokens whose word and pair are frequent; pack the others by the group that counts them.
+
+        A block of texts gives a row with its sums so far, and one per group
+        with its tokens there: pairs of a frequent word by the pair, others by the word.
+        """
+        task = TaskContext.get().partitionId() << 32
+        parts = (batch.slice(i, SCAN_TEXTS) for batch in batches for i in range(0, batch.num_rows, SCAN_TEXTS))
+        for number, batch in enumerate(text_blocks(parts, limit=SCAN_BYTES)):
             text, token, kind, slots = self.tokens_of(Words(batch.column("text")))
             own, unknown = np.zeros(len(text)), np.zeros(len(text))
             for i in range(0, len(text), STEP_TOKENS):
@@ -214,41 +245,88 @@ class _Vocabulary:
                 unknown[part] = shares @ self.unknown
             known = np.log10(np.maximum(own, 1e-30)) + self.log_share[kind]
             unknown = np.log10(np.maximum(unknown, 1e-30))
-            slot = (token >> np.uint64(64 - FREQUENT_POWER)).astype(np.int64)
-            end = kind == CLASSES - 1
-            count = np.where(end, self.texts, np.where(self.words[slot] == token.view(np.int64), self.counts[slot], 0))
+            end, slot = kind == CLASSES - 1, _slot(token)
+            count = np.where(end, self.texts, np.where(self.words[slot] == token, self.counts[slot], 0))
             sure = end | (count > 0)
-            prior = np.where(count > 0, known + np.log10(np.maximum(count, 1)), unknown)
-            before, pair = _before(token, text, _START), _pairs(_before(token, text, _START), token).view(np.int64)
-            n_before, sure_before = _before(count, text, self.texts), _before(sure, text, True)
-            rows = np.arange(batch.num_rows + 1)
-
-            def total(values: np.ndarray, chosen: np.ndarray, text: np.ndarray = text, size: int = batch.num_rows) -> pa.Array:
-                return pa.array(np.bincount(text[chosen], values[chosen], size))
-
-            both = sure & sure_before
-            whole, rest = np.flatnonzero(both), np.flatnonzero(~both)
-            # The pair stands in for a word whose count is known: it finds no word, and no task gets all of a frequent one.
-            rare = pa.StructArray.from_arrays(
-                [pa.array(pair[rest]), pa.array(np.where(sure, pair, token.view(np.int64))[rest]),
-                 pa.array(np.where(sure_before, pair, before.view(np.int64))[rest]),
-                 pa.array(n_before[rest], mask=~sure_before[rest]), pa.array(~sure[rest]),
-                 pa.array(known[rest].astype(np.float32)), pa.array(np.where(sure, prior, unknown)[rest].astype(np.float32))],
-                ["pair", "word", "before", "n_before", "is_rare", "known", "unknown"])
-            bounds = np.searchsorted(text[whole], rows).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(text, minlength=batch.num_rows)),
-                 total(count > 0, sure).cast(pa.int64()), total(np.log10(count + 1) - self.log_total, sure),
-                 total(np.log10(n_before + PRIOR), both), pa.ListArray.from_arrays(bounds, pa.array(pair[whole])),
-                 pa.ListArray.from_arrays(bounds, pa.array((10.0 ** prior[whole]).astype(np.float32))),
-                 pa.ListArray.from_arrays(np.searchsorted(text[rest], rows).astype(np.int32), rare)],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base", "less", "pair", "prior", "rare"])
+            prior = 10.0 ** np.where(count > 0, known + np.log10(np.maximum(count, 1)), unknown)
+            pair = _pairs(_before(token, text, _START), token)
+            slot = _slot(pair)
+            together = np.where(self.frequent_pairs[slot] == pair, self.pair_counts[slot], 0)
+            whole = sure & (together > 0)
+            # Each word is the history of the next token, and the start that of the first.
+            score = np.where(whole, np.log10(together + PRIOR * prior), 0) - np.where(sure & ~end, np.log10(count + PRIOR), 0)
+            sums = [np.bincount(text[sure], values[sure], batch.num_rows)
+                    for values in (count > 0, np.log10(count + 1) - self.log_total, score)]
+            sums[2] -= np.log10(self.texts + PRIOR)
+            block = task + number
+            held = batch.column("held_out").to_numpy(zero_copy_only=False)
+            rows = [{"goal": block % groups, "block": block, "doc_id": batch.column("doc_id").to_pylist(), "held_out": held.tobytes(),
+                     "n_tokens": np.bincount(text, minlength=batch.num_rows).tobytes(), "sums": np.stack(sums).tobytes()}]
+            # The last bit tells texts kept from training, whose tokens are scored but not counted.
+            code = (2 * text + held[text]).astype(np.uint16)
+            left = np.flatnonzero(~whole)
+            goal = (np.where(sure, pair, token)[left] % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(goal, kind="stable")
+            left, goal = left[order], goal[order]
+            for at, n in zip(*_runs(goal)):
+                here = left[at : at + n]
+                rare = here[~sure[here]]
+                here = here[sure[here]]
+                rows.append({"goal": int(goal[at]), "block": block, "text": code[here].tobytes(), "pair": pair[here].tobytes(),
+                             "prior": prior[here].astype(np.float32).tobytes(),
+                             "rare_text": code[rare].tobytes(), "rare_pair": pair[rare].tobytes(),
+                             "word": token[rare].tobytes(), "known": known[rare].astype(np.float32).tobytes(),
+                             "unknown": unknown[rare].astype(np.float32).tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, _PACKED)
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count the tokens of a group in training texts, and add up their scores by text; pass on the rows of blocks."""
+        names = {"text": np.uint16, "pair": np.uint64, "prior": np.float32, "rare_text": np.uint16, "rare_pair": np.uint64,
+                 "word": np.uint64, "known": np.float32, "unknown": np.float32}
+        blocks, parts = [], {name: [np.zeros(0, kind)] for name, kind in names.items()}
+        for batch in batches:
+            packed = np.array(batch.column("text").is_valid())
+            yield pa.RecordBatch.from_arrays([batch.column(name) for name in _SUMS.names], schema=_SUMS).filter(pa.array(~packed))
+            batch = batch.filter(pa.array(packed))
+            blocks += batch.column("block").to_pylist()
+            for name, kind in names.items():
+                parts[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+        if not blocks:
+            return
+        bounds = np.cumsum([[len(x) for x in parts[name]] for name in ("text", "rare_text")], axis=1)
+        x = {name: np.concatenate(parts.pop(name)) for name in names}
+        score = np.log10(_trained(x["pair"], x["text"]) + PRIOR * x["prior"])
+        n = _trained(x["word"], x["rare_text"])
+        prior = 10.0 ** np.where(n > 0, x["known"] + np.log10(np.maximum(n, 1)), x["unknown"])
+        rare = np.stack([n > 0, np.log10(n + 1) - self.log_total,
+                         np.log10(_trained(x["rare_pair"], x["rare_text"]) + PRIOR * prior) - np.log10(n + PRIOR)])
+        for i, block in enumerate(blocks):
+            here, there = (slice(*b[i : i + 2]) for b in bounds)
+            text, rare_text = x["text"][here] >> 1, x["rare_text"][there] >> 1
+            sums = np.stack([np.bincount(rare_text, values, SCAN_TEXTS) for values in rare[:, there]])
+            sums[2] += np.bincount(text, score[here], SCAN_TEXTS)
+            texts = distinct(np.append(text, rare_text))
+            yield pa.RecordBatch.from_pylist([{"block": block, "text": texts.tobytes(), "sums": sums[:, texts].tobytes()}], _SUMS)
+
+    def finish(self, block: pa.Table) -> pa.Table:
+        """Add the sums of all groups to those of a block's texts."""
+        for row in block.filter(block["text"].is_null()).to_pylist():
+            doc_id, held, n_tokens = row["doc_id"], np.frombuffer(row["held_out"], bool), np.frombuffer(row["n_tokens"], np.int64)
+            sums = np.frombuffer(row["sums"]).reshape(3, -1).copy()
+        for row in block.filter(block["text"].is_valid()).select(["text", "sums"]).to_pylist():
+            sums[:, np.frombuffer(row["text"], np.uint16)] += np.frombuffer(row["sums"]).reshape(3, -1)
+        return pa.table({"doc_id": pa.array(doc_id, pa.int64()), "held_out": held, "n_tokens": n_tokens,
+                         "n_known": np.rint(sums[0]).astype(np.int64), "train_tokens": np.full(len(held), self.tokens),
+                         "base_score": sums[1], "score": sums[2]})
 
     def fit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Gradient steps over one part of the texts; yields its weights times the uses of their slots."""
+        """Gradient steps over one part of the texts; yields its weights times the uses of their slots, and its frequent pairs."""
         uses, squares = np.zeros(1 << SLOT_POWER, np.float32), np.full(1 << SLOT_POWER, 1e-3, np.float32)
         for batch in text_blocks(batches):
-            _, _, kind, slots = self.tokens_of(Words(batch.column("text")))
+            text, token, kind, slots = self.tokens_of(Words(batch.column("text")))
+            pair = _pairs(_before(token, text, _START), token)
+            slot = _slot(pair)
+            self.pair_counts += np.bincount(slot[self.frequent_pairs[slot] == pair], minlength=len(self.pair_counts))
             for i in range(0, len(kind), STEP_TOKENS):
                 part, aim = slots[:, i : i + STEP_TOKENS], kind[i : i + STEP_TOKENS]
                 error = self.class_shares(part)
@@ -265,11 +343,39 @@ class _Vocabulary:
         chunks = distinct(np.flatnonzero(uses) // _CHUNK)
         table = np.column_stack([self.weights * uses[:, None], uses]).reshape(-1, _CHUNK * (CLASSES + 1))
         yield _chunk_rows(chunks, table[chunks])
+        # Chunks below 0 are counts, which stay whole numbers.
+        counts = self.pair_counts.reshape(-1, _COUNTS)
+        yield _chunk_rows(-1 - np.arange(len(counts)), counts)
+
+
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot the most frequent token whose hash falls there, and its count."""
+    slot = F.shiftrightunsigned("token", 64 - FREQUENT_POWER).cast("int")
+    top = (counts.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "token")).alias("top"))
+                 .select("slot", "top.*").toArrow())
+    tokens, n = np.zeros(1 << FREQUENT_POWER, np.uint64), np.zeros(1 << FREQUENT_POWER, np.int64)
+    at = top["slot"].to_numpy()
+    tokens[at], n[at] = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    return tokens, n
+
+
+def _trained(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each token occurs among those of training texts."""
+    order = np.argsort(tokens)
+    head, n = _runs(tokens[order])
+    counts = np.zeros(len(tokens), np.int64)
+    if len(tokens):
+        counts[order] = np.repeat(np.add.reduceat((text[order] & 1) == 0, head, dtype=np.int64), n)
+    return counts
+
+
+def _numbers(chunk: int, row: bytes) -> np.ndarray:
+    return np.frombuffer(row, np.float32 if chunk >= 0 else np.int64)
 
 
-def _chunk_rows(chunks: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+def _chunk_rows(chunks: np.ndarray, table: np.ndarray | list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(chunks.astype(np.int32)), pa.array([x.astype(np.float32).tobytes() for x in table], pa.binary())],
+        [pa.array(chunks.astype(np.int32)), pa.array([x.astype(np.float32 if i >= 0 else np.int64).tobytes() for i, x in zip(chunks, table)], pa.binary())],
         ["chunk", "sums"])
 
 
@@ -278,17 +384,18 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, row in zip(batch.column("chunk").to_pylist(), batch.column("sums").to_pylist()):
-            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(row, np.float32).astype(float)
+            sums[chunk] = sums.get(chunk, 0) + _numbers(chunk, row).astype(float if chunk >= 0 else np.int64)
     if sums:
-        yield _chunk_rows(np.array(list(sums)), np.array(list(sums.values())))
+        yield _chunk_rows(np.array(list(sums)), list(sums.values()))
 
 
-def _train(training: DataFrame, model: _Vocabulary) -> np.ndarray:
-    """Average the weights that the tasks arrive at, each slot by its uses."""
+def _train(training: DataFrame, model: _Vocabulary) -> None:
+    """Average the weights that the tasks arrive at, each slot by its uses, and add up their frequent pairs."""
     sums = (training.mapInArrow(model.fit, "chunk int, sums binary").repartition("chunk")
                     .mapInArrow(_add_up, "chunk int, sums binary").toArrow())
     table = np.zeros(((1 << SLOT_POWER) // _CHUNK, _CHUNK * (CLASSES + 1)), np.float32)
+    counts = model.pair_counts.reshape(-1, _COUNTS)
     for chunk, row in zip(sums["chunk"].to_pylist(), sums["sums"].to_pylist()):
-        table[chunk] = np.frombuffer(row, np.float32)
+        (table if chunk >= 0 else counts)[chunk if chunk >= 0 else -1 - chunk] = _numbers(chunk, row)
     table = table.reshape(-1, CLASSES + 1)
-    return table[:, :-1] / np.maximum(table[:, -1:], 1)
+    model.weights = table[:, :-1] / np.maximum(table[:, -1:], 1)

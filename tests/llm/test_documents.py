@@ -195,6 +195,17 @@ def test_context_tells_words_of_one_class_apart(spark):
     assert scores[unseen[0]] > scores[unseen[1]] + 0.5
 
 
+def test_language_model_sends_no_row_per_token(spark):
+    # Texts made up for the test: a pair common enough to be known to every task, and words that occur once.
+    docs = spark.createDataFrame([(i, f"north wind number{i} north wind") for i in range(40)], "doc_id long, text string")
+    scores = text_scores(docs)
+    assert "Generate" not in scores._jdf.queryExecution().executedPlan().toString()
+    trained = [i for i in range(40) if zlib.crc32(str(i).encode()) % 7 != 2]
+    found = {r.doc_id: r for r in scores.collect()}
+    assert len(found) == 40 and all(r.n_known == (6 if i in trained else 5) for i, r in found.items())
+    assert all(math.isfinite(r.score) and r.score < 0 for r in found.values())
+
+
 @pytest.mark.parametrize("score, label, least", [(toxicity_scores, "toxic", 0.85), (quality_scores, "quality", 0.95)])
 def test_classifiers_on_held_out_documents(spark, score, label, least):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
