@@ -100,6 +100,13 @@ def test_converted_values_match_python(spark, lines):
     assert checked == len(got)
 
 
+def test_models_read_the_staged_trips_from_one_stored_copy(spark):
+    jobs.build_all_models(spark, data_dir("sf0.001"))
+    for feed in ("stg_green_tripdata", "stg_yellow_tripdata"):
+        files = spark.table(feed).inputFiles()
+        assert files and all(f"/{feed}/" in file for file in files)
+
+
 def test_build_all_models_counts(spark):
     small = data_dir("sf0.001")
     counts = {r.relation: (r.kind, r.row_count) for r in jobs.build_all_models(spark, small).collect()}
