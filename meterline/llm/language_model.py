@@ -219,9 +219,9 @@ class _Vocabulary:
 
     def class_shares(self, slots: np.ndarray) -> np.ndarray:
         """Probability of each class after each history."""
-        score = self.weights[slots[0]]
+        score = self.weights.take(slots[0], axis=0)
         for slot in slots[1:]:
-            score += self.weights[slot]
+            score += self.weights.take(slot, axis=0)
         score -= score.max(axis=1, keepdims=True)
         np.exp(score, out=score)
         score /= score.sum(axis=1, keepdims=True)
@@ -237,12 +237,12 @@ class _Vocabulary:
         parts = (batch.slice(i, SCAN_TEXTS) for batch in batches for i in range(0, batch.num_rows, SCAN_TEXTS))
         for number, batch in enumerate(text_blocks(parts, limit=SCAN_BYTES)):
             text, token, kind, slots = self.tokens_of(Words(batch.column("text")))
-            own, unknown = np.zeros(len(text)), np.zeros(len(text))
+            own, unknown, unseen = np.zeros(len(text)), np.zeros(len(text)), self.unknown.astype(np.float32)
             for i in range(0, len(text), STEP_TOKENS):
                 part = slice(i, i + STEP_TOKENS)
                 shares = self.class_shares(slots[:, part])
                 own[part] = shares[np.arange(len(shares)), kind[part]]
-                unknown[part] = shares @ self.unknown
+                unknown[part] = shares @ unseen
             known = np.log10(np.maximum(own, 1e-30)) + self.log_share[kind]
             unknown = np.log10(np.maximum(unknown, 1e-30))
             end, slot = kind == CLASSES - 1, _slot(token)
@@ -303,7 +303,7 @@ class _Vocabulary:
         for i, block in enumerate(blocks):
             here, there = (slice(*b[i : i + 2]) for b in bounds)
             text, rare_text = x["text"][here] >> 1, x["rare_text"][there] >> 1
-            sums = np.stack([np.bincount(rare_text, values, SCAN_TEXTS) for values in rare[:, there]])
+            sums = np.stack([np.bincount(rare_text, values, SCAN_TEXTS) for values in rare[:, there]], dtype=float)
             sums[2] += np.bincount(text, score[here], SCAN_TEXTS)
             texts = distinct(np.append(text, rare_text))
             yield pa.RecordBatch.from_pylist([{"block": block, "text": texts.tobytes(), "sums": sums[:, texts].tobytes()}], _SUMS)
@@ -333,13 +333,16 @@ class _Vocabulary:
                 error[np.arange(len(aim)), aim] -= 1
                 size = np.einsum("ij,ij->i", error, error)
                 for slot in part:
-                    order = np.argsort(slot)
+                    order = np.argsort(slot.astype(np.uint16), kind="stable")
                     ordered = slot[order]
-                    head = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+                    head, n = _runs(ordered)
                     used = ordered[head]
                     squares[used] += np.add.reduceat(size[order], head)
-                    uses[used] += np.diff(np.append(head, len(ordered)))
-                    self.weights[used] -= (RATE / np.sqrt(squares[used]))[:, None] * np.add.reduceat(error[order], head)
+                    uses[used] += n
+                    # As complex numbers the errors of two classes are added at once.
+                    errors = np.add.reduceat(error.take(order, axis=0).view(np.complex64), head).view(np.float32)
+                    errors *= (RATE / np.sqrt(squares[used]))[:, None]
+                    self.weights[used] = self.weights.take(used, axis=0) - errors
         chunks = distinct(np.flatnonzero(uses) // _CHUNK)
         table = np.column_stack([self.weights * uses[:, None], uses]).reshape(-1, _CHUNK * (CLASSES + 1))
         yield _chunk_rows(chunks, table[chunks])
