@@ -17,6 +17,7 @@ import corpus_pipeline
 from meterline.llm import personal_data, repeated_passages, token_counts
 from meterline.llm.contamination import benchmark_overlap
 from meterline.llm.language_model import text_scores
+from meterline.llm.membership import MembershipFilter
 from meterline.llm.mixing import mix_sources, mixed_documents
 from meterline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from meterline.llm.nearest_vectors import nearest_vectors
@@ -257,6 +258,22 @@ def test_a_passage_whose_parts_occur_elsewhere_is_found(spark):
     assert (2, 30, 80, 1, 30, 80, 50) in {tuple(r) for r in found}
 
 
+def test_parts_of_a_passage_are_not_found_again(spark):
+    shared, edited = passage(80, 50), passage(90, 200)
+    parts = [" ".join(shared[i : i + 36] + passage(81 + i, 60)) for i in (14, 10, 7, 3, 0)]
+    one = passage(110, 30) + shared + passage(111, 30) + edited + passage(112, 30)
+    other = passage(120, 30) + shared + passage(121, 30) + edited[:100] + ["edit"] + edited[101:] + passage(122, 30)
+    texts = enumerate([" ".join(parts), " ".join(one), " ".join(other), " ".join(parts[1:] + parts[:1])])
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(texts), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found if (r.doc_id, r.source_id) == (2, 1)} == {
+        (2, 30, 80, 1, 30, 80, 50), (2, 110, 310, 1, 110, 310, 199)}
+
+
+def test_a_filter_for_many_values_lets_few_others_through(spark):
+    few = MembershipFilter.of(spark.range(1000), 8_000_000).may_hold(np.arange(2_000_000))
+    assert few[:1000].all() and few[1000:].sum() < 100
+
+
 def test_common_words_and_chains():
     assert repeated_passages.common_words([1, 2, 3, 4], [2, 9, 4]) == 2
     assert repeated_passages.best_chains([(0, 5), (9, 14), (20, 2)])[0] == [(0, 5), (9, 14)]
