@@ -71,14 +71,14 @@ class ManifestTable:
         schema = StructType.fromJson(version.schema)
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def write(self, rows: DataFrame, one_part: bool = False) -> dict[str, list[str]]:
+    def write(self, rows: DataFrame, together: bool = False) -> dict[str, list[str]]:
         """Write rows as new folders that no version names yet; returns them by part.
 
-        Rows are first brought together by part, unless the caller knows that they are of one.
+        Rows are first brought together by part, unless the caller knows that each part's rows lie together.
         """
         name = f"data/{uuid.uuid4().hex}"
         rows = rows.withColumn(PART, self.part)
-        (rows if one_part else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(f"{self.root}/{name}")
+        (rows if together else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(f"{self.root}/{name}")
         found = [x.getPath().getName() for x in self._files.listStatus(self._path(self.root, name)) if x.isDirectory()]
         return {x.removeprefix(f"{PART}="): [f"{name}/{x}"] for x in found}
 

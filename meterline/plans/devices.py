@@ -102,6 +102,9 @@ BUCKET_PAIRS = 500_000
 
 CLOSED = "-closed"
 
+#: Column with a pair's bucket. Rows dealt by it are merged and written as they lie, without a second shuffle.
+BUCKET = "_bucket"
+
 
 def accumulate_batch(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """Apply one batch's day counts to running totals, replacing rows by key.
@@ -110,13 +113,23 @@ def accumulate_batch(totals: DataFrame, counts: DataFrame) -> DataFrame:
     one carrying the stored total plus the batch count; a batch pair with no
     stored row is inserted; other stored rows stay as they are. Keys compare
     with SQL equality, so a pair with a NULL part never matches a stored row
-    and is inserted as a new row.
+    and is inserted as a new row. Both need the ``BUCKET`` of their pairs.
     """
-    rows = totals.select(*PAIR, "total_days").unionByName(
-        counts.select(*PAIR, F.col("day_count").cast("long").alias("total_days")))
+    rows = totals.select(BUCKET, *PAIR, "total_days").unionByName(
+        counts.select(BUCKET, *PAIR, F.col("day_count").cast("long").alias("total_days"))).repartition(BUCKET)
     unmatched = F.col("maid").isNull() | F.col("device_model").isNull()
     return (rows.withColumn("_own", F.when(unmatched, F.monotonically_increasing_id()))
-                .groupBy(*PAIR, "_own").agg(F.sum("total_days").alias("total_days")).drop("_own"))
+                .groupBy(BUCKET, *PAIR, "_own").agg(F.sum("total_days").alias("total_days")).drop(BUCKET, "_own"))
+
+
+def match_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Full outer join of stored rows with a batch that has one row per pair, bucket by bucket; no pair has a NULL part."""
+    sides = {"stored": stored, "batch": batch}
+    packed = [rows.select(BUCKET, *PAIR, F.struct(*(x for x in rows.columns if x not in (BUCKET, *PAIR))).alias(side))
+              for side, rows in sides.items()]
+    return (packed[0].unionByName(packed[1], allowMissingColumns=True).repartition(BUCKET).groupBy(BUCKET, *PAIR)
+                     .agg(F.collect_list("stored").alias("stored"), F.first("batch", ignorenulls=True).alias("batch"))
+                     .select(*PAIR, F.explode_outer("stored").alias("stored"), "batch").select(*PAIR, "stored.*", "batch.*"))
 
 
 def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
@@ -124,7 +137,7 @@ def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callab
     """Apply weekly batches to the table below ``root`` one at a time, each once, in ``load_week`` order.
 
     ``merge`` makes the new rows of the buckets that a batch touches from their
-    stored rows and the batch. They are published together with the week, so a
+    stored rows and the batch, each with its ``BUCKET``, by which it deals them. They are published together with the week, so a
     run after a stop goes on with the first batch not yet applied. Rows marked
     by ``closed`` lie apart and are not read again; new ones are added to them.
     ``start`` fills a table that does not exist yet, whose number of buckets follows from the pairs to come.
@@ -146,9 +159,10 @@ def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callab
         base = table.version()
         if str(week) <= base.facts.get("load_week", ""):
             continue
-        merged = merge(table.read(base, touched), batches.filter(F.col("load_week") == F.lit(week)))
+        merged = merge(table.read(base, touched).withColumn(BUCKET, bucket),
+                       batches.filter(F.col("load_week") == F.lit(week)).withColumn(BUCKET, bucket))
         new = {part: (base.parts.get(part, []) if part.endswith(CLOSED) else []) + folders
-               for part, folders in table.write(merged, one_part=len(touched) == 1).items()}
+               for part, folders in table.write(merged, together=True).items()}
         table.publish(base, base.parts | new, merged.schema, load_week=str(week))
     return table.read()
 
@@ -179,7 +193,7 @@ def accumulate_exact_days(totals: DataFrame, activity: DataFrame, root: str) ->
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         known, found = F.coalesce("days", no_days), F.coalesce("found", no_days)
         new = F.array_except(found, known)
-        return stored.join(batch.drop("load_week"), PAIR, "full_outer").select(
+        return match_batch(stored, batch.drop("load_week")).select(
             *PAIR, (F.coalesce("total_days", F.lit(0)) + F.size(new)).cast("long").alias("total_days"),
             (F.coalesce("repeated_days", F.lit(0)) + F.size(found) - F.size(new)).cast("long").alias("repeated_days"),
             F.concat(known, new).alias("days"))
@@ -201,7 +215,7 @@ def totals_history(totals: DataFrame, activity: DataFrame, root: str) -> DataFra
                                               never.alias("valid_to"))
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.join(batch, PAIR, "full_outer")
+        both = match_batch(stored, batch)
         current = F.struct((F.coalesce("total_days", F.lit(0)) + F.coalesce("day_count", F.lit(0))).alias("total_days"),
                            F.coalesce("load_week", "valid_from").alias("valid_from"), never.alias("valid_to"))
         closed = F.when(F.col("total_days").isNotNull() & F.col("day_count").isNotNull(),

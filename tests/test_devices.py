@@ -70,6 +70,19 @@ def test_a_small_batch_leaves_other_buckets_as_they_are(spark):
     assert len(before) == len(after) > 5 and sum(before[x] != after[x] for x in before) == 1
 
 
+def test_a_merged_bucket_lies_in_one_task(spark):
+    # Made-up devices.
+    totals = spark.createDataFrame([(f"d{i}", "m", 1) for i in range(400)], "maid string, device_model string, total_days long")
+    pings = spark.createDataFrame([(f"d{i}", "m", dt.date(2025, 1, 6), dt.date(2025, 1, 6)) for i in range(400)],
+                                  "maid string, device_model string, activity_date date, load_week date")
+    bucket = F.pmod(F.xxhash64(*devices.PAIR), F.lit(20)).cast("string")
+    stored, counts = (x.withColumn(devices.BUCKET, bucket) for x in (totals, devices.batch_day_counts(pings)))
+    for merged in (devices.accumulate_batch(stored, counts), devices.match_batch(stored, counts)):
+        assert merged.count() == 400
+        places = merged.select(bucket.alias("bucket"), F.spark_partition_id().alias("task")).distinct().collect()
+        assert len(places) == len({r.bucket for r in places}) == 20
+
+
 def test_exact_days_count_each_day_once(spark, tables):
     activity, totals = tables
     expected = {(r.maid, r.device_model): [r.total_days, 0] for r in totals.collect() if r.maid and r.device_model}
