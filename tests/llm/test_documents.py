@@ -258,6 +258,18 @@ def test_a_passage_whose_parts_occur_elsewhere_is_found(spark):
     assert (2, 30, 80, 1, 30, 80, 50) in {tuple(r) for r in found}
 
 
+def test_an_edited_passage_whose_parts_occur_elsewhere_is_found(spark):
+    shared = passage(200, 90)
+    edited = shared[:30] + ["edit"] + shared[31:60] + ["edit"] + shared[61:]
+    # Made-up texts: the first and the last hold each unedited part, but far from the others.
+    parts = [shared[a:b] for a, b in ((31, 60), (0, 30), (61, 90))]
+    first, last = (" ".join(" ".join(x + passage(i, 60)) for i, x in enumerate(parts, at)) for at in (130, 140))
+    whole = [" ".join(passage(i, 30) + x + passage(i + 1, 30)) for i, x in ((110, shared), (120, edited))]
+    found = repeated_passages.repeated_passages(
+        spark.createDataFrame(list(enumerate([first, *whole, last])), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(2, 30, 120, 1, 30, 120, 88)}
+
+
 def test_parts_of_a_passage_are_not_found_again(spark):
     shared, edited = passage(80, 50), passage(90, 200)
     parts = [" ".join(shared[i : i + 36] + passage(81 + i, 60)) for i in (14, 10, 7, 3, 0)]
