@@ -94,7 +94,7 @@ def reaggregate_totals(totals: DataFrame, activity: DataFrame) -> DataFrame:
 def batch_day_counts(activity: DataFrame) -> DataFrame:
     """Distinct active days per load batch and (device, model) pair."""
     return (activity.groupBy("load_week", *PAIR)
-                    .agg(F.count_distinct("activity_date").alias("day_count")))
+                    .agg(F.size(F.collect_set("activity_date")).cast("long").alias("day_count")))
 
 
 #: Pairs in a bucket of a stored table, about. A batch rewrites only the buckets that it has pairs of.
@@ -132,12 +132,28 @@ def match_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
                      .select(*PAIR, F.explode_outer("stored").alias("stored"), "batch").select(*PAIR, "stored.*", "batch.*"))
 
 
+def part_by_batch(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose pair may be in the batch, and those whose pair surely is not.
+
+    Each pair of the batch sets one of 2**24 bits, which every task gets, so
+    no stored row moves to be told apart.
+    """
+    code = F.xxhash64(*PAIR)
+    slot = F.shiftrightunsigned(code, 46)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
+    bits = batch.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    marked = stored.withColumn("_slot", slot).join(F.broadcast(bits), "_slot", "left")
+    held = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.filter(held).select(stored.columns), marked.filter(~held).select(stored.columns)
+
+
 def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
                   closed: Column | None = None, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
     """Apply weekly batches to the table below ``root`` one at a time, each once, in ``load_week`` order.
 
-    ``merge`` makes the new rows of the buckets that a batch touches from their
-    stored rows and the batch, each with its ``BUCKET``, by which it deals them. They are published together with the week, so a
+    ``merge`` makes new rows from the batch and the stored rows of its pairs (and maybe a few others), each with its
+    ``BUCKET``, by which it deals them. Other rows of these buckets are written again as they lie, without a shuffle.
+    All are published together with the week, so a
     run after a stop goes on with the first batch not yet applied. Rows marked
     by ``closed`` lie apart and are not read again; new ones are added to them.
     ``start`` fills a table that does not exist yet, whose number of buckets follows from the pairs to come.
@@ -159,8 +175,9 @@ def apply_batches(root: str, start: DataFrame, batches: DataFrame, merge: Callab
         base = table.version()
         if str(week) <= base.facts.get("load_week", ""):
             continue
-        merged = merge(table.read(base, touched).withColumn(BUCKET, bucket),
-                       batches.filter(F.col("load_week") == F.lit(week)).withColumn(BUCKET, bucket))
+        batch = batches.filter(F.col("load_week") == F.lit(week))
+        held, others = part_by_batch(table.read(base, touched), batch)
+        merged = merge(held.withColumn(BUCKET, bucket), batch.withColumn(BUCKET, bucket)).unionByName(others.coalesce(len(touched)))
         new = {part: (base.parts.get(part, []) if part.endswith(CLOSED) else []) + folders
                for part, folders in table.write(merged, together=True).items()}
         table.publish(base, base.parts | new, merged.schema, load_week=str(week))

@@ -70,6 +70,23 @@ def test_a_small_batch_leaves_other_buckets_as_they_are(spark):
     assert len(before) == len(after) > 5 and sum(before[x] != after[x] for x in before) == 1
 
 
+def test_a_batch_is_merged_with_the_rows_of_its_pairs_alone(spark):
+    # Made-up devices.
+    totals = spark.createDataFrame([(f"d{i}", "m", 1) for i in range(200)], "maid string, device_model string, total_days long")
+    pings = spark.createDataFrame([(x, "m", dt.date(2025, 1, 6), dt.date(2025, 1, 6)) for x in ("d7", "new", None)],
+                                  "maid string, device_model string, activity_date date, load_week date")
+    merged = []
+
+    def merge(stored, batch):
+        merged.extend(r.maid for r in stored.collect())
+        return devices.accumulate_batch(stored, batch)
+
+    found = devices.apply_batches(new_workspace(spark, "tests"), totals, devices.batch_day_counts(pings), merge)
+    assert merged == ["d7"]
+    assert sorted((r.maid or "", r.total_days) for r in found.collect()) == sorted(
+        [(f"d{i}", 1 + (i == 7)) for i in range(200)] + [("new", 1), ("", 1)])
+
+
 def test_a_merged_bucket_lies_in_one_task(spark):
     # Made-up devices.
     totals = spark.createDataFrame([(f"d{i}", "m", 1) for i in range(400)], "maid string, device_model string, total_days long")
