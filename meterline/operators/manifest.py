@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 PART = "_part"
 
+#: Ids in hexadecimal take about half the space that Spark's usual codec needs for them.
+COMPRESSION = "zstd"
+
 
 class VersionConflict(RuntimeError):
     """Another writer has published the version that a change was to become."""
@@ -78,7 +81,8 @@ class ManifestTable:
         """
         name = f"data/{uuid.uuid4().hex}"
         rows = rows.withColumn(PART, self.part)
-        (rows if together else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(f"{self.root}/{name}")
+        (rows if together else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(
+            f"{self.root}/{name}", compression=COMPRESSION)
         found = [x.getPath().getName() for x in self._files.listStatus(self._path(self.root, name)) if x.isDirectory()]
         return {x.removeprefix(f"{PART}="): [f"{name}/{x}"] for x in found}
 
@@ -151,7 +155,8 @@ class ManifestTable:
             if len(sizes) > most:
                 rows = self.read(base, [part])
                 name = f"data/{uuid.uuid4().hex}"
-                (rows.repartition(most) if most > 1 else rows.coalesce(1)).write.parquet(f"{self.root}/{name}")
+                (rows.repartition(most) if most > 1 else rows.coalesce(1)).write.parquet(
+                    f"{self.root}/{name}", compression=COMPRESSION)
                 if _digest(rows) != _digest(self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")):
                     raise RuntimeError(f"the merged files of part {part} of {self.root} differ from the stored rows")
                 merged[part] = [name]
