@@ -152,17 +152,23 @@ def duplicate_rows(df: DataFrame, count_col: str = "n") -> DataFrame:
               .filter(F.col(count_col) > 1))
 
 
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of whole rows. A hash passes over NULLs, so it also takes in which columns are NULL."""
+    values = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
 def reconcile_counts(stages: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Row count and distinct-row count of each labelled stage.
 
     Distinct rows treat NULL as equal to NULL, so rows holding NULLs count.
-    One aggregation per stage gives both: the number of groups of whole rows
-    and the sum of their sizes.
+    One aggregation per stage gives both: the number of groups of equal rows
+    and the sum of their sizes. Rows are told apart by 128 bits of hashes over
+    all columns, so that only those are shuffled.
     """
     parts = []
     for label, df in stages:
-        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-            F.count(F.lit(1)).alias("_copies"))
+        groups = df.groupBy(*row_hashes(df)).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(groups.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
             F.count(F.lit(1)).alias("distinct_rows")).select(

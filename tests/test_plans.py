@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from meterline.plans import jobs, models
+from meterline.plans import jobs, models, quality
 from meterline.sources.feeds import TripSources
 from tests.oracle import data_dir
 
@@ -42,3 +42,10 @@ def test_no_python_in_plans(spark, folder, capsys, name):
 def test_aggregates_are_partial(spark, folder, capsys):
     plan = _plan(jobs.count_distinct_active_days(spark, folder), capsys)
     assert plan.count("HashAggregate") >= 2
+
+
+def test_reconciliation_shuffles_hashes_of_whole_rows(spark, capsys):
+    rows = spark.createDataFrame([(None, 1), (1, None), (1, None), (None, None)], "a int, b int")
+    counts = quality.reconcile_counts([("rows", rows)])
+    assert "hashpartitioning(_hash1" in _plan(counts, capsys)
+    assert [tuple(r) for r in counts.collect()] == [("rows", 4, 3)]
