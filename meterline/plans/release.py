@@ -89,11 +89,12 @@ class Candidate:
         return not any(self.failures.values())
 
 
-def _candidate(table: ManifestTable, rows: DataFrame, counts: dict[str, Column] | None = None) -> Candidate:
+def _candidate(table: ManifestTable, rows: DataFrame, counts: dict[str, Column] | None = None,
+               together: bool = False) -> Candidate:
     """Write ``rows`` out of readers' sight; ``counts`` of failing rows are gathered on the way, without another scan."""
     base, seen = table.version(), Observation()
     observed = rows.observe(seen, *(F.count_if(test).alias(name) for name, test in counts.items())) if counts else rows
-    parts = table.write(observed)
+    parts = table.write(observed, together)
     draft = Version(base.number + 1, parts, json.loads(rows.schema.json()))
     found = seen.get if counts else {}
     return Candidate(table, base, draft, rows.schema, {name: found.get(name, 0) for name in counts or {}})
@@ -105,6 +106,12 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, ManifestTable]
         ("dim_locations", F.lit("all")), ("dim_vendors", F.lit("all")), ("fct_trips", month_start("pickup_datetime")))}
 
 
+def repeated_values(stored: DataFrame, col: str) -> int:
+    """How many values a stored table has more than once; they are only shuffled if some of their hashes repeat."""
+    hashes = stored.dropna(subset=[col]).select(F.xxhash64(col).alias("hash"))
+    return 0 if quality.check_unique(hashes, "hash").isEmpty() else quality.check_unique(stored, col).count()
+
+
 def release_models(spark: SparkSession, sources: TripSources, root: str) -> dict[str, bool]:
     """Build dimensions and fact in full, test them, and publish those that pass; tells which were.
 
@@ -118,16 +125,17 @@ def release_models(spark: SparkSession, sources: TripSources, root: str) -> dict
     vendors = _candidate(tables["dim_vendors"], models.vendor_dimension_from_raw(sources), {
         "vendor_id.not_null": F.col("vendor_id").isNull(), "vendor_name.not_null": F.col("vendor_name").isNull()})
     vendors.failures["vendor_id.unique"] = quality.check_unique(vendors.rows(), "vendor_id").count()
-    trips = models.unioned_trips(models.staged_green(sources.green), models.staged_yellow(sources.yellow))
+    trips = models.unioned_trips(models.stage_feed(sources.green, "green", by_time=True),
+                                 models.stage_feed(sources.yellow, "yellow", by_time=True))
     accepted = "vendor_id.accepted_values"
     fact = _candidate(tables["fct_trips"], models.trip_facts(
         models.enriched_trips(trips, sources.payments), locations.rows()), {
             "trip_id.not_null": F.col("trip_id").isNull(), "fare_amount.not_null": F.col("fare_amount").isNull(),
-            accepted: ~F.col("vendor_id").isin(quality.ACCEPTED_VENDOR_IDS)})
+            accepted: ~F.col("vendor_id").isin(quality.ACCEPTED_VENDOR_IDS)}, together=True)
     if fact.failures[accepted]:  # the test counts values, not rows
         fact.failures[accepted] = quality.check_accepted_values(
             fact.rows(), "vendor_id", quality.ACCEPTED_VENDOR_IDS).count()
-    fact.failures["trip_id.unique"] = quality.check_unique(fact.rows(), "trip_id").count()
+    fact.failures["trip_id.unique"] = repeated_values(fact.rows(), "trip_id")
     fact.failures["vendor_id.relationships"] = quality.check_relationship(
         fact.rows(), vendors.rows(), "vendor_id").count()
 

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from meterline.plans import jobs, landed_fact, operations, release
+from meterline.plans import jobs, landed_fact, models, operations, release
 from meterline.session import checkpoint_root
 from tests.fixtures import golden_sources, ts
 from tests.oracle import data_dir
@@ -55,6 +55,20 @@ def test_a_failed_test_keeps_the_published_version(spark):
         "fct_trips.vendor_id.accepted_values": 1, "fct_trips.fare_amount.not_null": 3}
 
 
+def test_trips_dealt_by_time_are_written_without_another_shuffle(spark, capsys):
+    sources = golden_sources(spark)
+    staged = models.stage_feed(sources.yellow, "yellow", by_time=True)
+    staged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning(pickup_datetime") == 1 and plan.count("Exchange") == 1
+    assert set(staged.collect()) == set(models.staged_yellow(sources.yellow).collect())
+
+
+def test_repeated_values_are_counted(spark):
+    assert release.repeated_values(spark.createDataFrame([("a",), ("b",), (None,), (None,)], "x string"), "x") == 0
+    assert release.repeated_values(spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "x string"), "x") == 1
+
+
 def test_sound_trips_pass_every_test_of_the_fact(spark):
     found = {(r.run, r.relation): r for r in jobs.publish_models_after_tests(spark, data_dir("sf0.001")).collect()}
     assert len(found) == 10
